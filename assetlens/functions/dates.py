@@ -29,3 +29,9 @@ def invalid_date_text(c) -> Column:
     """True for a text that is not NULL, not '' and not a valid ISO date."""
     col = _col(c)
     return col.isNotNull() & (col != F.lit("")) & iso_date(col).isNull()
+
+
+def iso_date_sql(column: str) -> str:
+    """:func:`iso_date` as Spark SQL text, for view definitions."""
+    trimmed = f"trim(`{column}`)"
+    return f"CASE WHEN {trimmed} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({trimmed}, 'yyyy-MM-dd') END"

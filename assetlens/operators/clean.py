@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlens.functions import invalid_date_text, iso_date, nan_to_null, uniform
+from assetlens.functions import invalid_date_text, uniform
+from assetlens.functions.dates import iso_date_sql
 from assetlens.schemas import (
     ASSET_DATE_COLUMNS,
     ASSET_DOUBLE_COLUMNS,
@@ -17,23 +18,41 @@ from assetlens.schemas import (
 )
 
 
-def clean_assets(stg_assets: DataFrame) -> DataFrame:
-    """The cleaned asset view: the 18 staging columns in staging order.
-
-    The four date texts become dates (see :func:`assetlens.functions.iso_date`),
-    NaN in the double columns becomes NULL; every other value passes unchanged.
-    Cleaning removes no rows.
-    """
+def clean_assets_columns() -> list[str]:
+    """The cleaned asset columns as Spark SQL expressions over the staging table."""
     cols = []
     for field in STG_ASSETS_SCHEMA.fields:
         name = field.name
         if name in ASSET_DATE_COLUMNS:
-            cols.append(iso_date(name).alias(name))
+            cols.append(f"{iso_date_sql(name)} AS `{name}`")
         elif name in ASSET_DOUBLE_COLUMNS:
-            cols.append(nan_to_null(name).alias(name))
+            cols.append(f"nanvl(`{name}`, CAST(NULL AS DOUBLE)) AS `{name}`")
         else:
-            cols.append(F.col(name))
-    return stg_assets.select(*cols)
+            cols.append(f"`{name}`")
+    return cols
+
+
+def clean_employees_columns() -> list[str]:
+    """The cleaned roster columns as Spark SQL expressions over the raw roster."""
+    return [
+        "`Employee_ID`",
+        "trim(`Full_Name`) AS full_name",
+        "trim(`Department`) AS department",
+        "trim(`Position`) AS position",
+        f"{iso_date_sql('Join_Date')} AS join_date",
+        "trim(`Status`) AS status",
+    ]
+
+
+def clean_assets(stg_assets: DataFrame) -> DataFrame:
+    """The cleaned asset view: the 18 staging columns in staging order.
+
+    The four date texts become dates: NULL and '' give NULL, otherwise leading
+    and trailing spaces are removed and an exact YYYY-MM-DD naming a real day
+    gives that date, anything else NULL. NaN in the double columns becomes NULL;
+    every other value passes unchanged. Cleaning removes no rows.
+    """
+    return stg_assets.selectExpr(*clean_assets_columns())
 
 
 def clean_employees(dim_employees: DataFrame) -> DataFrame:
@@ -41,16 +60,9 @@ def clean_employees(dim_employees: DataFrame) -> DataFrame:
 
     ``Employee_ID`` passes through untrimmed; four text columns lose leading and
     trailing spaces (tabs, case and Unicode form are kept) and take lower-case
-    names; ``Join_Date`` becomes ``join_date``, a date.
+    names; ``Join_Date`` becomes ``join_date``, a date, as in :func:`clean_assets`.
     """
-    return dim_employees.select(
-        F.col("Employee_ID"),
-        F.trim("Full_Name").alias("full_name"),
-        F.trim("Department").alias("department"),
-        F.trim("Position").alias("position"),
-        iso_date("Join_Date").alias("join_date"),
-        F.trim("Status").alias("status"),
-    )
+    return dim_employees.selectExpr(*clean_employees_columns())
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ Two audits live here and are deliberately kept apart:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.functions import differs_or_null
@@ -74,21 +74,43 @@ def reconcile_outer(assets_clean: DataFrame, enrollment: DataFrame, **join_opts)
     )
 
 
-def audit_label(asset_serial: Column, status: Column, category: Column, owner: Column, user: Column, enrolled: Column) -> Column:
-    """The audit status of one asset/enrollment pairing, first matching rule wins.
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
-    A condition that evaluates to NULL is not true, exactly as in a SQL CASE.
+
+def audit_label_sql(asset_serial: str, status: str, category: str, owner: str, user: str, enrolled: str) -> str:
+    """The audit status of one pairing as Spark SQL text, first matching rule wins.
+
+    Arguments are SQL expressions for the asset-side serial, status, category
+    and owner, the enrollment's user and a boolean "has an enrollment record".
+    A condition that evaluates to NULL is not true, as in any SQL CASE.
     """
-    active = status.isin(*ACTIVE_STATUSES)
-    return (
-        F.when(asset_serial.isNull(), F.lit(LABEL_UNKNOWN_ASSET))
-        .when(status.isin(*INACTIVE_STATUSES) & enrolled, F.lit(LABEL_GHOST))
-        .when(~category.isin(*MANAGED_CATEGORIES) | (status == F.lit(RETIRED_STATUS)), F.lit(LABEL_OUT_OF_SCOPE))
-        .when(~enrolled, F.when(active, F.lit(LABEL_MISSING)).otherwise(F.lit(LABEL_HEALTHY_STORAGE)))
-        .when(owner.isNull() & user.isNull(), F.when(active, F.lit(LABEL_HEALTHY)).otherwise(F.lit(LABEL_HEALTHY_STORAGE)))
-        .when(~owner.eqNullSafe(user), F.lit(LABEL_MISMATCH))
-        .otherwise(F.lit(LABEL_HEALTHY))
+    active = f"{status} IN ({_sql_list(ACTIVE_STATUSES)})"
+    return f"""CASE
+        WHEN {asset_serial} IS NULL THEN '{LABEL_UNKNOWN_ASSET}'
+        WHEN {status} IN ({_sql_list(INACTIVE_STATUSES)}) AND {enrolled} THEN '{LABEL_GHOST}'
+        WHEN {category} NOT IN ({_sql_list(MANAGED_CATEGORIES)}) OR {status} = '{RETIRED_STATUS}'
+            THEN '{LABEL_OUT_OF_SCOPE}'
+        WHEN NOT {enrolled} THEN CASE WHEN {active} THEN '{LABEL_MISSING}' ELSE '{LABEL_HEALTHY_STORAGE}' END
+        WHEN {owner} IS NULL AND {user} IS NULL THEN
+            CASE WHEN {active} THEN '{LABEL_HEALTHY}' ELSE '{LABEL_HEALTHY_STORAGE}' END
+        WHEN NOT ({owner} <=> {user}) THEN '{LABEL_MISMATCH}'
+        ELSE '{LABEL_HEALTHY}'
+    END"""
+
+
+def audit_view_sql(assets_view: str = "trf_assets", enrollment_table: str = "stg_enrollment") -> str:
+    """The audit fact as SQL text over a cleaned asset view and the enrollment table."""
+    label = audit_label_sql(
+        "a.serial_number", "a.asset_status", "a.device_category", "a.Assigned_To_ID", "e.Primary_User",
+        "coalesce(e._present, FALSE)",
     )
+    return f"""SELECT coalesce(a.serial_number, e.serial_number) AS serial_number,
+        a.asset_status, a.device_category, a.Assigned_To_ID AS asset_owner, e.Primary_User AS enrolled_user,
+        {label} AS audit_status
+    FROM {assets_view} a
+    FULL OUTER JOIN (SELECT *, TRUE AS _present FROM {enrollment_table}) e
+        ON a.serial_number = e.serial_number"""
 
 
 def audited_pairs(assets_clean: DataFrame, enrollment: DataFrame, enrollment_columns=(), **join_opts) -> DataFrame:
@@ -102,13 +124,8 @@ def audited_pairs(assets_clean: DataFrame, enrollment: DataFrame, enrollment_col
         null_equal=False,
         **join_opts,
     )
-    label = audit_label(
-        F.col("asset_serial_number"),
-        F.col("asset_status"),
-        F.col("device_category"),
-        F.col("Assigned_To_ID"),
-        F.col("Primary_User"),
-        F.col("_in_right"),
+    label = F.expr(
+        audit_label_sql("asset_serial_number", "asset_status", "device_category", "Assigned_To_ID", "Primary_User", "_in_right")
     )
     return pairs.select(
         F.coalesce("asset_serial_number", "enrollment_serial_number").alias("serial_number"),

@@ -9,8 +9,23 @@ logic, so the same code runs on catalog tables or CSV extracts as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from assetlens.operators import clean, profile, reconcile
+from pyspark.sql import functions as F
+
+from assetlens.operators import clean, distribution, profile, reconcile, sampling
+from assetlens.plans import analysis, refresh
+from assetlens.schemas import (
+    ACTIVE_STATUSES,
+    DEPARTMENTS,
+    EMPLOYEE_STATUS_WEIGHTS,
+    ENROLLMENT_PROFILE_COLUMNS,
+    JOIN_DATE_RANGE,
+    STG_ENROLLMENT_SCHEMA,
+    mdm_profiles_as_weighted_tuples,
+)
+from assetlens.session import scratch_path
+from assetlens.sources import csv as csvsrc
+from assetlens.sources import catalog, fallback
+from assetlens.sources.catalog import replace_table
 from assetlens.sources.tables import load_tables
 
 
@@ -43,9 +58,11 @@ def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid date texts of the raw asset and employee tables."""
+    """Invalid date texts of the raw asset and employee tables, written to the
+    ``date_quarantine`` table and read back from it."""
     t = load_tables(spark, tables_dir)
-    return clean.date_validation_report(t.stg_assets, t.dim_employees)
+    replace_table(spark, "date_quarantine", clean.date_validation_report(t.stg_assets, t.dim_employees))
+    return spark.table(catalog.qualified(spark, "date_quarantine"))
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +185,256 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the three report tables."""
     return profile.null_profile(_report_tables(spark, tables_dir))
+
+
+# Sampling and fault injection. One fixed seed makes every job repeatable.
+SEED = 20240611
+
+
+def _pools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.enrollment_pools(clean.clean_assets(load_tables(spark, tables_dir).stg_assets))
+
+
+def enrollment_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managed devices split into an active and a not-active pool."""
+    return _pools(spark, tables_dir)
+
+
+def union_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two pools appended by column name (the second in reverse column order)."""
+    pools = _pools(spark, tables_dir)
+    active = pools.where(F.col("pool") == "active")
+    inactive = pools.where(F.col("pool") == "not_active")
+    return sampling.union_pools(active, inactive.select(*reversed(inactive.columns)))
+
+
+def seed_depreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset staging rows with seeded depreciation rates."""
+    return clean.seed_depreciation(load_tables(spark, tables_dir).stg_assets, SEED)
+
+
+def sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly 97% (half to even) of the active pool."""
+    active = _pools(spark, tables_dir).where(F.col("pool") == "active")
+    return sampling.sample_exact(active, 0.97, SEED)
+
+
+def split_disjoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """12% of enrollment rows cut into a 'swap' and an 'unknown' group (10:2)."""
+    return sampling.split_disjoint(load_tables(spark, tables_dir).stg_enrollment, 0.12, SEED)
+
+
+def assign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active assets get an owner drawn uniformly from the roster ids."""
+    t = load_tables(spark, tables_dir)
+    assigned = sampling.assign_key(
+        t.stg_assets, F.col("asset_status").isin(*ACTIVE_STATUSES), t.dim_employees, "Employee_ID", "Assigned_To_ID", SEED
+    )
+    return assigned.select("asset_id", "asset_status", "Assigned_To_ID")
+
+
+def fill_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster ids with department, status and join date filled by seeded draws."""
+    ids = load_tables(spark, tables_dir).dim_employees.select("Employee_ID")
+    (working, w_working), (disabled, w_disabled) = EMPLOYEE_STATUS_WEIGHTS
+    return sampling.fill_columns(
+        ids,
+        [
+            ("department", "choice", list(DEPARTMENTS), None),
+            ("status", "choice", [working, disabled], [w_working, w_disabled]),
+            ("join_date", "date", *JOIN_DATE_RANGE),
+        ],
+        SEED,
+    )
+
+
+def corrupt_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split enrollment rows with swapped and unknown users planted."""
+    t = load_tables(spark, tables_dir)
+    split = sampling.split_disjoint(t.stg_enrollment, 0.12, SEED)
+    corrupted = sampling.corrupt_key(split, "group", "Primary_User", t.dim_employees, "Employee_ID", SEED)
+    return corrupted.select("serial_number", "original_user", "Primary_User", "group")
+
+
+MAX_PROFILES = 10_000
+
+
+def allocate_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment rows with MDM attributes re-spread over the table's own distinct
+    attribute profiles, each weighted equally."""
+    enrollment = load_tables(spark, tables_dir).stg_enrollment
+    cols = list(ENROLLMENT_PROFILE_COLUMNS)
+    distinct = enrollment.select(*cols).distinct().limit(MAX_PROFILES + 1).collect()
+    if len(distinct) > MAX_PROFILES:
+        raise ValueError(f"more than {MAX_PROFILES} distinct profiles")
+    k = len(distinct)
+    profiles = sorted(((1.0 / k, tuple(r)) for r in distinct), key=lambda p: tuple("" if v is None else str(v) for v in p[1]))
+    allocated = sampling.allocate_quota(enrollment, profiles, cols, SEED)
+    return allocated.select("serial_number", "Primary_User", *cols)
+
+
+def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An enrollment feed with planted faults derived from the asset register.
+
+    The record of which rows were planted with which fault is written as the
+    ``planted_faults`` table.
+    """
+    t = load_tables(spark, tables_dir)
+    feed, planted = sampling.inject_faults(
+        clean.clean_assets(t.stg_assets), t.dim_employees, "Employee_ID", SEED, mdm_profiles_as_weighted_tuples()
+    )
+    replace_table(spark, "planted_faults", planted)
+    return feed
+
+
+def closed_loop_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planted against found fault counts on an injected feed."""
+    t = load_tables(spark, tables_dir)
+    return analysis.closed_loop_check(
+        spark, clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees), SEED
+    )
+
+
+def audit_findings_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An exact 5% sample of audit rows per audit status."""
+    t = load_tables(spark, tables_dir)
+    audit = reconcile.asset_audit(clean.clean_assets(t.stg_assets), t.stg_enrollment)
+    return sampling.audit_findings_sample(audit, 0.05, SEED)
+
+
+# Distribution statistics of purchase prices.
+
+
+def _prices(spark: SparkSession, tables_dir: str):
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    values = distribution.numeric_values(assets, "purchase_price_usd")
+    return assets, values, distribution.value_stats(values)
+
+
+def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-bin equal-width price histogram."""
+    _, values, stats = _prices(spark, tables_dir)
+    return distribution.histogram(values, stats=stats)
+
+
+def price_density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Gaussian kernel density of prices on 200 points."""
+    _, values, stats = _prices(spark, tables_dir)
+    return distribution.density_curve(values, stats=stats)
+
+
+def binned_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price density from bin summaries, within 1% of the exact curve's peak."""
+    _, values, stats = _prices(spark, tables_dir)
+    return distribution.binned_density(values, stats=stats)
+
+
+def price_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier count of prices."""
+    _, values, stats = _prices(spark, tables_dir)
+    return distribution.box_stats_frame(spark, distribution.box_stats(values, stats))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset rows priced outside the box-plot whiskers."""
+    assets, values, stats = _prices(spark, tables_dir)
+    box = distribution.box_stats(values, stats)
+    rows = distribution.outlier_rows(assets, "purchase_price_usd", box["whisker_lo"], box["whisker_hi"])
+    return rows.select("asset_id", "serial_number", "device_category", "purchase_price_usd")
+
+
+def approx_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price quartiles from a mergeable sketch, rank error at most n / 10,000."""
+    _, values, _ = _prices(spark, tables_dir)
+    return distribution.approx_quartiles(values)
+
+
+# Dashboard tables.
+
+AS_OF = "2027-01-01"
+
+
+def _clean_three(spark: SparkSession, tables_dir: str):
+    t = load_tables(spark, tables_dir)
+    return clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees), t.stg_enrollment
+
+
+def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    return refresh.write_mart(spark, name, refresh.build_marts(assets, employees, enrollment, AS_OF)[name])
+
+
+def mart_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overview row of the first dashboard page."""
+    return _mart(spark, tables_dir, "mart_overview")
+
+
+def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit outcomes within each device category."""
+    return _mart(spark, tables_dir, "mart_audit")
+
+
+def mart_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory by category, manufacturer and age."""
+    return _mart(spark, tables_dir, "mart_lifecycle")
+
+
+def mart_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit discrepancies by MDM configuration."""
+    return _mart(spark, tables_dir, "mart_enrollment")
+
+
+def mart_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets and cost per department and employee."""
+    return _mart(spark, tables_dir, "mart_assignment")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all five dashboard tables."""
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    return refresh.dashboard_refresh(spark, assets, employees, enrollment, AS_OF)
+
+
+# Catalog refresh and reports.
+
+
+def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the three raw extracts into catalog staging tables."""
+    return catalog.staging_refresh(spark, refresh.raw_extracts(spark, tables_dir))
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staging, then publish the cleaning and audit views."""
+    catalog.staging_refresh(spark, refresh.raw_extracts(spark, tables_dir))
+    return refresh.publish_views(spark)
+
+
+def inventory_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema, row and NULL counts of the report tables, then audit counts; printed as text too."""
+    tables = _report_tables(spark, tables_dir)
+    audit = reconcile.asset_audit(tables[0][1], tables[1][1])
+    report = refresh.inventory_report(tables, audit)
+    print(refresh.format_inventory_report(report))
+    return report
+
+
+def elt_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole refresh from the raw extracts; returns the audit counts."""
+    return refresh.elt_refresh_run(spark, tables_dir, seed=SEED)
+
+
+def data_quality_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-quality run over catalog views published from the folder."""
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    assets.createOrReplaceTempView("trf_assets")
+    employees.createOrReplaceTempView("trf_employees")
+    enrollment.createOrReplaceTempView("stg_enrollment")
+    frames, source = fallback.source_fallback(spark, tables_dir)
+    return analysis.data_quality_analysis(spark, frames, source)
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrollment table written as header CSV into a fresh folder, read back."""
+    target = scratch_path(spark, "enrollment-csv")
+    csvsrc.csv_sink(load_tables(spark, tables_dir).stg_enrollment, target, list(STG_ENROLLMENT_SCHEMA.fieldNames()))
+    return csvsrc.csv_scan(spark, target, STG_ENROLLMENT_SCHEMA)
