@@ -253,3 +253,160 @@ NULL_PROFILE_SQL = _with(CLEAN_TABLES) + "\nSELECT * FROM (" + " UNION ALL ".joi
         _null_counts("trf_employees", ["Employee_ID", "full_name", "department", "position", "join_date", "status"]),
     ]
 ) + ") WHERE null_count > 0"
+
+
+POOLS_SQL = _with(CLEAN_TABLES) + """
+SELECT asset_id, serial_number, device_category, asset_status, Assigned_To_ID,
+    CASE WHEN asset_status IN ('In_Use', 'Under_Maintenance') THEN 'active' ELSE 'not_active' END AS pool
+FROM trf_assets WHERE device_category IN ('Laptop', 'Desktop')"""
+
+# Missing-value tokens of the CSV extracts.
+_NA = (
+    "'#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+
+def _csv_text(col: str) -> str:
+    return f"CASE WHEN {col} = '' OR {col} IN ({_NA}) THEN NULL ELSE {col} END AS {col}"
+
+
+def _csv_read(table: str, columns, doubles=(), booleans=()) -> str:
+    parts = []
+    for c in columns:
+        if c in doubles:
+            parts.append(f"{_no_nan(c)} AS {c}")
+        elif c in booleans:
+            parts.append(c)
+        else:
+            parts.append(_csv_text(c))
+    return f"SELECT {', '.join(parts)} FROM {table}"
+
+
+CSV_ENROLLMENT_SQL = _csv_read("stg_enrollment", ENROLLMENT_COLUMNS, booleans=("Windows_Device_Autopilot",))
+
+MART_OVERVIEW_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM trf_assets) AS asset_count,
+    (SELECT CAST(count(*) AS BIGINT) FROM trf_assets WHERE asset_status IN ('In_Use', 'Under_Maintenance')) AS active_count,
+    (SELECT coalesce(sum(purchase_price_usd), 0.0) FROM trf_assets) AS purchase_total,
+    (SELECT CASE WHEN count(*) > 0 THEN count_if(starts_with(audit_status, 'Healthy')) / count(*) END
+     FROM fct_assets_audit) AS healthy_share"""
+
+MART_AUDIT_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
+SELECT device_category, audit_status, CAST(count(*) AS BIGINT) AS count,
+    count(*) / sum(count(*)) OVER (PARTITION BY device_category) AS share
+FROM fct_assets_audit GROUP BY device_category, audit_status"""
+
+MART_LIFECYCLE_SQL = _with(CLEAN_TABLES) + """
+SELECT device_category, manufacturer,
+    CAST(floor(date_diff('day', purchase_date, DATE '2027-01-01') / 365) AS INTEGER) AS age_years,
+    CAST(count(*) AS BIGINT) AS count, coalesce(sum(purchase_price_usd), 0.0) AS cost
+FROM trf_assets GROUP BY ALL"""
+
+MART_ENROLLMENT_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
+SELECT Entra_Join_Type, OS, CAST(count(*) AS BIGINT) AS devices,
+    CAST(count_if(audit_status = 'Ghost Device') AS BIGINT) AS ghost,
+    CAST(count_if(audit_status = 'Mismatch User') AS BIGINT) AS mismatch,
+    CAST(count_if(audit_status = 'Unknown Asset (Enrollment only)') AS BIGINT) AS unknown
+FROM fct_assets_audit WHERE enrolled GROUP BY ALL"""
+
+MART_ASSIGNMENT_SQL = _with(CLEAN_TABLES) + """
+SELECT e.department, e.Employee_ID, CAST(count(*) AS BIGINT) AS assets, coalesce(sum(a.purchase_price_usd), 0.0) AS cost
+FROM trf_assets a JOIN trf_employees e ON a.Assigned_To_ID = e.Employee_ID GROUP BY ALL"""
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS mart_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+
+
+DASHBOARD_ROWS_SQL = " UNION ALL ".join(
+    _count_of(n, s)
+    for n, s in (
+        ("mart_overview", MART_OVERVIEW_SQL),
+        ("mart_audit", MART_AUDIT_SQL),
+        ("mart_lifecycle", MART_LIFECYCLE_SQL),
+        ("mart_enrollment", MART_ENROLLMENT_SQL),
+        ("mart_assignment", MART_ASSIGNMENT_SQL),
+    )
+)
+
+STAGING_ROWS_SQL = """
+SELECT 'stg_assets' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM stg_assets
+UNION ALL SELECT 'dim_employees', CAST(count(*) AS BIGINT) FROM dim_employees
+UNION ALL SELECT 'stg_enrollment', CAST(count(*) AS BIGINT) FROM stg_enrollment"""
+
+PUBLISHED_ROWS_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
+SELECT 'trf_assets' AS view_name, CAST(count(*) AS BIGINT) AS rows FROM trf_assets
+UNION ALL SELECT 'trf_employees', CAST(count(*) AS BIGINT) FROM trf_employees
+UNION ALL SELECT 'fct_assets_audit', CAST(count(*) AS BIGINT) FROM fct_assets_audit"""
+
+PRICES = "prices AS (SELECT purchase_price_usd AS v FROM trf_assets WHERE purchase_price_usd IS NOT NULL)"
+
+PRICE_HISTOGRAM_SQL = _with(CLEAN_TABLES, PRICES) + """,
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi FROM prices),
+r AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS m,
+             CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS mx FROM s WHERE n > 0),
+w AS (SELECT m, (mx - m) / 30 AS w FROM r),
+binned AS (SELECT CAST(least(floor((v - m) / w), 29) AS INTEGER) AS bin FROM prices, w),
+counts AS (SELECT bin, count(*) AS c FROM binned GROUP BY bin)
+SELECT CAST(g.range AS INTEGER) AS bin, m + g.range * w AS lo, m + (g.range + 1) * w AS hi,
+    CAST(coalesce(c, 0) AS BIGINT) AS count
+FROM w CROSS JOIN range(30) g LEFT JOIN counts ON counts.bin = g.range"""
+
+PRICE_DENSITY_SQL = _with(CLEAN_TABLES, PRICES) + """,
+s AS (SELECT count(*) AS n, min(v) AS m, max(v) AS mx, stddev_samp(v) AS sd FROM prices),
+p AS (SELECT n, m, mx, sd * pow(n, -0.2) AS h, (mx - m) / 30 AS w FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT CAST(range AS INTEGER) AS point, m + range * (mx - m) / 199 AS x FROM p CROSS JOIN range(200)),
+d AS (SELECT g.point, g.x, sum(exp(-0.5 * pow((g.x - prices.v) / p.h, 2))) / (p.n * p.h * sqrt(2 * pi())) AS density
+      FROM g CROSS JOIN p CROSS JOIN prices GROUP BY g.point, g.x, p.n, p.h)
+SELECT d.point, d.x, d.density, d.density * p.n * p.w AS scaled FROM d CROSS JOIN p"""
+
+PRICE_BOX_SQL = _with(CLEAN_TABLES, PRICES) + """,
+q AS (SELECT count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM prices),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
+wk AS (SELECT f.*, (SELECT min(v) FROM prices WHERE v >= lf) AS whisker_lo,
+              (SELECT max(v) FROM prices WHERE v <= hf) AS whisker_hi FROM f)
+SELECT CAST(n AS BIGINT) AS n, q1, median, q3, whisker_lo, whisker_hi,
+    CAST((SELECT count(*) FROM prices WHERE v < whisker_lo OR v > whisker_hi) AS BIGINT) AS outliers FROM wk"""
+
+PRICE_OUTLIERS_SQL = _with(CLEAN_TABLES, PRICES) + """,
+q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM prices),
+wk AS (SELECT (SELECT min(v) FROM prices, q WHERE v >= q1 - 1.5 * (q3 - q1)) AS wl,
+              (SELECT max(v) FROM prices, q WHERE v <= q3 + 1.5 * (q3 - q1)) AS wh)
+SELECT asset_id, serial_number, device_category, purchase_price_usd FROM trf_assets, wk
+WHERE purchase_price_usd < wl OR purchase_price_usd > wh"""
+
+
+def _schema_values() -> str:
+    from assetlens.schemas import DIM_EMPLOYEES_SCHEMA, STG_ASSETS_SCHEMA, STG_ENROLLMENT_SCHEMA, engine_type_name
+
+    cleaned_employees = [("Employee_ID", "string"), ("full_name", "string"), ("department", "string"),
+                         ("position", "string"), ("join_date", "date"), ("status", "string")]
+    dates = {"purchase_date", "warranty_end_date", "eol_date", "eos_date"}
+    rows = []
+    for pos, f in enumerate(STG_ASSETS_SCHEMA.fields, 1):
+        rows.append(("trf_assets", pos, f.name, "date" if f.name in dates else engine_type_name(f.dataType)))
+    for pos, f in enumerate(STG_ENROLLMENT_SCHEMA.fields, 1):
+        rows.append(("stg_enrollment", pos, f.name, engine_type_name(f.dataType)))
+    for pos, (name, typ) in enumerate(cleaned_employees, 1):
+        rows.append(("trf_employees", pos, name, typ))
+    assert len(DIM_EMPLOYEES_SCHEMA.fields) == len(cleaned_employees)
+    return ", ".join(f"('{t}', {p}, '{c}', '{d}', 'YES')" for t, p, c, d in rows)
+
+
+SCHEMA_REPORT_SQL = (
+    "SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, is_nullable FROM (VALUES "
+    + _schema_values()
+    + ") AS s(table_name, position, column_name, data_type, is_nullable)"
+)
+
+INVENTORY_REPORT_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + f""",
+schema_rows AS ({SCHEMA_REPORT_SQL})
+SELECT 'schema' AS section, table_name, column_name AS item, position, data_type, CAST(NULL AS BIGINT) AS value
+FROM schema_rows
+UNION ALL SELECT 'rows', 'trf_assets', '*', NULL, NULL, count(*) FROM trf_assets
+UNION ALL SELECT 'rows', 'stg_enrollment', '*', NULL, NULL, count(*) FROM stg_enrollment
+UNION ALL SELECT 'rows', 'trf_employees', '*', NULL, NULL, count(*) FROM trf_employees
+UNION ALL SELECT 'nulls', table_name, column_name, NULL, NULL, null_count FROM ({NULL_PROFILE_SQL[NULL_PROFILE_SQL.index('SELECT * FROM ('):]})
+UNION ALL SELECT 'audit', 'fct_assets_audit', audit_status, NULL, NULL, count(*) FROM fct_assets_audit GROUP BY audit_status"""

@@ -32,9 +32,37 @@ CASES = [
     ("null_profile", audit_sql.NULL_PROFILE_SQL),
 ]
 
+MORE_CASES = [
+    ("enrollment_pools", audit_sql.POOLS_SQL),
+    ("union_pools", audit_sql.POOLS_SQL),
+    ("csv_sink", audit_sql.CSV_ENROLLMENT_SQL),
+    ("mart_overview", audit_sql.MART_OVERVIEW_SQL),
+    ("mart_audit", audit_sql.MART_AUDIT_SQL),
+    ("mart_lifecycle", audit_sql.MART_LIFECYCLE_SQL),
+    ("mart_enrollment", audit_sql.MART_ENROLLMENT_SQL),
+    ("mart_assignment", audit_sql.MART_ASSIGNMENT_SQL),
+    ("dashboard_refresh", audit_sql.DASHBOARD_ROWS_SQL),
+    ("staging_refresh", audit_sql.STAGING_ROWS_SQL),
+    ("publish_views", audit_sql.PUBLISHED_ROWS_SQL),
+    ("elt_refresh_run", audit_sql.AUDIT_STATUS_COUNTS_SQL),
+    ("data_quality_analysis", audit_sql.ISSUE_SUMMARY_SQL),
+    ("price_histogram", audit_sql.PRICE_HISTOGRAM_SQL),
+    ("price_density_curve", audit_sql.PRICE_DENSITY_SQL),
+    ("price_box_stats", audit_sql.PRICE_BOX_SQL),
+    ("price_outliers", audit_sql.PRICE_OUTLIERS_SQL),
+    ("schema_report", audit_sql.SCHEMA_REPORT_SQL),
+    ("inventory_report", audit_sql.INVENTORY_REPORT_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("name,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, name, sql):
+    d = tables_dir("odd")
+    assert_same_rows(getattr(jobs, name)(spark, d), duck(d), sql)
