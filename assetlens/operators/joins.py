@@ -40,20 +40,44 @@ def hot_keys(
 ) -> dict:
     """Non-NULL keys whose estimated row count reaches ``min_hot_rows``.
 
-    Returns {key value: estimated rows}. The sample is seeded, so the same input
-    gives the same list; a missed borderline key only changes the physical path.
+    Returns {key value: estimated rows}. A missed borderline key only changes
+    the physical path, never the result.
     """
+    return _profile_keys(df, key, df.limit(0), key, min_hot_rows, sample_fraction, seed)[0]
+
+
+def _profile_keys(left, lkey, right, rkey, min_hot_rows, sample_fraction, seed=17):
+    """One job over both sides: hot keys per side (from a row sample) and exact
+    NULL-key counts per side. Returns (left hot, right hot, left NULLs, right NULLs)."""
     min_sampled = max(1, int(min_hot_rows * sample_fraction))
-    sampled = df.select(key).where(F.col(key).isNotNull())
-    if sample_fraction < 1.0:
-        sampled = sampled.sample(fraction=sample_fraction, seed=seed)
-    rows = sampled.groupBy(key).count().where(F.col("count") >= min_sampled).collect()
-    return {r[0]: int(r[1] / sample_fraction) for r in rows}
+
+    def tagged(df, key, side):
+        k = F.col(key)
+        keep = F.lit(True) if sample_fraction >= 1.0 else (k.isNull() | (F.rand(seed) < F.lit(sample_fraction)))
+        return df.where(keep).select(F.lit(side).alias("_side"), k.cast("string").alias("_k"), k.isNull().alias("_null"))
+
+    both = tagged(left, lkey, "l").unionByName(tagged(right, rkey, "r"))
+    rows = (
+        both.groupBy("_side", "_null", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_null") | (F.col("_n") >= min_sampled))
+        .collect()
+    )
+    hot = {"l": {}, "r": {}}
+    nulls = {"l": 0, "r": 0}
+    for r in rows:
+        if r["_null"]:
+            nulls[r["_side"]] = int(r["_n"])
+        else:
+            hot[r["_side"]][r["_k"]] = int(r["_n"] / min(sample_fraction, 1.0))
+    return hot["l"], hot["r"], nulls["l"], nulls["r"]
 
 
-def _salt_table(spark, keys: dict, key_name: str, key_type: str, rows_per_task: int) -> DataFrame:
+def _salt_table(spark, keys: dict, key_name: str, key_type, rows_per_task: int) -> DataFrame:
+    """(key, number of salts) for hot keys; keys arrive as text and are cast back."""
     data = [(k, max(1, -(-int(n) // rows_per_task))) for k, n in keys.items()]
-    return spark.createDataFrame(data, f"{key_name} {key_type}, _salts int")
+    table = spark.createDataFrame(data, f"{key_name} string, _salts int")
+    return table.withColumn(key_name, F.col(key_name).cast(key_type))
 
 
 def _typed_null_columns(df: DataFrame) -> list[Column]:
@@ -131,17 +155,25 @@ def skew_safe_join(
     hot_left: dict = {}
     hot_right: dict = {}
     if detect_hot:
-        hl = hot_keys(l_nn, lkey, min_hot_rows, sample_fraction)
-        hr = hot_keys(r_nn, rkey, min_hot_rows, sample_fraction)
+        hl, hr, left_nulls, right_nulls = _profile_keys(left, lkey, right, rkey, min_hot_rows, sample_fraction)
         for k in set(hl) | set(hr):
             if hl.get(k, 0) >= hr.get(k, 0):
                 hot_left[k] = hl[k]
             else:
                 hot_right[k] = hr[k]
+    elif null_equal:
+        left_nulls = l_null.count()
+        right_nulls = r_null.count()
+    else:
+        left_nulls = right_nulls = 0
     parts: list[DataFrame] = []
     if hot_left or hot_right:
-        key_type = left.schema[lkey].dataType.simpleString()
-        all_hot = F.broadcast(spark.createDataFrame([(k,) for k in {**hot_left, **hot_right}], f"_hot_key {key_type}"))
+        key_type = left.schema[lkey].dataType
+        all_hot = F.broadcast(
+            spark.createDataFrame([(k,) for k in {**hot_left, **hot_right}], "_hot_key string").select(
+                F.col("_hot_key").cast(key_type).alias("_hot_key")
+            )
+        )
         l_hot = l_nn.join(all_hot, l_nn[lkey] == all_hot["_hot_key"], "left_semi")
         l_cold = l_nn.join(all_hot, l_nn[lkey] == all_hot["_hot_key"], "left_anti")
         r_hot = r_nn.join(all_hot, r_nn[rkey] == all_hot["_hot_key"], "left_semi")
@@ -169,11 +201,8 @@ def skew_safe_join(
     parts.append(finish(l_cold.join(r_cold, l_cold[lkey] == r_cold[rkey], how)))
 
     if null_equal:
-        right_has_null = bool(r_null.limit(1).count())
-        left_has_null = bool(l_null.limit(1).count())
-        if right_has_null and left_has_null:
-            null_rows = max(1, l_null.count())
-            salts = max(1, -(-null_rows // rows_per_task))
+        if right_nulls and left_nulls:
+            salts = max(1, -(-left_nulls // rows_per_task))
             parts.append(finish(_salted_pairs(l_null, r_null, lkey, rkey, salts, null_group=True)))
         else:
             if how in ("full", "left"):
