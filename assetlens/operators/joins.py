@@ -119,6 +119,7 @@ def skew_safe_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     detect_hot: bool = True,
+    left_profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left[lkey] == right[rkey]``.
 
@@ -126,6 +127,12 @@ def skew_safe_join(
     distinct. The result has the left columns, the right columns and, for
     'full' and 'left', boolean ``_in_left`` / ``_in_right`` presence flags.
     With ``null_equal`` a NULL key matches a NULL key.
+
+    For a 'left' join whose left side is costly to compute (itself a join),
+    ``left_profile`` may stand in for it when finding hot keys: any frame with
+    a column ``lkey`` distributed about like the left keys (the base table the
+    keys come from). Only the layout depends on it; results never do, because
+    for a left join only the right side's NULL keys must be known exactly.
     """
     if how not in ("full", "left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -155,7 +162,10 @@ def skew_safe_join(
     hot_left: dict = {}
     hot_right: dict = {}
     if detect_hot:
-        hl, hr, left_nulls, right_nulls = _profile_keys(left, lkey, right, rkey, min_hot_rows, sample_fraction)
+        stand_in = left_profile if (left_profile is not None and how == "left") else left
+        hl, hr, left_nulls, right_nulls = _profile_keys(stand_in, lkey, right, rkey, min_hot_rows, sample_fraction)
+        if stand_in is not left:
+            left_nulls = max(left_nulls, 1)
         for k in set(hl) | set(hr):
             if hl.get(k, 0) >= hr.get(k, 0):
                 hot_left[k] = hl[k]

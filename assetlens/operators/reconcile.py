@@ -194,12 +194,14 @@ def merge_with_presence(assets_clean: DataFrame, enrollment: DataFrame, **join_o
 ATTACHED_COLUMNS = MERGE_COLUMNS + ["department", "full_name", "employee_status"]
 
 
-def attach_owner(merged: DataFrame, employees_clean: DataFrame, **join_opts) -> DataFrame:
+def attach_owner(merged: DataFrame, employees_clean: DataFrame, owner_source: DataFrame | None = None, **join_opts) -> DataFrame:
     """Left-join the owner's department, name and status onto merged rows.
 
     Equality is exact and NULL-safe (``Assigned_To_ID`` against the untrimmed
     ``Employee_ID``); repeated employee ids multiply rows. Unowned rows, often a
     large share, skip the shuffle, and a hot owner is spread over several tasks.
+    ``owner_source`` (the asset table) lets hot owners be found without
+    recomputing the merge.
     """
     emp = employees_clean.select(
         F.col("Employee_ID").alias("_owner_id"),
@@ -207,11 +209,15 @@ def attach_owner(merged: DataFrame, employees_clean: DataFrame, **join_opts) ->
         "full_name",
         F.col("status").alias("employee_status"),
     )
-    joined = skew_safe_join(merged, emp, "Assigned_To_ID", "_owner_id", "left", null_equal=True, **join_opts)
+    joined = skew_safe_join(
+        merged, emp, "Assigned_To_ID", "_owner_id", "left", null_equal=True, left_profile=owner_source, **join_opts
+    )
     return joined.select(*ATTACHED_COLUMNS)
 
 
-def flag_findings(attached: DataFrame, employees_clean: DataFrame | None = None, **join_opts) -> DataFrame:
+def flag_findings(
+    attached: DataFrame, employees_clean: DataFrame | None = None, user_source: DataFrame | None = None, **join_opts
+) -> DataFrame:
     """Attached rows with the four notebook findings as boolean columns.
 
     - ``is_missing``: asset only, status exactly In_Use or Under_Maintenance (any category);
@@ -219,6 +225,9 @@ def flag_findings(attached: DataFrame, employees_clean: DataFrame | None = None,
     - ``is_mismatch``: both sides, owner and enrolled user differ or either is NULL;
     - ``is_virtual``: both sides, enrolled user NULL or on no roster row
       (only when ``employees_clean`` is given; status is ignored).
+
+    ``user_source`` (the enrollment table) lets hot users be found without
+    recomputing the merged rows.
     """
     both = F.col("merge_type") == F.lit(MERGE_BOTH)
     flagged = attached.select(
@@ -232,7 +241,9 @@ def flag_findings(attached: DataFrame, employees_clean: DataFrame | None = None,
     if employees_clean is None:
         return flagged
     roster = employees_clean.select(F.col("Employee_ID").alias("_roster_id")).distinct()
-    with_roster = skew_safe_join(flagged, roster, "Primary_User", "_roster_id", "left", null_equal=False, **join_opts)
+    with_roster = skew_safe_join(
+        flagged, roster, "Primary_User", "_roster_id", "left", null_equal=False, left_profile=user_source, **join_opts
+    )
     return with_roster.select(*flagged.columns, (both & ~F.col("_in_right")).alias("is_virtual"))
 
 

@@ -30,8 +30,8 @@ def data_quality_analysis(spark: SparkSession, frames: dict, source: str, echo=p
     echo(distribution.box_stats(values, stats))
     echo(profile.top_priced(assets).collect())
     merged = reconcile.merge_with_presence(assets, enrollment)
-    attached = reconcile.attach_owner(merged, employees)
-    flagged = reconcile.flag_findings(attached, employees).persist(StorageLevel.MEMORY_AND_DISK)
+    attached = reconcile.attach_owner(merged, employees, owner_source=assets)
+    flagged = reconcile.flag_findings(attached, employees, user_source=enrollment).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         echo(profile.issue_preview(flagged).collect())
         echo(profile.department_investment(flagged).collect())
@@ -71,8 +71,8 @@ def closed_loop_check(
     feed, planted = sampling.inject_faults(assets_clean, employees_clean, "Employee_ID", seed, profiles)
     feed = feed.checkpoint()
     merged = reconcile.merge_with_presence(assets_clean, feed)
-    attached = reconcile.attach_owner(merged, employees_clean)
-    flagged = reconcile.flag_findings(attached, employees_clean)
+    attached = reconcile.attach_owner(merged, employees_clean, owner_source=assets_clean)
+    flagged = reconcile.flag_findings(attached, employees_clean, user_source=feed)
     found = flagged.agg(
         F.count_if("is_missing").alias("missing"),
         F.count_if("is_ghost").alias("ghost"),

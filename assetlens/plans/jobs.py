@@ -108,7 +108,7 @@ def _attached(spark: SparkSession, tables_dir: str):
     assets = clean.clean_assets(t.stg_assets)
     employees = clean.clean_employees(t.dim_employees)
     merged = reconcile.merge_with_presence(assets, t.stg_enrollment)
-    return t, assets, employees, reconcile.attach_owner(merged, employees)
+    return t, assets, employees, reconcile.attach_owner(merged, employees, owner_source=assets)
 
 
 def attach_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def attach_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _flagged(spark: SparkSession, tables_dir: str, with_virtual: bool = True):
     t, assets, employees, attached = _attached(spark, tables_dir)
-    return t, assets, reconcile.flag_findings(attached, employees if with_virtual else None)
+    flagged = reconcile.flag_findings(attached, employees if with_virtual else None, user_source=t.stg_enrollment)
+    return t, assets, flagged
 
 
 def missing_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:

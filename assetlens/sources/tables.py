@@ -11,14 +11,14 @@ from assetlens.schemas import RAW_SCHEMAS
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` and bind it to the declared schema by column name.
+    """Read ``{folder}/{name}.parquet`` with the declared schema.
 
-    Columns are selected by name and cast to the declared types, so files with
-    extra columns or another column order still load the same way.
+    Columns bind by name, so files with extra columns or another column order
+    load the same way, and no schema inference pass over the file footers is needed.
     """
     schema = RAW_SCHEMAS[name]
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return raw.select(*[F.col(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)

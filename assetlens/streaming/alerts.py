@@ -1,4 +1,12 @@
-"""Alerts raised as enrollment records arrive: ghost devices and unknown users."""
+"""Alerts raised as enrollment records arrive: ghost devices and unknown users.
+
+Each micro-batch is joined to the static tables inside ``foreachBatch``. The
+batch is counted first; when it is small (the usual case) it is broadcast and
+its serials or users are pushed into the static scan as an IN list, so the
+large static table is neither shuffled nor read beyond the matching row groups.
+A large batch falls back to a shuffle join. Alerts are written under their
+batch id, so a restarted batch replaces its earlier attempt.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.schemas import INACTIVE_STATUSES, STG_ENROLLMENT_SCHEMA
-from assetlens.streaming.common import run_until_done
+from assetlens.streaming.common import BATCH_COL, read_batches, run_until_done, write_batch
+
+BROADCAST_BATCH_ROWS = 1_000_000
+PUSHDOWN_KEYS = 10_000
 
 
 def enrollment_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
@@ -18,34 +29,55 @@ def enrollment_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def ghost_alerts(enrollment: DataFrame, assets_clean: DataFrame) -> DataFrame:
-    """One alert per pairing of an arriving enrollment with a stored, retired or lost asset of the same serial."""
+def narrow_static(batch: DataFrame, static: DataFrame, batch_key: str, static_key: str) -> tuple[DataFrame, DataFrame]:
+    """The batch (broadcast when small) and the static side, filtered to the batch's keys when few."""
+    rows = batch.count()
+    if rows > BROADCAST_BATCH_ROWS:
+        return batch, static
+    keys = [r[0] for r in batch.select(batch_key).where(F.col(batch_key).isNotNull()).distinct().limit(PUSHDOWN_KEYS + 1).collect()]
+    if len(keys) <= PUSHDOWN_KEYS:
+        static = static.where(F.col(static_key).isin(keys)) if keys else static.limit(0)
+    return F.broadcast(batch), static
+
+
+def ghost_alerts(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
+    """One alert per pairing of an enrollment with a stored, retired or lost asset of the same serial."""
     inactive = assets_clean.where(F.col("asset_status").isin(*INACTIVE_STATUSES)).select(
         "serial_number", "asset_status", "device_category"
     )
-    return enrollment.select("serial_number", F.col("Primary_User").alias("enrolled_user")).join(
-        inactive, "serial_number"
-    ).select("serial_number", "asset_status", "device_category", "enrolled_user")
+    e = batch.select("serial_number", F.col("Primary_User").alias("enrolled_user"))
+    e, inactive = narrow_static(e, inactive, "serial_number", "serial_number")
+    return e.join(inactive, "serial_number").select("serial_number", "asset_status", "device_category", "enrolled_user")
 
 
-def unknown_user_alerts(enrollment: DataFrame, employees: DataFrame) -> DataFrame:
-    """One alert per arriving enrollment whose user is NULL or on no roster row."""
+def unknown_user_alerts(batch: DataFrame, employees: DataFrame) -> DataFrame:
+    """One alert per enrollment whose user is NULL or on no roster row (status ignored)."""
     roster = employees.select(F.col("Employee_ID").alias("Primary_User")).distinct()
-    return enrollment.join(roster, "Primary_User", "left_anti").select(
-        "serial_number", "Primary_User", "Entra_Join_Type", "OS"
-    )
+    e = batch.select("serial_number", "Primary_User", "Entra_Join_Type", "OS")
+    e, roster = narrow_static(e, roster, "Primary_User", "Primary_User")
+    return e.join(roster, "Primary_User", "left_anti").select("serial_number", "Primary_User", "Entra_Join_Type", "OS")
 
 
-def append_alerts(alerts: DataFrame, output_path: str, checkpoint_path: str):
-    """Append alerts to a Parquet table; the file sink's log and the checkpoint
-    make every alert land exactly once, also across restarts."""
+def run_alerts(stream: DataFrame, build, output_path: str, checkpoint_path: str):
+    """Append ``build(batch)`` of every micro-batch to ``output_path`` exactly once.
+
+    Runs until the files available now are consumed; call again after a stop
+    or when new files arrive.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(build(batch), output_path, batch_id)
+
     query = (
-        alerts.writeStream.format("parquet")
-        .option("path", output_path)
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_until_done(query)
     return query
+
+
+def emitted_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """All alerts emitted so far."""
+    return read_batches(spark, output_path).drop(BATCH_COL)

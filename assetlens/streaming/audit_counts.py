@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from assetlens.operators.reconcile import audit_label_sql
 from assetlens.sources.catalog import replace_table
+from assetlens.streaming.alerts import narrow_static
 from assetlens.streaming.common import BATCH_COL, read_batches, run_until_done, write_batch
 
 
@@ -39,11 +40,17 @@ def initial_counts(assets_clean: DataFrame) -> DataFrame:
 
 
 def batch_delta(batch: DataFrame, assets_clean: DataFrame, seen_serials: DataFrame) -> DataFrame:
-    """(audit_status, delta) caused by one batch of enrollment rows."""
+    """(audit_status, delta) caused by one batch of enrollment rows.
+
+    A small batch is broadcast and its serials are pushed into the asset and
+    seen-serial scans, so the register is not shuffled per micro-batch.
+    """
     a = assets_clean.select(
         F.col("serial_number").alias("a_serial"), "asset_status", "device_category", "Assigned_To_ID"
     ).where(F.col("a_serial").isNotNull())
     e = batch.select(F.col("serial_number").alias("e_serial"), "Primary_User")
+    e, a = narrow_static(e, a, "e_serial", "a_serial")
+    _, seen_serials = narrow_static(e, seen_serials, "e_serial", "serial_number")
     pairs = e.join(a, e["e_serial"] == a["a_serial"])
     added = _labels(pairs, enrolled=True, user_col="Primary_User").withColumn("delta", F.lit(1))
     asset_serials = a.select(F.col("a_serial").alias("e_serial")).distinct()

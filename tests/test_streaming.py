@@ -75,12 +75,16 @@ def test_alerts_are_emitted_once_across_restarts(spark):
     files = _parts(spark, t.stg_enrollment, 4)
     base = tempfile.mkdtemp(prefix="alerts-")
     landing, out, ckpt = (os.path.join(base, p) for p in ("landing", "out", "ckpt"))
+
+    def build(batch):
+        return alerts.unknown_user_alerts(batch, roster)
+
     _arrive(files[:1], landing)
-    alerts.append_alerts(alerts.unknown_user_alerts(alerts.enrollment_stream(spark, landing), roster), out, ckpt)
-    alerts.append_alerts(alerts.unknown_user_alerts(alerts.enrollment_stream(spark, landing), roster), out, ckpt)
+    alerts.run_alerts(alerts.enrollment_stream(spark, landing, 1), build, out, ckpt)
+    alerts.run_alerts(alerts.enrollment_stream(spark, landing, 1), build, out, ckpt)
     _arrive(files[1:], landing)
-    alerts.append_alerts(alerts.unknown_user_alerts(alerts.enrollment_stream(spark, landing), roster), out, ckpt)
-    got = spark.read.parquet(out).count()
+    alerts.run_alerts(alerts.enrollment_stream(spark, landing, 1), build, out, ckpt)
+    got = alerts.emitted_alerts(spark, out).count()
     ids = roster.select(F.col("Employee_ID").alias("Primary_User")).distinct()
     want = t.stg_enrollment.join(ids, "Primary_User", "left_anti").count()
     assert got == want
