@@ -122,13 +122,22 @@ def duplicate_key_report(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
     ``tables`` lists (table_name, DataFrame, key column). One row per non-NULL
     key value held by two or more rows: ``rows`` counts them and
     ``distinct_rows`` counts the different whole rows among them (1 means
-    verbatim repeats only). Both levels aggregate with map-side combining, so a
-    key that holds a large share of a table does not overload one task.
+    verbatim repeats only). Whole rows are compared through two independent
+    hashes of all columns (96 bits), so only the key and the hashes are
+    shuffled, never the wide rows; both aggregation levels combine map-side, so
+    a key holding a large share of a table does not overload one task.
     """
     parts = []
     for table_name, df, key in tables:
-        per_row = df.where(F.col(key).isNotNull()).groupBy(*df.columns).count()
-        per_key = per_row.groupBy(F.col(key).alias("key_value")).agg(
+        cols = [F.col(c) for c in df.columns]
+        flags = [c.isNull() for c in cols]
+        per_row = (
+            df.where(F.col(key).isNotNull())
+            .select(F.col(key).alias("key_value"), F.xxhash64(*cols, *flags).alias("_h1"), F.hash(*flags, *cols).alias("_h2"))
+            .groupBy("key_value", "_h1", "_h2")
+            .count()
+        )
+        per_key = per_row.groupBy("key_value").agg(
             F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
         parts.append(

@@ -265,3 +265,49 @@ def user_mismatch(flagged: DataFrame) -> DataFrame:
 def virtual_employees(flagged: DataFrame) -> DataFrame:
     """Paired rows whose enrolled user is on no roster row."""
     return flagged.where("is_virtual").select("serial_number", "asset_status", "Assigned_To_ID", "Primary_User")
+
+
+def serial_key(c):
+    """A serial compared loosely: leading and trailing spaces removed, upper case."""
+    return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+
+
+def serial_near_matches(assets_clean: DataFrame, enrollment: DataFrame, **join_opts) -> DataFrame:
+    """Enrollment rows without an exact asset serial that match one loosely.
+
+    An enrollment row qualifies when no asset has exactly its serial but some
+    asset's serial equals it after trimming spaces and upper-casing. One row per
+    such (enrollment row, asset row) pair. These are export typos rather than
+    unknown devices.
+    """
+    asset_serials = assets_clean.where(F.col("serial_number").isNotNull()).select(
+        F.col("serial_number").alias("_exact")
+    ).distinct()
+    e = enrollment.where(F.col("serial_number").isNotNull()).select(
+        F.col("serial_number").alias("enrollment_serial_number"), "Primary_User"
+    )
+    unmatched = skew_safe_join(e, asset_serials, "enrollment_serial_number", "_exact", "left", **join_opts).where(
+        ~F.col("_in_right")
+    ).select("enrollment_serial_number", "Primary_User", serial_key("enrollment_serial_number").alias("_loose_e"))
+    a = assets_clean.where(F.col("serial_number").isNotNull()).select(
+        F.col("serial_number").alias("asset_serial_number"), "asset_id", "Assigned_To_ID",
+        serial_key("serial_number").alias("_loose_a"),
+    )
+    pairs = skew_safe_join(unmatched, a, "_loose_e", "_loose_a", "inner", **join_opts)
+    return pairs.select("enrollment_serial_number", "asset_serial_number", "asset_id", "Primary_User", "Assigned_To_ID")
+
+
+def disabled_owner_assets(assets_clean: DataFrame, employees_clean: DataFrame, **join_opts) -> DataFrame:
+    """Active assets assigned to a roster row whose status is 'Disabled'.
+
+    Devices still held by people who left. The owner id is compared exactly;
+    an employee listed twice (a transfer) gives one row per Disabled listing.
+    """
+    active = assets_clean.where(F.col("asset_status").isin(*ACTIVE_STATUSES)).select(
+        "asset_id", "serial_number", "asset_status", "Assigned_To_ID"
+    )
+    disabled = employees_clean.where(F.col("status") == F.lit("Disabled")).select(
+        F.col("Employee_ID").alias("_owner_id"), "department", "full_name"
+    )
+    joined = skew_safe_join(active, disabled, "Assigned_To_ID", "_owner_id", "inner", **join_opts)
+    return joined.select("asset_id", "serial_number", "asset_status", "Assigned_To_ID", "department", "full_name")

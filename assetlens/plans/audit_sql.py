@@ -410,3 +410,16 @@ UNION ALL SELECT 'rows', 'stg_enrollment', '*', NULL, NULL, count(*) FROM stg_en
 UNION ALL SELECT 'rows', 'trf_employees', '*', NULL, NULL, count(*) FROM trf_employees
 UNION ALL SELECT 'nulls', table_name, column_name, NULL, NULL, null_count FROM ({NULL_PROFILE_SQL[NULL_PROFILE_SQL.index('SELECT * FROM ('):]})
 UNION ALL SELECT 'audit', 'fct_assets_audit', audit_status, NULL, NULL, count(*) FROM fct_assets_audit GROUP BY audit_status"""
+
+SERIAL_NEAR_MATCHES_SQL = _with(CLEAN_TABLES) + """
+SELECT e.serial_number AS enrollment_serial_number, a.serial_number AS asset_serial_number, a.asset_id,
+    e.Primary_User, a.Assigned_To_ID
+FROM stg_enrollment e
+JOIN trf_assets a ON upper(trim(e.serial_number, ' ')) = upper(trim(a.serial_number, ' '))
+WHERE e.serial_number IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM trf_assets x WHERE x.serial_number = e.serial_number)"""
+
+DISABLED_OWNER_ASSETS_SQL = _with(CLEAN_TABLES) + """
+SELECT a.asset_id, a.serial_number, a.asset_status, a.Assigned_To_ID, e.department, e.full_name
+FROM trf_assets a JOIN trf_employees e ON a.Assigned_To_ID = e.Employee_ID
+WHERE a.asset_status IN ('In_Use', 'Under_Maintenance') AND e.status = 'Disabled'"""

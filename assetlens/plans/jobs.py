@@ -439,3 +439,15 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "enrollment-csv")
     csvsrc.csv_sink(load_tables(spark, tables_dir).stg_enrollment, target, list(STG_ENROLLMENT_SCHEMA.fieldNames()))
     return csvsrc.csv_scan(spark, target, STG_ENROLLMENT_SCHEMA)
+
+
+def serial_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment serials that match an asset only after trimming and upper-casing."""
+    t = load_tables(spark, tables_dir)
+    return reconcile.serial_near_matches(clean.clean_assets(t.stg_assets), t.stg_enrollment)
+
+
+def disabled_owner_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices still assigned to employees marked Disabled."""
+    t = load_tables(spark, tables_dir)
+    return reconcile.disabled_owner_assets(clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees))

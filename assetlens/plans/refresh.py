@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,9 +139,10 @@ def elt_refresh_run(spark: SparkSession, raw_dir: str, seed: int = 7, echo=print
 MART_NAMES = ("mart_overview", "mart_audit", "mart_lifecycle", "mart_enrollment", "mart_assignment")
 
 
-def build_marts(assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str) -> dict:
-    """The five dashboard tables as DataFrames."""
-    audited = reconcile.audited_pairs(assets_clean, enrollment, ["Entra_Join_Type", "OS"])
+def build_marts(assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str, audited=None) -> dict:
+    """The five dashboard tables as DataFrames (``audited``: precomputed audit pairs)."""
+    if audited is None:
+        audited = reconcile.audited_pairs(assets_clean, enrollment, ["Entra_Join_Type", "OS"])
     audit = audited.select(*reconcile.AUDIT_COLUMNS)
     return {
         "mart_overview": marts.mart_overview(assets_clean, audit),
@@ -160,7 +162,17 @@ def write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str
 ) -> DataFrame:
-    """Rebuild the five dashboard tables; returns (mart_name, rows) as stored."""
-    built = build_marts(assets_clean, employees_clean, enrollment, as_of)
-    counts = [(name, write_mart(spark, name, built[name]).count()) for name in MART_NAMES]
+    """Rebuild the five dashboard tables; returns (mart_name, rows) as stored.
+
+    The audit pairs feed three marts, so they are computed once and kept
+    (memory, spilling to disk) until the five tables are written.
+    """
+    audited = reconcile.audited_pairs(assets_clean, enrollment, ["Entra_Join_Type", "OS"]).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        built = build_marts(assets_clean, employees_clean, enrollment, as_of, audited)
+        counts = [(name, write_mart(spark, name, built[name]).count()) for name in MART_NAMES]
+    finally:
+        audited.unpersist()
     return spark.createDataFrame(counts, "mart_name string, rows bigint")

@@ -52,6 +52,8 @@ MORE_CASES = [
     ("price_outliers", audit_sql.PRICE_OUTLIERS_SQL),
     ("schema_report", audit_sql.SCHEMA_REPORT_SQL),
     ("inventory_report", audit_sql.INVENTORY_REPORT_SQL),
+    ("serial_near_matches", audit_sql.SERIAL_NEAR_MATCHES_SQL),
+    ("disabled_owner_assets", audit_sql.DISABLED_OWNER_ASSETS_SQL),
 ]
 
 
