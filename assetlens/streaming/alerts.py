@@ -29,15 +29,31 @@ def enrollment_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
+def batch_keys(batch: DataFrame, key: str) -> list | None:
+    """The distinct non-NULL keys of a small batch, or None when the batch is large.
+
+    A batch counts as small up to ``BROADCAST_BATCH_ROWS`` rows and
+    ``PUSHDOWN_KEYS`` distinct keys, so the list fetched is bounded.
+    """
+    if batch.count() > BROADCAST_BATCH_ROWS:
+        return None
+    keys = [r[0] for r in batch.select(key).where(F.col(key).isNotNull()).distinct().limit(PUSHDOWN_KEYS + 1).collect()]
+    return keys if len(keys) <= PUSHDOWN_KEYS else None
+
+
+def restrict(static: DataFrame, key: str, keys: list | None) -> DataFrame:
+    """The static rows whose key is among ``keys`` (all rows when keys is None)."""
+    if keys is None:
+        return static
+    return static.where(F.col(key).isin(keys)) if keys else static.limit(0)
+
+
 def narrow_static(batch: DataFrame, static: DataFrame, batch_key: str, static_key: str) -> tuple[DataFrame, DataFrame]:
     """The batch (broadcast when small) and the static side, filtered to the batch's keys when few."""
-    rows = batch.count()
-    if rows > BROADCAST_BATCH_ROWS:
+    keys = batch_keys(batch, batch_key)
+    if keys is None:
         return batch, static
-    keys = [r[0] for r in batch.select(batch_key).where(F.col(batch_key).isNotNull()).distinct().limit(PUSHDOWN_KEYS + 1).collect()]
-    if len(keys) <= PUSHDOWN_KEYS:
-        static = static.where(F.col(static_key).isin(keys)) if keys else static.limit(0)
-    return F.broadcast(batch), static
+    return F.broadcast(batch), restrict(static, static_key, keys)
 
 
 def ghost_alerts(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
@@ -66,7 +82,11 @@ def run_alerts(stream: DataFrame, build, output_path: str, checkpoint_path: str)
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(build(batch), output_path, batch_id)
+        batch.persist()
+        try:
+            write_batch(build(batch), output_path, batch_id)
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(process)

@@ -1,17 +1,22 @@
 """Audit status counts kept current while enrollment records arrive.
 
-The counts start as the audit of the asset register with no enrollment. Each
-micro-batch B adds a delta computed from B alone plus lookups:
-
-- every pairing of a B row with an asset of the same serial adds its label;
-- a B row with a NULL serial or no asset adds 'Unknown Asset (Enrollment only)';
-- a serial enrolled for the first time removes the 'not enrolled' labels its
-  assets carried so far.
-
-Deltas are stored under their batch id (a replayed batch replaces its earlier
-attempt), together with the batch's serials, which later batches consult to
-decide "first time". Current counts = initial counts + all committed deltas,
-published as a whole-table replacement after every batch.
+The counts start as the audit of the asset register with no enrollment. Two
+streaming queries over the same landing folder then add signed deltas:
+
+- **pairs**: every arriving enrollment row adds the label of each pairing with
+  an asset of the same serial, or 'Unknown Asset (Enrollment only)' when it has
+  a NULL serial or no asset;
+- **first sightings**: the stream's serials, de-duplicated by Structured
+  Streaming's state store (the set of serials seen so far lives in the
+  checkpointed state, not in a table re-read per batch); a serial seen for the
+  first time removes the 'not enrolled' labels its assets carried.
+
+Each query writes its deltas under its batch id (a replayed batch replaces its
+earlier attempt) and checkpoints its progress, so stops and restarts neither
+lose nor double count. Current counts = initial counts + all committed deltas;
+they are republished as a whole table after each batch. While the two queries
+are mid-way the counts may briefly move between labels; once both have
+consumed the folder they equal the batch audit.
 """
 
 from __future__ import annotations
@@ -20,9 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators.reconcile import audit_label_sql
+from assetlens.schemas import LABEL_UNKNOWN_ASSET
 from assetlens.sources.catalog import replace_table
-from assetlens.streaming.alerts import narrow_static
-from assetlens.streaming.common import BATCH_COL, read_batches, run_until_done, write_batch
+from assetlens.streaming.alerts import batch_keys, restrict
+from assetlens.streaming.common import read_batches, run_until_done, write_batch
+
+
+def _asset_side(assets_clean: DataFrame) -> DataFrame:
+    return assets_clean.select(
+        F.col("serial_number").alias("a_serial"), "asset_status", "device_category", "Assigned_To_ID"
+    )
 
 
 def _labels(df: DataFrame, enrolled: bool, user_col: str | None) -> DataFrame:
@@ -35,85 +47,114 @@ def _labels(df: DataFrame, enrolled: bool, user_col: str | None) -> DataFrame:
 
 def initial_counts(assets_clean: DataFrame) -> DataFrame:
     """Audit counts of the register before any enrollment arrives."""
-    a = assets_clean.select(F.col("serial_number").alias("a_serial"), "asset_status", "device_category", "Assigned_To_ID")
-    return _labels(a, enrolled=False, user_col=None).groupBy("audit_status").agg(F.count(F.lit(1)).alias("delta"))
+    return (
+        _labels(_asset_side(assets_clean), enrolled=False, user_col=None)
+        .groupBy("audit_status")
+        .agg(F.count(F.lit(1)).alias("delta"))
+    )
 
 
-def batch_delta(batch: DataFrame, assets_clean: DataFrame, seen_serials: DataFrame) -> DataFrame:
-    """(audit_status, delta) caused by one batch of enrollment rows.
+def pair_delta(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
+    """(audit_status, delta) added by the pairings of one batch of enrollment rows.
 
-    A small batch is broadcast and its serials are pushed into the asset and
-    seen-serial scans, so the register is not shuffled per micro-batch.
+    A small batch is broadcast and its serials are pushed into the asset scan,
+    so the register is not shuffled per micro-batch.
     """
-    a = assets_clean.select(
-        F.col("serial_number").alias("a_serial"), "asset_status", "device_category", "Assigned_To_ID"
-    ).where(F.col("a_serial").isNotNull())
     e = batch.select(F.col("serial_number").alias("e_serial"), "Primary_User")
-    e, a = narrow_static(e, a, "e_serial", "a_serial")
-    _, seen_serials = narrow_static(e, seen_serials, "e_serial", "serial_number")
+    keys = batch_keys(e, "e_serial")
+    a = restrict(_asset_side(assets_clean).where(F.col("a_serial").isNotNull()), "a_serial", keys)
+    if keys is not None:
+        e = F.broadcast(e)
     pairs = e.join(a, e["e_serial"] == a["a_serial"])
-    added = _labels(pairs, enrolled=True, user_col="Primary_User").withColumn("delta", F.lit(1))
-    asset_serials = a.select(F.col("a_serial").alias("e_serial")).distinct()
-    orphans = e.join(asset_serials, "e_serial", "left_anti").select(
-        F.lit("Unknown Asset (Enrollment only)").alias("audit_status"), F.lit(1).alias("delta")
+    added = _labels(pairs, enrolled=True, user_col="Primary_User")
+    orphans = e.join(a.select(F.col("a_serial").alias("e_serial")).distinct(), "e_serial", "left_anti").select(
+        F.lit(LABEL_UNKNOWN_ASSET).alias("audit_status")
     )
-    first_time = (
-        e.where(F.col("e_serial").isNotNull())
-        .select("e_serial")
-        .distinct()
-        .join(seen_serials.select(F.col("serial_number").alias("e_serial")), "e_serial", "left_anti")
+    return added.unionByName(orphans).groupBy("audit_status").agg(F.count(F.lit(1)).alias("delta"))
+
+
+def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame) -> DataFrame:
+    """(audit_status, delta) removing the 'not enrolled' labels of serials seen for the first time."""
+    keys = batch_keys(first_serials, "serial_number")
+    a = restrict(_asset_side(assets_clean).where(F.col("a_serial").isNotNull()), "a_serial", keys)
+    firsts = F.broadcast(first_serials) if keys is not None else first_serials
+    was_unenrolled = firsts.join(a, firsts["serial_number"] == a["a_serial"])
+    return (
+        _labels(was_unenrolled, enrolled=False, user_col=None)
+        .groupBy("audit_status")
+        .agg((-F.count(F.lit(1))).alias("delta"))
     )
-    was_unenrolled = first_time.join(a, first_time["e_serial"] == a["a_serial"])
-    removed = _labels(was_unenrolled, enrolled=False, user_col=None).withColumn("delta", F.lit(-1))
-    return added.unionByName(orphans).unionByName(removed).groupBy("audit_status").agg(F.sum("delta").alias("delta"))
+
+
+def current_counts(spark: SparkSession, base: DataFrame, *delta_paths: str) -> DataFrame:
+    """Initial counts plus every committed delta; labels at zero are left out."""
+    parts = [base]
+    for path in delta_paths:
+        try:
+            parts.append(read_batches(spark, path).select("audit_status", "delta"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    counted = total.groupBy("audit_status").agg(F.sum("delta").cast("bigint").alias("count"))
+    return counted.where(F.col("count") != 0)
 
 
 def start_audit_counts(
     spark: SparkSession,
-    enrollment_stream: DataFrame,
+    stream_factory,
     assets_clean: DataFrame,
     state_path: str,
     checkpoint_path: str,
     counts_table: str = "streaming_audit_counts",
-):
-    """Run the stream until the available files are consumed; publish counts after each batch."""
-    deltas_path = f"{state_path}/deltas"
-    serials_path = f"{state_path}/serials"
+) -> None:
+    """Run both delta queries until the files available now are consumed.
+
+    ``stream_factory()`` returns a fresh streaming DataFrame of enrollment rows.
+    After every batch the current counts are published as ``counts_table``.
+    """
+    pairs_path = f"{state_path}/pair_deltas"
+    firsts_path = f"{state_path}/first_sighting_deltas"
     base = initial_counts(assets_clean)
 
-    def committed(path: str, before: int) -> DataFrame | None:
+    def publish() -> None:
+        replace_table(spark, counts_table, current_counts(spark, base, pairs_path, firsts_path))
+
+    def on_pairs(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            return read_batches(spark, path).where(F.col(BATCH_COL) < before)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = committed(serials_path, batch_id)
-        if seen is None:
-            seen = spark.createDataFrame([], "serial_number string")
-        delta = batch_delta(batch, assets_clean, seen.select("serial_number"))
-        write_batch(delta, deltas_path, batch_id)
-        write_batch(batch.select("serial_number").where(F.col("serial_number").isNotNull()).distinct(), serials_path, batch_id)
-        replace_table(spark, counts_table, current_counts(spark, base, deltas_path, batch_id + 1))
-
-    query = (
-        enrollment_stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint_path)
+            write_batch(pair_delta(batch, assets_clean), pairs_path, batch_id)
+        finally:
+            batch.unpersist()
+        publish()
+
+    def on_firsts(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_sighting_delta(batch, assets_clean), firsts_path, batch_id)
+        publish()
+
+    pairs_query = (
+        stream_factory()
+        .writeStream.foreachBatch(on_pairs)
+        .option("checkpointLocation", f"{checkpoint_path}/pairs")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_done(pairs_query)
+    firsts = stream_factory().select("serial_number").where(F.col("serial_number").isNotNull()).dropDuplicates(["serial_number"])
+    firsts_query = (
+        firsts.writeStream.foreachBatch(on_firsts)
+        .option("checkpointLocation", f"{checkpoint_path}/first_sightings")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    run_until_done(query)
-    return query
+    run_until_done(firsts_query)
 
 
-def current_counts(spark: SparkSession, base: DataFrame, deltas_path: str, upto: int | None = None) -> DataFrame:
-    """Initial counts plus committed deltas (of batches below ``upto`` when given)."""
-    deltas = read_batches(spark, deltas_path)
-    if upto is not None:
-        deltas = deltas.where(F.col(BATCH_COL) < upto)
-    total = base.unionByName(deltas.select("audit_status", "delta")).groupBy("audit_status").agg(
-        F.sum("delta").cast("bigint").alias("count")
+def audit_counts_now(spark: SparkSession, assets_clean: DataFrame, state_path: str) -> DataFrame:
+    """The counts as of the last committed batches of both queries."""
+    return current_counts(
+        spark, initial_counts(assets_clean), f"{state_path}/pair_deltas", f"{state_path}/first_sighting_deltas"
     )
-    return total.where(F.col("count") != 0)

@@ -59,11 +59,14 @@ def test_streamed_audit_counts_equal_the_batch_audit(spark):
     files = _parts(spark, t.stg_enrollment, 5)
     base = tempfile.mkdtemp(prefix="audit-stream-")
     landing, state, ckpt = (os.path.join(base, p) for p in ("landing", "state", "ckpt"))
+    def stream():
+        return alerts.enrollment_stream(spark, landing, 1)
+
     _arrive(files[:2], landing)
-    audit_counts.start_audit_counts(spark, alerts.enrollment_stream(spark, landing, 1), assets, state, ckpt)
+    audit_counts.start_audit_counts(spark, stream, assets, state, ckpt)
     _arrive(files[2:], landing)
-    audit_counts.start_audit_counts(spark, alerts.enrollment_stream(spark, landing, 1), assets, state, ckpt)
-    got = {r["audit_status"]: r["count"] for r in audit_counts.current_counts(spark, audit_counts.initial_counts(assets), f"{state}/deltas").collect()}
+    audit_counts.start_audit_counts(spark, stream, assets, state, ckpt)
+    got = {r["audit_status"]: r["count"] for r in audit_counts.audit_counts_now(spark, assets, state).collect()}
     assert got == expected
     published = {r["audit_status"]: r["count"] for r in spark.table("streaming_audit_counts").collect()}
     assert published == expected
