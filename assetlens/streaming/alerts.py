@@ -1,11 +1,11 @@
 """Alerts raised as enrollment records arrive: ghost devices and unknown users.
 
 Each micro-batch is joined to the static tables inside ``foreachBatch``. The
-batch is counted first; when it is small (the usual case) it is broadcast and
-its serials or users are pushed into the static scan as an IN list, so the
-large static table is neither shuffled nor read beyond the matching row groups.
-A large batch falls back to a shuffle join. Alerts are written under their
-batch id, so a restarted batch replaces its earlier attempt.
+batch is counted first; when it is small (the usual case) it becomes the
+broadcast build side of the join, so the large static table is scanned but
+never shuffled per micro-batch. A large batch falls back to a shuffle join.
+Alerts are written under their batch id, so a restarted batch replaces its
+earlier attempt.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from assetlens.schemas import INACTIVE_STATUSES, STG_ENROLLMENT_SCHEMA
 from assetlens.streaming.common import BATCH_COL, read_batches, run_until_done, write_batch
 
 BROADCAST_BATCH_ROWS = 1_000_000
-PUSHDOWN_KEYS = 10_000
 
 
 def enrollment_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
@@ -29,31 +28,9 @@ def enrollment_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def batch_keys(batch: DataFrame, key: str) -> list | None:
-    """The distinct non-NULL keys of a small batch, or None when the batch is large.
-
-    A batch counts as small up to ``BROADCAST_BATCH_ROWS`` rows and
-    ``PUSHDOWN_KEYS`` distinct keys, so the list fetched is bounded.
-    """
-    if batch.count() > BROADCAST_BATCH_ROWS:
-        return None
-    keys = [r[0] for r in batch.select(key).where(F.col(key).isNotNull()).distinct().limit(PUSHDOWN_KEYS + 1).collect()]
-    return keys if len(keys) <= PUSHDOWN_KEYS else None
-
-
-def restrict(static: DataFrame, key: str, keys: list | None) -> DataFrame:
-    """The static rows whose key is among ``keys`` (all rows when keys is None)."""
-    if keys is None:
-        return static
-    return static.where(F.col(key).isin(keys)) if keys else static.limit(0)
-
-
-def narrow_static(batch: DataFrame, static: DataFrame, batch_key: str, static_key: str) -> tuple[DataFrame, DataFrame]:
-    """The batch (broadcast when small) and the static side, filtered to the batch's keys when few."""
-    keys = batch_keys(batch, batch_key)
-    if keys is None:
-        return batch, static
-    return F.broadcast(batch), restrict(static, static_key, keys)
+def small_batch(batch: DataFrame, limit: int = BROADCAST_BATCH_ROWS) -> bool:
+    """True when the batch has at most ``limit`` rows, a proven bound for broadcasting it."""
+    return batch.limit(limit + 1).count() <= limit
 
 
 def ghost_alerts(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
@@ -62,16 +39,19 @@ def ghost_alerts(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
         "serial_number", "asset_status", "device_category"
     )
     e = batch.select("serial_number", F.col("Primary_User").alias("enrolled_user"))
-    e, inactive = narrow_static(e, inactive, "serial_number", "serial_number")
-    return e.join(inactive, "serial_number").select("serial_number", "asset_status", "device_category", "enrolled_user")
+    joined = inactive.join(F.broadcast(e), "serial_number") if small_batch(e) else e.join(inactive, "serial_number")
+    return joined.select("serial_number", "asset_status", "device_category", "enrolled_user")
 
 
 def unknown_user_alerts(batch: DataFrame, employees: DataFrame) -> DataFrame:
     """One alert per enrollment whose user is NULL or on no roster row (status ignored)."""
-    roster = employees.select(F.col("Employee_ID").alias("Primary_User")).distinct()
+    roster = employees.select(F.col("Employee_ID").alias("Primary_User"))
     e = batch.select("serial_number", "Primary_User", "Entra_Join_Type", "OS")
-    e, roster = narrow_static(e, roster, "Primary_User", "Primary_User")
-    return e.join(roster, "Primary_User", "left_anti").select("serial_number", "Primary_User", "Entra_Join_Type", "OS")
+    if small_batch(e):
+        users = e.select("Primary_User").where(F.col("Primary_User").isNotNull()).distinct()
+        known = roster.join(F.broadcast(users), "Primary_User", "left_semi").distinct()
+        return e.join(F.broadcast(known), "Primary_User", "left_anti")
+    return e.join(roster.distinct(), "Primary_User", "left_anti")
 
 
 def run_alerts(stream: DataFrame, build, output_path: str, checkpoint_path: str):

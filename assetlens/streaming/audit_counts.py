@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from assetlens.operators.reconcile import audit_label_sql
 from assetlens.schemas import LABEL_UNKNOWN_ASSET
 from assetlens.sources.catalog import replace_table
-from assetlens.streaming.alerts import batch_keys, restrict
+from assetlens.streaming.alerts import small_batch
 from assetlens.streaming.common import read_batches, run_until_done, write_batch
 
 
@@ -57,28 +57,25 @@ def initial_counts(assets_clean: DataFrame) -> DataFrame:
 def pair_delta(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
     """(audit_status, delta) added by the pairings of one batch of enrollment rows.
 
-    A small batch is broadcast and its serials are pushed into the asset scan,
+    One right outer join of the register with the batch gives both the pairs
+    and the rows without an asset; a small batch is its broadcast build side,
     so the register is not shuffled per micro-batch.
     """
     e = batch.select(F.col("serial_number").alias("e_serial"), "Primary_User")
-    keys = batch_keys(e, "e_serial")
-    a = restrict(_asset_side(assets_clean).where(F.col("a_serial").isNotNull()), "a_serial", keys)
-    if keys is not None:
-        e = F.broadcast(e)
-    pairs = e.join(a, e["e_serial"] == a["a_serial"])
-    added = _labels(pairs, enrolled=True, user_col="Primary_User")
-    orphans = e.join(a.select(F.col("a_serial").alias("e_serial")).distinct(), "e_serial", "left_anti").select(
-        F.lit(LABEL_UNKNOWN_ASSET).alias("audit_status")
+    a = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
+    side = F.broadcast(e) if small_batch(e) else e
+    joined = a.join(side, a["a_serial"] == side["e_serial"], "right")
+    label = F.when(F.col("a_serial").isNull(), F.lit(LABEL_UNKNOWN_ASSET)).otherwise(
+        F.expr(audit_label_sql("a_serial", "asset_status", "device_category", "Assigned_To_ID", "Primary_User", "TRUE"))
     )
-    return added.unionByName(orphans).groupBy("audit_status").agg(F.count(F.lit(1)).alias("delta"))
+    return joined.select(label.alias("audit_status")).groupBy("audit_status").agg(F.count(F.lit(1)).alias("delta"))
 
 
 def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame) -> DataFrame:
     """(audit_status, delta) removing the 'not enrolled' labels of serials seen for the first time."""
-    keys = batch_keys(first_serials, "serial_number")
-    a = restrict(_asset_side(assets_clean).where(F.col("a_serial").isNotNull()), "a_serial", keys)
-    firsts = F.broadcast(first_serials) if keys is not None else first_serials
-    was_unenrolled = firsts.join(a, firsts["serial_number"] == a["a_serial"])
+    a = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
+    side = F.broadcast(first_serials) if small_batch(first_serials) else first_serials
+    was_unenrolled = a.join(side, a["a_serial"] == side["serial_number"])
     return (
         _labels(was_unenrolled, enrolled=False, user_col=None)
         .groupBy("audit_status")

@@ -106,6 +106,8 @@ def test_range_predicates_are_complete_and_disjoint(spark):
     scanned = jdbc.jdbc_scan(spark, url, "PRED_TEST", predicates=preds, properties=props)
     assert scanned.rdd.getNumPartitions() == len(preds)
     assert sorted(map(tuple, scanned.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    as_query = jdbc.jdbc_scan(spark, url, "(SELECT * FROM PRED_TEST) q", properties=props)
+    assert sorted(map(tuple, as_query.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
 def test_dates_with_spaces_are_trimmed_before_parsing(spark):
