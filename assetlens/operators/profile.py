@@ -60,16 +60,21 @@ def audit_summary(audit: DataFrame) -> DataFrame:
     return audit.groupBy("audit_status").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
-def status_value_counts(assets_clean: DataFrame) -> DataFrame:
-    """(asset_status, count) of non-NULL statuses, compared exactly, most frequent first."""
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """(col, count) of the column's non-NULL values, compared exactly, most frequent first."""
     return (
-        assets_clean.where(F.col("asset_status").isNotNull())
-        .groupBy("asset_status")
+        df.where(F.col(col).isNotNull())
+        .groupBy(col)
         .agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-        .orderBy(F.desc("count"), F.asc("asset_status"))
+        .orderBy(F.desc("count"), F.asc(col))
     )
 
 
+def status_value_counts(assets_clean: DataFrame) -> DataFrame:
+    """(asset_status, count): how often each exact status text occurs."""
+    return value_counts(assets_clean, "asset_status")
+
+
 def top_priced(assets_clean: DataFrame, k: int = 5) -> DataFrame:
     """The k rows with the highest price; NULL prices last, ties by asset_id.
 
