@@ -74,3 +74,25 @@ def mart_assignment(assets_clean: DataFrame, employees_clean: DataFrame) -> Data
         F.count(F.lit(1)).cast("bigint").alias("assets"),
         F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)).alias("cost"),
     )
+
+
+def warranty_expiry(assets_clean: DataFrame, as_of: str, horizon_days: int = 90) -> DataFrame:
+    """Active assets by (device_category, Campus) whose cover has ended or is ending.
+
+    warranty_expired: warranty_end_date before ``as_of``; warranty_expiring:
+    within ``horizon_days`` from ``as_of``; support_ended: eos_date before
+    ``as_of``; replacement_at_risk sums replacement_cost of the support-ended
+    ones (0 when none). NULL dates count as neither; NULL groups are kept.
+    """
+    day = F.to_date(F.lit(as_of))
+    active = assets_clean.where(F.col("asset_status").isin(*ACTIVE_STATUSES))
+    ended = F.col("eos_date") < day
+    return active.groupBy("device_category", "Campus").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_assets"),
+        F.count_if(F.col("warranty_end_date") < day).cast("bigint").alias("warranty_expired"),
+        F.count_if(
+            (F.col("warranty_end_date") >= day) & (F.col("warranty_end_date") < F.date_add(day, horizon_days))
+        ).cast("bigint").alias("warranty_expiring"),
+        F.count_if(ended).cast("bigint").alias("support_ended"),
+        F.coalesce(F.sum(F.when(ended, F.col("replacement_cost"))), F.lit(0.0)).alias("replacement_at_risk"),
+    )

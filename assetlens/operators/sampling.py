@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from assetlens.functions import draw_bits, uniform
 from assetlens.operators.joins import skew_safe_join
+from assetlens.session import shared_dir
 from assetlens.schemas import (
     ACTIVE_STATUSES,
     ENROLLMENT_PROFILE_COLUMNS,
@@ -418,6 +419,8 @@ def inject_faults(
     'unknown_user'). Intermediate results are checkpointed to the session's
     checkpoint folder so retries re-read them instead of recomputing the chain.
     """
+    if checkpoint:
+        shared_dir(assets_clean.sparkSession)
     pools = enrollment_pools(assets_clean)
     keyed, tie = with_row_key(pools, None)
     fracs = F.when(F.col("pool") == F.lit("active"), F.lit(float(active_frac))).otherwise(F.lit(float(inactive_frac)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assetlens.operators import distribution, profile, reconcile, sampling
 from assetlens.schemas import mdm_profiles_as_weighted_tuples
+from assetlens.session import shared_dir
 
 
 def data_quality_analysis(spark: SparkSession, frames: dict, source: str, echo=print) -> DataFrame:
@@ -69,6 +70,7 @@ def closed_loop_check(
     """
     profiles = profiles or mdm_profiles_as_weighted_tuples()
     feed, planted = sampling.inject_faults(assets_clean, employees_clean, "Employee_ID", seed, profiles)
+    shared_dir(spark)
     feed = feed.checkpoint()
     merged = reconcile.merge_with_presence(assets_clean, feed)
     attached = reconcile.attach_owner(merged, employees_clean, owner_source=assets_clean)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import clean, distribution, profile, reconcile, sampling
+from assetlens.operators import clean, distribution, marts, profile, reconcile, sampling
 from assetlens.plans import analysis, refresh
 from assetlens.schemas import (
     ACTIVE_STATUSES,
@@ -451,3 +451,9 @@ def disabled_owner_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active devices still assigned to employees marked Disabled."""
     t = load_tables(spark, tables_dir)
     return reconcile.disabled_owner_assets(clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees))
+
+
+def warranty_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active assets whose warranty or support has ended or ends within 90 days, by category and campus."""
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return marts.warranty_expiry(assets, AS_OF)

@@ -19,6 +19,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes; adaptive
+# execution coalesces or splits shuffle partitions around the advisory size.
+LARGE_CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "assetlens", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)

@@ -54,6 +54,7 @@ MORE_CASES = [
     ("inventory_report", audit_sql.INVENTORY_REPORT_SQL),
     ("serial_near_matches", audit_sql.SERIAL_NEAR_MATCHES_SQL),
     ("disabled_owner_assets", audit_sql.DISABLED_OWNER_ASSETS_SQL),
+    ("warranty_expiry", audit_sql.WARRANTY_EXPIRY_SQL),
 ]
 
 
