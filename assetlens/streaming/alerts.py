@@ -46,12 +46,16 @@ def ghost_alerts(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
 def unknown_user_alerts(batch: DataFrame, employees: DataFrame) -> DataFrame:
     """One alert per enrollment whose user is NULL or on no roster row (status ignored)."""
     roster = employees.select(F.col("Employee_ID").alias("Primary_User"))
-    e = batch.select("serial_number", "Primary_User", "Entra_Join_Type", "OS")
+    cols = ["serial_number", "Primary_User", "Entra_Join_Type", "OS"]
+    e = batch.select(*cols)
     if small_batch(e):
         users = e.select("Primary_User").where(F.col("Primary_User").isNotNull()).distinct()
         known = roster.join(F.broadcast(users), "Primary_User", "left_semi").distinct()
-        return e.join(F.broadcast(known), "Primary_User", "left_anti")
-    return e.join(roster.distinct(), "Primary_User", "left_anti")
+        alerts = e.join(F.broadcast(known), "Primary_User", "left_anti")
+    else:
+        alerts = e.join(roster.distinct(), "Primary_User", "left_anti")
+    # A join on a named column puts that column first; keep the record's own order.
+    return alerts.select(*cols)
 
 
 def run_alerts(stream: DataFrame, build, output_path: str, checkpoint_path: str):

@@ -87,7 +87,9 @@ def test_alerts_are_emitted_once_across_restarts(spark):
     alerts.run_alerts(alerts.enrollment_stream(spark, landing, 1), build, out, ckpt)
     _arrive(files[1:], landing)
     alerts.run_alerts(alerts.enrollment_stream(spark, landing, 1), build, out, ckpt)
-    got = alerts.emitted_alerts(spark, out).count()
+    emitted = alerts.emitted_alerts(spark, out)
+    cols = ["serial_number", "Primary_User", "Entra_Join_Type", "OS"]
+    assert emitted.columns == cols
     ids = roster.select(F.col("Employee_ID").alias("Primary_User")).distinct()
-    want = t.stg_enrollment.join(ids, "Primary_User", "left_anti").count()
-    assert got == want
+    want = t.stg_enrollment.join(ids, "Primary_User", "left_anti").select(*cols)
+    assert Counter(emitted.collect()) == Counter(want.collect())
