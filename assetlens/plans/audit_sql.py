@@ -426,9 +426,9 @@ WHERE a.asset_status IN ('In_Use', 'Under_Maintenance') AND e.status = 'Disabled
 
 WARRANTY_EXPIRY_SQL = _with(CLEAN_TABLES) + """
 SELECT device_category, Campus, CAST(count(*) AS BIGINT) AS active_assets,
-    CAST(count_if(warranty_end_date < DATE '2027-01-01') AS BIGINT) AS warranty_expired,
-    CAST(count_if(warranty_end_date >= DATE '2027-01-01' AND warranty_end_date < DATE '2027-01-01' + INTERVAL 90 DAY) AS BIGINT)
-        AS warranty_expiring,
-    CAST(count_if(eos_date < DATE '2027-01-01') AS BIGINT) AS support_ended,
+    CAST(count(*) FILTER (WHERE warranty_end_date < DATE '2027-01-01') AS BIGINT) AS warranty_expired,
+    CAST(count(*) FILTER (WHERE warranty_end_date >= DATE '2027-01-01'
+        AND warranty_end_date < DATE '2027-01-01' + INTERVAL 90 DAY) AS BIGINT) AS warranty_expiring,
+    CAST(count(*) FILTER (WHERE eos_date < DATE '2027-01-01') AS BIGINT) AS support_ended,
     coalesce(sum(CASE WHEN eos_date < DATE '2027-01-01' THEN replacement_cost END), 0.0) AS replacement_at_risk
 FROM trf_assets WHERE asset_status IN ('In_Use', 'Under_Maintenance') GROUP BY ALL"""
