@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,27 @@ def _typed_enrollment(df: DataFrame) -> DataFrame:
     return df.select(*cols, FILE, (flag | F.col(CORRUPT).isNotNull()).alias("_bad"))
 
 
+HEADER_CHECK_THREADS = 16
+
+
+def first_lines(spark: SparkSession, files: list[str]) -> list[str]:
+    """The first line of each file ('' for an empty file), in the order given.
+
+    Each read stops after one line, so only the start of a file is fetched; the
+    small jobs are submitted from a few threads so a batch of many files does
+    not wait for them one by one.
+    """
+
+    def first(path: str) -> str:
+        row = spark.read.text(path).first()
+        return row[0].rstrip("\r") if row else ""
+
+    if len(files) <= 1:
+        return [first(f) for f in files]
+    with ThreadPoolExecutor(max_workers=min(HEADER_CHECK_THREADS, len(files))) as pool:
+        return list(pool.map(first, files))
+
+
 def start_enrollment_load(
     spark: SparkSession,
     landing_dir: str,
@@ -67,9 +90,7 @@ def start_enrollment_load(
         typed = _typed_enrollment(batch).persist()
         try:
             files = [r[0] for r in typed.select(FILE).distinct().collect()]
-            wrong_header = [
-                f for f in files if (spark.read.text(f).first() or [""])[0].rstrip("\r") != expected_header
-            ]
+            wrong_header = [f for f, line in zip(files, first_lines(spark, files)) if line != expected_header]
             bad_files = typed.where("_bad").select(FILE).distinct()
             if wrong_header:
                 bad_files = bad_files.unionByName(spark.createDataFrame([(f,) for f in wrong_header], f"{FILE} string"))
