@@ -311,3 +311,28 @@ def disabled_owner_assets(assets_clean: DataFrame, employees_clean: DataFrame, *
     )
     joined = skew_safe_join(active, disabled, "Assigned_To_ID", "_owner_id", "inner", **join_opts)
     return joined.select("asset_id", "serial_number", "asset_status", "Assigned_To_ID", "department", "full_name")
+
+
+def multi_device_owners(assets_clean: DataFrame, employees_clean: DataFrame, min_devices: int = 2) -> DataFrame:
+    """Owners holding at least ``min_devices`` active devices of one category.
+
+    One row per (Assigned_To_ID, device_category) with the number of distinct
+    active asset ids (copies of an asset row count once) and whether the owner
+    id is on the roster. Pool accounts and people who never returned a device
+    both show up here. Rows without an owner are left out; a NULL category is
+    its own group.
+    """
+    active = assets_clean.where(
+        F.col("asset_status").isin(*ACTIVE_STATUSES) & F.col("Assigned_To_ID").isNotNull()
+    ).select("Assigned_To_ID", "device_category", "asset_id")
+    groups = (
+        active.distinct()
+        .groupBy("Assigned_To_ID", "device_category")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("active_devices"))
+        .where(F.col("active_devices") >= F.lit(min_devices))
+    )
+    roster = employees_clean.select(F.col("Employee_ID").alias("_roster_id")).distinct()
+    joined = groups.join(roster, groups["Assigned_To_ID"] == roster["_roster_id"], "left")
+    return joined.select(
+        "Assigned_To_ID", "device_category", "active_devices", F.col("_roster_id").isNotNull().alias("on_roster")
+    )

@@ -432,3 +432,12 @@ SELECT device_category, Campus, CAST(count(*) AS BIGINT) AS active_assets,
     CAST(count(*) FILTER (WHERE eos_date < DATE '2027-01-01') AS BIGINT) AS support_ended,
     coalesce(sum(CASE WHEN eos_date < DATE '2027-01-01' THEN replacement_cost END), 0.0) AS replacement_at_risk
 FROM trf_assets WHERE asset_status IN ('In_Use', 'Under_Maintenance') GROUP BY ALL"""
+
+MULTI_DEVICE_OWNERS_SQL = _with(CLEAN_TABLES) + """,
+a AS (SELECT DISTINCT Assigned_To_ID, device_category, asset_id FROM trf_assets
+      WHERE asset_status IN ('In_Use', 'Under_Maintenance') AND Assigned_To_ID IS NOT NULL),
+g AS (SELECT Assigned_To_ID, device_category, CAST(count(*) AS BIGINT) AS active_devices
+      FROM a GROUP BY Assigned_To_ID, device_category HAVING count(*) >= 2)
+SELECT g.Assigned_To_ID, g.device_category, g.active_devices,
+    EXISTS (SELECT 1 FROM trf_employees e WHERE e.Employee_ID = g.Assigned_To_ID) AS on_roster
+FROM g"""

@@ -457,3 +457,9 @@ def warranty_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active assets whose warranty or support has ended or ends within 90 days, by category and campus."""
     assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
     return marts.warranty_expiry(assets, AS_OF)
+
+
+def multi_device_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners holding two or more active devices of one category."""
+    t = load_tables(spark, tables_dir)
+    return reconcile.multi_device_owners(clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees))

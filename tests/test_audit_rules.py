@@ -167,3 +167,25 @@ def test_dates_are_strict(spark):
     )
     got = [r[0] for r in df.selectExpr(iso_date_sql("d")).collect()]
     assert [str(x) if x else None for x in got] == [None, None, None, "2020-02-28", "2020-02-29", None, None, None]
+
+
+def test_multi_device_owners_counts_distinct_active_assets(spark, frames):
+    assets, _, employees = frames
+    extra = [
+        ASSETS[0],  # a verbatim copy of D01 counts once
+        ("D16", "S16", None, "In_Use", "NV-4", 10.0),
+        ("D17", "S17", "Laptop", "In_Use", "NV-9", 1.0),
+        ("D18", "S18", "Laptop", "Under_Maintenance", "NV-9", 1.0),
+        ("D19", "S19", "Laptop", "Lost", "NV-9", 1.0),
+    ]
+    more = assets.unionByName(clean.clean_assets(spark.createDataFrame(asset_rows(extra), STG_ASSETS_SCHEMA)))
+    got = {
+        (r["Assigned_To_ID"], r["device_category"]): (r["active_devices"], r["on_roster"])
+        for r in reconcile.multi_device_owners(more, employees).collect()
+    }
+    assert got == {
+        ("NV-1", "Laptop"): (3, True),
+        ("NV-3", "Server"): (2, True),
+        ("NV-4", None): (2, True),
+        ("NV-9", "Laptop"): (2, False),
+    }

@@ -55,6 +55,7 @@ MORE_CASES = [
     ("serial_near_matches", audit_sql.SERIAL_NEAR_MATCHES_SQL),
     ("disabled_owner_assets", audit_sql.DISABLED_OWNER_ASSETS_SQL),
     ("warranty_expiry", audit_sql.WARRANTY_EXPIRY_SQL),
+    ("multi_device_owners", audit_sql.MULTI_DEVICE_OWNERS_SQL),
 ]
 
 
