@@ -96,3 +96,27 @@ def warranty_expiry(assets_clean: DataFrame, as_of: str, horizon_days: int = 90)
         F.count_if(ended).cast("bigint").alias("support_ended"),
         F.coalesce(F.sum(F.when(ended, F.col("replacement_cost"))), F.lit(0.0)).alias("replacement_at_risk"),
     )
+
+
+def replacement_forecast(assets_clean: DataFrame, as_of: str, quarters: int = 8) -> DataFrame:
+    """Active assets reaching end of life per category and calendar quarter.
+
+    Covers end-of-life dates from ``as_of`` to the end of the ``quarters``-th
+    calendar quarter counted from the one holding ``as_of``. Copies of an asset
+    row count once. Returns (device_category, quarter_start, assets,
+    replacement_cost), with replacement_cost 0 when no cost is known; only
+    quarters with assets appear, and a NULL category is its own group.
+    """
+    day = F.to_date(F.lit(as_of))
+    end = F.add_months(F.trunc(day, "quarter"), 3 * quarters)
+    due = (
+        assets_clean.where(
+            F.col("asset_status").isin(*ACTIVE_STATUSES) & (F.col("eol_date") >= day) & (F.col("eol_date") < end)
+        )
+        .select("asset_id", "device_category", "eol_date", "replacement_cost")
+        .distinct()
+    )
+    return due.groupBy("device_category", F.trunc("eol_date", "quarter").alias("quarter_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("assets"),
+        F.coalesce(F.sum("replacement_cost"), F.lit(0.0)).alias("replacement_cost"),
+    )

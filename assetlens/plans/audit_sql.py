@@ -441,3 +441,11 @@ g AS (SELECT Assigned_To_ID, device_category, CAST(count(*) AS BIGINT) AS active
 SELECT g.Assigned_To_ID, g.device_category, g.active_devices,
     EXISTS (SELECT 1 FROM trf_employees e WHERE e.Employee_ID = g.Assigned_To_ID) AS on_roster
 FROM g"""
+
+REPLACEMENT_FORECAST_SQL = _with(CLEAN_TABLES) + """,
+due AS (SELECT DISTINCT asset_id, device_category, eol_date, replacement_cost FROM trf_assets
+        WHERE asset_status IN ('In_Use', 'Under_Maintenance')
+          AND eol_date >= DATE '2027-01-01' AND eol_date < DATE '2029-01-01')
+SELECT device_category, CAST(date_trunc('quarter', eol_date) AS DATE) AS quarter_start,
+    CAST(count(*) AS BIGINT) AS assets, coalesce(sum(replacement_cost), 0.0) AS replacement_cost
+FROM due GROUP BY ALL"""

@@ -463,3 +463,9 @@ def multi_device_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owners holding two or more active devices of one category."""
     t = load_tables(spark, tables_dir)
     return reconcile.multi_device_owners(clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees))
+
+
+def replacement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active assets reaching end of life in each of the next eight quarters, by category."""
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return marts.replacement_forecast(assets, AS_OF)

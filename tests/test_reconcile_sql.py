@@ -56,6 +56,7 @@ MORE_CASES = [
     ("disabled_owner_assets", audit_sql.DISABLED_OWNER_ASSETS_SQL),
     ("warranty_expiry", audit_sql.WARRANTY_EXPIRY_SQL),
     ("multi_device_owners", audit_sql.MULTI_DEVICE_OWNERS_SQL),
+    ("replacement_forecast", audit_sql.REPLACEMENT_FORECAST_SQL),
 ]
 
 
