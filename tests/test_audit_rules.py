@@ -189,3 +189,36 @@ def test_multi_device_owners_counts_distinct_active_assets(spark, frames):
         ("NV-4", None): (2, True),
         ("NV-9", "Laptop"): (2, False),
     }
+
+
+def test_replacement_forecast_window_edges(spark):
+    from assetlens.operators import marts
+
+    # asset_id, category, status, eol_date, replacement_cost
+    rows = [
+        ("E1", "Laptop", "In_Use", "2027-01-01", 100.0),  # the as-of day is inside
+        ("E1", "Laptop", "In_Use", "2027-01-01", 100.0),  # a copy counts once
+        ("E2", "Laptop", "Under_Maintenance", "2027-03-31", None),
+        ("E3", "Laptop", "In_Use", "2026-12-31", 50.0),  # already past
+        ("E4", "Laptop", "In_Use", "2028-12-31", 70.0),  # last day of the eighth quarter
+        ("E5", "Laptop", "In_Use", "2029-01-01", 80.0),  # after the window
+        ("E6", "Laptop", "Retired", "2027-05-05", 90.0),  # not active
+        ("E7", None, "In_Use", "2027-05-05", None),
+        ("E8", "Server", "In_Use", "", 10.0),  # no end-of-life date
+    ]
+    out = []
+    for asset_id, cat, status, eol, cost in rows:
+        rec = dict.fromkeys(STG_ASSETS_SCHEMA.fieldNames())
+        rec.update(asset_id=asset_id, serial_number=asset_id, device_category=cat, asset_status=status,
+                   eol_date=eol, replacement_cost=cost)
+        out.append(tuple(rec[c] for c in STG_ASSETS_SCHEMA.fieldNames()))
+    assets = clean.clean_assets(spark.createDataFrame(out, STG_ASSETS_SCHEMA))
+    got = {
+        (r["device_category"], str(r["quarter_start"])): (r["assets"], r["replacement_cost"])
+        for r in marts.replacement_forecast(assets, "2027-01-01").collect()
+    }
+    assert got == {
+        ("Laptop", "2027-01-01"): (2, 100.0),
+        ("Laptop", "2028-10-01"): (1, 70.0),
+        (None, "2027-04-01"): (1, 0.0),
+    }
