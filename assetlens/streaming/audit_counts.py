@@ -11,16 +11,20 @@ streaming queries over the same landing folder then add signed deltas:
   checkpointed state, not in a table re-read per batch); a serial seen for the
   first time removes the 'not enrolled' labels its assets carried.
 
-Each query writes its deltas under its batch id (a replayed batch replaces its
-earlier attempt) and checkpoints its progress, so stops and restarts neither
-lose nor double count. Current counts = initial counts + all committed deltas;
-they are republished as a whole table after each batch. While the two queries
-are mid-way the counts may briefly move between labels; once both have
-consumed the folder they equal the batch audit.
+Each query keeps running totals of its deltas: batch b writes, under its own
+batch id, the totals of batch b - 1 plus its own delta. Micro-batches commit in
+order and a replayed batch rewrites the same totals from the same earlier file,
+so stops and restarts neither lose nor double count. Publishing after a batch
+reads one small file per query (its latest totals), however long the stream
+has run. Current counts = initial counts + both queries' latest totals. While
+the two queries are mid-way the counts may briefly move between labels; once
+both have consumed the folder they equal the batch audit.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +32,7 @@ from assetlens.operators.reconcile import audit_label_sql
 from assetlens.schemas import LABEL_UNKNOWN_ASSET
 from assetlens.sources.catalog import replace_table
 from assetlens.streaming.alerts import small_batch
-from assetlens.streaming.common import read_batches, run_until_done, write_batch
+from assetlens.streaming.common import BATCH_COL, run_until_done, write_batch
 
 
 def _asset_side(assets_clean: DataFrame) -> DataFrame:
@@ -83,15 +87,59 @@ def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame) -> D
     )
 
 
-def current_counts(spark: SparkSession, base: DataFrame, *delta_paths: str) -> DataFrame:
-    """Initial counts plus every committed delta; labels at zero are left out."""
-    parts = [base]
-    for path in delta_paths:
-        try:
-            parts.append(read_batches(spark, path).select("audit_status", "delta"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH_COL}={int(batch_id)}"
+
+
+def _read_missing_ok(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def latest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The highest batch id written under ``path`` (below ``below`` if given), from a file listing."""
+    df = _read_missing_ok(spark, path)
+    if df is None:
+        return None
+    ids = {int(m.group(1)) for m in (re.search(rf"{BATCH_COL}=(\d+)", f) for f in df.inputFiles()) if m}
+    ids = {i for i in ids if below is None or i < below}
+    return max(ids) if ids else None
+
+
+def _totals(spark: SparkSession, path: str, batch_id: int | None) -> DataFrame | None:
+    if batch_id is None:
+        return None
+    df = _read_missing_ok(spark, _batch_path(path, batch_id))
+    return None if df is None else df.select("audit_status", "delta")
+
+
+def write_running_totals(spark: SparkSession, delta: DataFrame, path: str, batch_id: int) -> None:
+    """Write the previous batch's totals plus ``delta`` under ``batch_id``.
+
+    The previous totals are batch_id - 1, or the latest earlier batch if that
+    one is absent; rewriting a batch id gives the same rows again.
+    """
+    prev = _totals(spark, path, batch_id - 1) if batch_id > 0 else None
+    if prev is None and batch_id > 0:
+        prev = _totals(spark, path, latest_batch(spark, path, below=batch_id))
+    parts = delta.select("audit_status", F.col("delta").cast("bigint").alias("delta"))
+    if prev is not None:
+        parts = parts.unionByName(prev.select("audit_status", F.col("delta").cast("bigint").alias("delta")))
+    totals = parts.groupBy("audit_status").agg(F.sum("delta").alias("delta"))
+    write_batch(totals, path, batch_id)
+
+
+def current_counts(spark: SparkSession, base: DataFrame, *totals: tuple[str, int | None]) -> DataFrame:
+    """Initial counts plus each (path, batch id) running total; labels at zero are left out."""
+    parts = [base.select("audit_status", F.col("delta").cast("bigint").alias("delta"))]
+    for path, batch_id in totals:
+        t = _totals(spark, path, batch_id)
+        if t is not None:
+            parts.append(t)
     total = parts[0]
     for p in parts[1:]:
         total = total.unionByName(p)
@@ -112,23 +160,26 @@ def start_audit_counts(
     ``stream_factory()`` returns a fresh streaming DataFrame of enrollment rows.
     After every batch the current counts are published as ``counts_table``.
     """
-    pairs_path = f"{state_path}/pair_deltas"
-    firsts_path = f"{state_path}/first_sighting_deltas"
+    pairs_path = f"{state_path}/pair_totals"
+    firsts_path = f"{state_path}/first_sighting_totals"
     base = initial_counts(assets_clean)
+    latest = {pairs_path: latest_batch(spark, pairs_path), firsts_path: latest_batch(spark, firsts_path)}
 
     def publish() -> None:
-        replace_table(spark, counts_table, current_counts(spark, base, pairs_path, firsts_path))
+        replace_table(spark, counts_table, current_counts(spark, base, *latest.items()))
 
     def on_pairs(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(pair_delta(batch, assets_clean), pairs_path, batch_id)
+            write_running_totals(spark, pair_delta(batch, assets_clean), pairs_path, batch_id)
         finally:
             batch.unpersist()
+        latest[pairs_path] = batch_id
         publish()
 
     def on_firsts(batch: DataFrame, batch_id: int) -> None:
-        write_batch(first_sighting_delta(batch, assets_clean), firsts_path, batch_id)
+        write_running_totals(spark, first_sighting_delta(batch, assets_clean), firsts_path, batch_id)
+        latest[firsts_path] = batch_id
         publish()
 
     pairs_query = (
@@ -152,6 +203,5 @@ def start_audit_counts(
 
 def audit_counts_now(spark: SparkSession, assets_clean: DataFrame, state_path: str) -> DataFrame:
     """The counts as of the last committed batches of both queries."""
-    return current_counts(
-        spark, initial_counts(assets_clean), f"{state_path}/pair_deltas", f"{state_path}/first_sighting_deltas"
-    )
+    paths = (f"{state_path}/pair_totals", f"{state_path}/first_sighting_totals")
+    return current_counts(spark, initial_counts(assets_clean), *[(p, latest_batch(spark, p)) for p in paths])

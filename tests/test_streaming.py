@@ -93,3 +93,23 @@ def test_alerts_are_emitted_once_across_restarts(spark):
     ids = roster.select(F.col("Employee_ID").alias("Primary_User")).distinct()
     want = t.stg_enrollment.join(ids, "Primary_User", "left_anti").select(*cols)
     assert Counter(emitted.collect()) == Counter(want.collect())
+
+
+def test_running_totals_survive_replays_and_gaps(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="totals-"), "totals")
+
+    def delta(rows):
+        return spark.createDataFrame(rows, "audit_status string, delta bigint")
+
+    def totals(batch_id):
+        return {r["audit_status"]: r["count"] for r in audit_counts.current_counts(spark, delta([]), (path, batch_id)).collect()}
+
+    audit_counts.write_running_totals(spark, delta([("Healthy", 3), ("Ghost Device", 1)]), path, 0)
+    audit_counts.write_running_totals(spark, delta([("Healthy", 2)]), path, 1)
+    audit_counts.write_running_totals(spark, delta([("Healthy", 2)]), path, 1)  # a replayed batch
+    assert totals(1) == {"Healthy": 5, "Ghost Device": 1}
+    audit_counts.write_running_totals(spark, delta([("Ghost Device", -1)]), path, 3)  # batch 2 absent
+    assert totals(3) == {"Healthy": 5}
+    assert audit_counts.latest_batch(spark, path) == 3
+    assert audit_counts.latest_batch(spark, path, below=3) == 1
+    assert audit_counts.latest_batch(spark, path + "-none") is None
