@@ -79,22 +79,24 @@ def benchmark_overlaps(
         tokens(text_of(text_col)).alias("words"),
     )
     placed = texts.select("*", _starts("words").alias("at")).select("*", F.explode_outer(_seeds("words", "at")).alias("seed"))
-    # Spelled out: a lambda here would keep the join from being compiled with the explode, and
-    # every position would then carry a copy of the whole text.
-    equal = " + ".join(f"int(coalesce(get(words, at + shift + {k}) = get(expected, {k}), false))" for k in range(window))
+    equal = "size(filter(sequence(0, size(expected) - 1), k -> get(words, at + shift + k) = get(expected, k)))"
 
     def search(block: int) -> DataFrame:
         part = seeds if blocks == 1 else seeds.where(F.pmod(F.col("seed"), F.lit(blocks)) == block)
         return (
             placed.where("at is not null")
             .join(F.broadcast(part), "seed")
-            .select("doc_id", "text_key", "item_id", "at", F.expr(f"({equal}) / size(expected)").alias("share"))
-            .where(F.col("share") >= min_equal)
+            .select("doc_id", "text_key", "item_id", "at", F.expr(f"{equal} / size(expected)").alias("share"))
         )
 
     found = reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
-    return found.groupBy("doc_id", "text_key", "item_id").agg(
-        F.min("at").alias("first_token"), F.count("*").alias("n_hits"), F.max("share").alias("equal_share")
+    # The test on the share follows the grouping. Before it, Spark would move the test into the
+    # join, which then could not be compiled together with the explode that feeds it.
+    good = F.col("share") >= min_equal
+    return (
+        found.groupBy("doc_id", "text_key", "item_id")
+        .agg(F.min(F.when(good, F.col("at"))).alias("first_token"), F.count_if(good).alias("n_hits"), F.max("share").alias("equal_share"))
+        .where("n_hits > 0")
     )
 
 
