@@ -47,14 +47,23 @@ def group_counts(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(20)) & np.uint64(groups - 1), minlength=groups).astype(np.uint16)
 
 
-def _on_groups(points: list[np.ndarray]) -> np.ndarray:
-    """The points over as many groups as the coarsest has; finer ones are folded."""
-    groups = min(map(len, points))
-    return np.stack([p.reshape(-1, groups).sum(axis=0, dtype=np.int64) for p in points])
+def possible_links(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of pairs whose bound on the overlap reaches ``percent`` of the union.
+
+    Sets that overlap by half or more differ at most by a factor of two in size, and so in
+    their number of groups; the finer point of such a pair is folded to the coarser one's groups.
+    """
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    n_groups = np.array([len(p) for p in points])
+    for groups in np.unique(n_groups):
+        own = np.flatnonzero((n_groups == groups) | (n_groups == 2 * groups))
+        folded = np.stack([points[i].reshape(-1, groups).sum(axis=0, dtype=np.int64) for i in own])
+        coarse = n_groups[own] == groups
+        near[np.ix_(own, own)] |= _bounded(folded, sizes[own], percent) & (coarse[:, None] | coarse)
+    return near
 
 
-def possible_links(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Matrix of pairs whose bound on the overlap reaches ``percent`` of the union."""
+def _bounded(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     order = np.argsort(sizes, kind="stable")
     points, sizes = points[order], sizes[order]
     starts = np.arange(0, len(sizes), PACK)
@@ -67,12 +76,11 @@ def possible_links(points: np.ndarray, sizes: np.ndarray, percent: int) -> np.nd
         packs = np.flatnonzero((100 + percent) * bound >= percent * (smallest[i] + smallest[i:])) + i
         if not len(packs):
             continue
-        rows = slice(at, at + PACK)
         columns = np.concatenate([np.arange(starts[p], min(starts[p] + PACK, len(sizes))) for p in packs])
         for row in range(at, min(at + PACK, len(sizes))):
             overlap = np.minimum(points[row], points[columns]).sum(axis=1)
             near[row, columns] = (100 + percent) * overlap >= percent * (sizes[row] + sizes[columns])
-        near[columns, rows] |= near[rows, columns].T
+    near |= near.T
     back = np.argsort(order)
     return near[np.ix_(back, back)]
 
@@ -242,7 +250,7 @@ def jaccard_groups(
     points = _in_blocks(shared, "members").join(classes.select("node", "n", "point"), "node")
 
     def by_points(rows: pa.Table) -> Iterator[tuple[int, int]]:
-        found = _on_groups([np.frombuffer(p, np.uint16) for p in rows["point"].to_pylist()])
+        found = [np.frombuffer(p, np.uint16) for p in rows["point"].to_pylist()]
         return spanning_links(possible_links(found, rows["n"].to_numpy(), percent), rows["node"].to_numpy())
 
     candidates = stored(connected_components(_compare_in_tasks(points, by_points)), "candidates")
