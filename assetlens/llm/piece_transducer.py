@@ -25,9 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlens.llm.units import UnitStore, grouped_by_size, piece_units
+from assetlens.llm.units import UnitStore, grouped_by_size, kept_by_worker, piece_units
 
 MARK = "▁"
+# Pairs of pieces whose arc weight is remembered.
+MAX_PAIRS = 600_000
 
 
 class PieceTransducer:
@@ -102,7 +104,7 @@ class PieceTransducer:
                 if cost + weight < cheapest.get((end, piece), inf):
                     cheapest[end, piece] = cost + weight
                     heappush(queue, (cost + weight, -end, piece, (piece, path)))
-        if len(weights) > 2_000_000:
+        if len(weights) > MAX_PAIRS:
             weights.clear()
         ids = []
         while path:
@@ -119,9 +121,12 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
     """All columns, then ``token_ids`` and ``restored``: whether decoding the ids gives the text back."""
     columns = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_machine() -> tuple[PieceTransducer, UnitStore]:
         machine = PieceTransducer(model)
-        known = UnitStore(lambda units: list(map(machine.encode_unit, units)))
+        return machine, UnitStore(lambda units: list(map(machine.encode_unit, units)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine, known = kept_by_worker(("pieces", model), make_machine)
         for batch in batches:
             at = 0
             for texts in grouped_by_size(batch.column(1).to_pylist()):

@@ -38,7 +38,10 @@ MAX_GROUP = 20_000
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(key, text, copied, stands): whether the text occurs again and whether this row stands for its copies."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    marked = texts.select(F.struct("doc_id", F.xxhash64("text").alias("check")).alias("key"), "text")
+    # The fields may be NULL in the type, as in rows that come back from Python; else joins with
+    # those would cast the key and shuffle the texts once more.
+    key_type = f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, check: bigint>"
+    marked = texts.select(F.struct("doc_id", F.xxhash64("text").alias("check")).cast(key_type).alias("key"), "text")
     copies = (
         texts.select("doc_id", F.xxhash64("text").alias("check"), F.xxhash64(F.lit(1), "text").alias("h"), F.octet_length("text").alias("n"))
         .groupBy("check", "h", "n")
@@ -49,7 +52,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     flags = (
         members.distinct()
         .join(copies, ["check", "h", "n"])
-        .select(F.struct("doc_id", "check").alias("key"), (F.struct("doc_id").eqNullSafe(F.col("first"))).alias("stands"))
+        .select(F.struct("doc_id", "check").cast(key_type).alias("key"), (F.struct("doc_id").eqNullSafe(F.col("first"))).alias("stands"))
     )
     return marked.join(flags, "key", "left").select(
         "key", "text", F.col("stands").isNotNull().alias("copied"), F.coalesce("stands", F.lit(True)).alias("stands")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlens.llm.common import text_of
-from assetlens.llm.units import UnitStore, grouped_by_size, piece_units
+from assetlens.llm.units import UnitStore, grouped_by_size, kept_by_worker, piece_units
 
 
 def token_counts(
@@ -22,11 +22,14 @@ def token_counts(
 ) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) by the SentencePiece model file ``model``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_store() -> UnitStore:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_file=model)
-        known = UnitStore(lambda units: [len(ids) for ids in processor.encode(units, num_threads=1)])
+        return UnitStore(lambda units: [len(ids) for ids in processor.encode(units, num_threads=1)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = kept_by_worker(("token counts", model), make_store)
         for batch in batches:
             counts = []
             for texts in grouped_by_size(batch.column(1).to_pylist()):

@@ -8,9 +8,11 @@ a full store is emptied and fills again.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
+from typing import Any
 
-MAX_UNITS = 600_000
+MAX_UNITS = 400_000
 BATCH_BYTES = 1 << 20
 GROUP_CHARS = 4 << 20
 
@@ -18,6 +20,17 @@ _BEFORE_WORD = re.compile(r" (?=\S)")
 _AFTER_WORD = re.compile("(?<=[^ ▁]) (?!\\Z)")
 
 
+def kept_by_worker(key: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in each Python worker and used again by its later tasks.
+
+    It hangs on ``sys`` because modules that travel with a job are new in every task.
+    """
+    kept = sys.__dict__.setdefault("_assetlens_kept", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def byte_bpe_units(text: str) -> list[str]:
     """Split where a space precedes a word; each part but the first stands for a space and itself.
 
