@@ -33,9 +33,7 @@ def token_counts(
         for batch in batches:
             counts = []
             for texts in grouped_by_size(batch.column(1).to_pylist()):
-                split = [piece_units(text) for text in texts]
-                known.learn(set().union(*split))
-                counts += [sum(map(known.__getitem__, units)) for units in split]
+                counts += map(sum, known.encoded([piece_units(text) for text in texts]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
             )

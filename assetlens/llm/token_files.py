@@ -84,9 +84,9 @@ def write_token_files(
             at = 0
             for texts in grouped_by_size(batch.column(2).to_pylist()):
                 split = [byte_bpe_units(text) for text in texts]
-                first.learn({units[0] for units in split})
-                later.learn(set().union(*[units[1:] for units in split]))
-                rows = [first[units[0]] + b"".join(map(later.__getitem__, units[1:])) + end for units in split]
+                starts = first.encoded([units[:1] for units in split])
+                onward = later.encoded([units[1:] for units in split])
+                rows = [b"".join([*a, *b, end]) for a, b in zip(starts, onward)]
                 lengths = np.array([len(row) // 4 for row in rows], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))

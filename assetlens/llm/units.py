@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import Any
 
 MAX_UNITS = 400_000
@@ -17,6 +18,7 @@ BATCH_BYTES = 1 << 20
 GROUP_CHARS = 4 << 20
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
+_TWO_SPACES = re.compile(r" (?:\s|\Z)")
 _AFTER_WORD = re.compile("(?<=[^ ▁]) (?!\\Z)")
 
 
@@ -37,7 +39,7 @@ def byte_bpe_units(text: str) -> list[str]:
     Byte-level BPE with the usual word pattern ties one space to the word after it,
     so no token reaches across these places.
     """
-    return _BEFORE_WORD.split(text)
+    return _BEFORE_WORD.split(text) if _TWO_SPACES.search(text) else text.split(" ")
 
 
 def piece_units(text: str) -> list[str]:
@@ -58,20 +60,27 @@ class UnitStore(dict):
         super().__init__()
         self.encode, self.max_units = encode, max_units
 
-    def learn(self, units: set[str]) -> None:
-        """Make sure that all of ``units`` are present."""
-        if len(self) + len(units) > self.max_units:
-            self.clear()
-        new = [u for u in units if u not in self]
-        batch, held = [], 0
-        for unit in new:
-            batch.append(unit)
-            held += len(unit)
-            if held >= BATCH_BYTES:
+    def encoded(self, texts: list[list[str]]) -> list[list]:
+        """Encodings of the units of each text; unknown ones are encoded first, in batches of limited size."""
+        units = [unit for text in texts for unit in text]
+        found = list(map(self.get, units))
+        missing = {unit for unit, known in zip(units, found) if known is None}
+        if missing:
+            if len(self) + len(missing) > self.max_units:
+                self.clear()
+                missing = set(units)
+            batch, held = [], 0
+            for unit in missing:
+                batch.append(unit)
+                held += len(unit)
+                if held >= BATCH_BYTES:
+                    self.update(zip(batch, self.encode(batch)))
+                    batch, held = [], 0
+            if batch:
                 self.update(zip(batch, self.encode(batch)))
-                batch, held = [], 0
-        if batch:
-            self.update(zip(batch, self.encode(batch)))
+            found = list(map(self.__getitem__, units))
+        ends = list(accumulate(map(len, texts), initial=0))
+        return [found[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def grouped_by_size(texts: list[str | None], group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
