@@ -100,7 +100,8 @@ def _salted_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, salts
     else:
         lsalted = left.join(F.broadcast(salts.withColumnRenamed(salts.columns[0], lkey)), lkey)
         rsalted = right.join(F.broadcast(salts.withColumnRenamed(salts.columns[0], rkey)), rkey)
-    lsalted = lsalted.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), F.col("_salts"))).drop("_salts")
+    # The salt hangs on the row's values alone, so a task that runs again deals its rows out alike.
+    lsalted = lsalted.withColumn(_SALT, F.pmod(F.xxhash64(*left.columns), F.col("_salts"))).drop("_salts")
     rsalted = rsalted.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     cond = [lsalted[_SALT] == rsalted[_SALT]]
     if not null_group:

@@ -14,6 +14,8 @@ row by row. No global sort and no single-partition window over the data.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -342,7 +344,8 @@ def allocate_quota(df: DataFrame, profiles, columns, seed: int, n: int | None =
     if n is None:
         n = keyed.count()
     weights = [float(w) for w, _ in profiles]
-    quotas = [int(n * w) for w in weights]
+    # Exact fractions: 49 * (1 / 49) in floating point falls short of 1. A float counts as the decimal it prints as.
+    quotas = [int(n * Fraction(str(w))) for w, _ in profiles]
     cum, acc = [], 0
     for q in quotas:
         acc += q

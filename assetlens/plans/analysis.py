@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import distribution, profile, reconcile, sampling
-from assetlens.schemas import mdm_profiles_as_weighted_tuples
+from assetlens.schemas import FEED_PROFILES
 from assetlens.session import shared_dir
 
 
@@ -68,7 +68,7 @@ def closed_loop_check(
     found from the notebook findings on the built feed (missing, ghost,
     mismatch, virtual), which may exceed planted counts.
     """
-    profiles = profiles or mdm_profiles_as_weighted_tuples()
+    profiles = profiles or FEED_PROFILES
     feed, planted = sampling.inject_faults(assets_clean, employees_clean, "Employee_ID", seed, profiles)
     shared_dir(spark)
     feed = feed.checkpoint()

@@ -8,6 +8,8 @@ logic, so the same code runs on catalog tables or CSV extracts as well.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from assetlens.schemas import (
     ENROLLMENT_PROFILE_COLUMNS,
     JOIN_DATE_RANGE,
     STG_ENROLLMENT_SCHEMA,
-    mdm_profiles_as_weighted_tuples,
+    FEED_PROFILES,
 )
 from assetlens.session import scratch_path
 from assetlens.sources import csv as csvsrc
@@ -174,8 +176,14 @@ def status_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns of the three report tables."""
-    return profile.schema_report(spark, _report_tables(spark, tables_dir))
+    """Columns of the three report tables, as the files have them."""
+    raw = {name: df for name, df, _ in refresh.raw_extracts(spark, tables_dir)}
+    tables = [
+        ("trf_assets", clean.clean_assets(raw["stg_assets"])),
+        ("stg_enrollment", raw["stg_enrollment"]),
+        ("trf_employees", clean.clean_employees(raw["dim_employees"])),
+    ]
+    return profile.schema_report(spark, tables)
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +218,9 @@ def union_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_depreciation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Asset staging rows with seeded depreciation rates."""
-    return clean.seed_depreciation(load_tables(spark, tables_dir).stg_assets, SEED)
+    """Load the asset staging table with seeded depreciation rates and return it."""
+    replace_table(spark, "stg_assets", clean.seed_depreciation(load_tables(spark, tables_dir).stg_assets, SEED))
+    return spark.table(catalog.qualified(spark, "stg_assets"))
 
 
 def sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +278,7 @@ def allocate_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
     if len(distinct) > MAX_PROFILES:
         raise ValueError(f"more than {MAX_PROFILES} distinct profiles")
     k = len(distinct)
-    profiles = sorted(((1.0 / k, tuple(r)) for r in distinct), key=lambda p: tuple("" if v is None else str(v) for v in p[1]))
+    profiles = sorted(((Fraction(1, k), tuple(r)) for r in distinct), key=lambda p: tuple("" if v is None else str(v) for v in p[1]))
     allocated = sampling.allocate_quota(enrollment, profiles, cols, SEED)
     return allocated.select("serial_number", "Primary_User", *cols)
 
@@ -282,7 +291,7 @@ def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = load_tables(spark, tables_dir)
     feed, planted = sampling.inject_faults(
-        clean.clean_assets(t.stg_assets), t.dim_employees, "Employee_ID", SEED, mdm_profiles_as_weighted_tuples()
+        clean.clean_assets(t.stg_assets), t.dim_employees, "Employee_ID", SEED, FEED_PROFILES
     )
     replace_table(spark, "planted_faults", planted)
     return feed
@@ -346,8 +355,8 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price quartiles from a mergeable sketch, rank error at most n / 10,000."""
-    _, values, _ = _prices(spark, tables_dir)
-    return distribution.approx_quartiles(values)
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return distribution.approx_quartiles(distribution.numeric_values(assets, "purchase_price_usd"))
 
 
 # Dashboard tables.
@@ -362,7 +371,7 @@ def _clean_three(spark: SparkSession, tables_dir: str):
 
 def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     assets, employees, enrollment = _clean_three(spark, tables_dir)
-    return refresh.write_mart(spark, name, refresh.build_marts(assets, employees, enrollment, AS_OF)[name])
+    return refresh.write_mart(spark, name, refresh.mart_builders(assets, employees, enrollment, AS_OF)[name]())
 
 
 def mart_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,12 +410,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the three raw extracts into catalog staging tables."""
-    return catalog.staging_refresh(spark, refresh.raw_extracts(spark, tables_dir))
+    return catalog.staging_refresh(spark, refresh.extracts_in_turn(spark, tables_dir))
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load staging, then publish the cleaning and audit views."""
-    catalog.staging_refresh(spark, refresh.raw_extracts(spark, tables_dir))
+    catalog.staging_refresh(spark, refresh.extracts_in_turn(spark, tables_dir))
     return refresh.publish_views(spark)
 
 

@@ -3,7 +3,8 @@ inventory report and dashboard tables."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,16 @@ AUDIT_VIEW = "fct_assets_audit"
 
 def raw_extracts(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame, object]]:
     """The three raw Parquet extracts of ``folder`` with their declared schemas, in load order."""
+    return list(extracts_in_turn(spark, folder))
+
+
+def extracts_in_turn(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame, object]]:
+    """As ``raw_extracts``, one by one.
+
+    Each is opened when its turn comes, so a missing one does not stop those before it.
+    """
     names = ("stg_assets", "dim_employees", "stg_enrollment")
-    return [(n, spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet"), RAW_SCHEMAS[n]) for n in names]
+    return ((n, spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet"), RAW_SCHEMAS[n]) for n in names)
 
 
 def seed_staged_depreciation(spark: SparkSession, seed: int, table: str = "stg_assets") -> None:
@@ -128,7 +137,7 @@ def elt_refresh_run(spark: SparkSession, raw_dir: str, seed: int = 7, echo=print
     tables as one clean run (depreciation draws repeat for the same seed).
     Returns the audit status counts of the published audit view.
     """
-    staging_refresh(spark, raw_extracts(spark, raw_dir))
+    staging_refresh(spark, extracts_in_turn(spark, raw_dir))
     seed_staged_depreciation(spark, seed)
     publish_views(spark)
     report = inventory_report(catalog_report_tables(spark), spark.table(AUDIT_VIEW))
@@ -139,17 +148,27 @@ def elt_refresh_run(spark: SparkSession, raw_dir: str, seed: int = 7, echo=print
 MART_NAMES = ("mart_overview", "mart_audit", "mart_lifecycle", "mart_enrollment", "mart_assignment")
 
 
-def build_marts(assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str, audited=None) -> dict:
-    """The five dashboard tables as DataFrames (``audited``: precomputed audit pairs)."""
-    if audited is None:
-        audited = reconcile.audited_pairs(assets_clean, enrollment, ["Entra_Join_Type", "OS"])
-    audit = audited.select(*reconcile.AUDIT_COLUMNS)
+def mart_builders(
+    assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str, audited=None
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each of the five dashboard tables; only what a table needs is planned.
+
+    ``audited``: precomputed audit pairs.
+    """
+
+    @cache
+    def pairs() -> DataFrame:
+        return audited or reconcile.audited_pairs(assets_clean, enrollment, ["Entra_Join_Type", "OS"])
+
+    def audit() -> DataFrame:
+        return pairs().select(*reconcile.AUDIT_COLUMNS)
+
     return {
-        "mart_overview": marts.mart_overview(assets_clean, audit),
-        "mart_audit": marts.mart_audit(audit),
-        "mart_lifecycle": marts.mart_lifecycle(assets_clean, as_of),
-        "mart_enrollment": marts.mart_enrollment(audited),
-        "mart_assignment": marts.mart_assignment(assets_clean, employees_clean),
+        "mart_overview": lambda: marts.mart_overview(assets_clean, audit()),
+        "mart_audit": lambda: marts.mart_audit(audit()),
+        "mart_lifecycle": lambda: marts.mart_lifecycle(assets_clean, as_of),
+        "mart_enrollment": lambda: marts.mart_enrollment(pairs()),
+        "mart_assignment": lambda: marts.mart_assignment(assets_clean, employees_clean),
     }
 
 
@@ -171,7 +190,8 @@ def dashboard_refresh(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        built = build_marts(assets_clean, employees_clean, enrollment, as_of, audited)
+        builders = mart_builders(assets_clean, employees_clean, enrollment, as_of, audited)
+        built = {name: build() for name, build in builders.items()}
         counts = [(name, write_mart(spark, name, built[name]).count()) for name in MART_NAMES]
     finally:
         audited.unpersist()

@@ -115,42 +115,17 @@ JOIN_DATE_RANGE = ("2020-01-01", "2025-01-01")
 # Id planted for an enrolled user that is on no roster.
 UNKNOWN_USER_SENTINEL = "NV-UNKNOWN"
 
-# MDM configuration profiles and their share of an enrollment feed:
-# (weight, Entra_Join_Type, OS, Windows_Device_Autopilot, Windows_Autopilot_Profile, ASM_State).
-MDM_PROFILES = (
-    (0.10, "Azure AD Join", "Windows 11", True, "Assigned", "Not Registered"),
-    (0.04, "Azure AD Join", "Windows 11", False, "Assigned", "Not Registered"),
-    (0.02, "Azure AD Join", "Windows 11", False, "Not Assigned", "Not Registered"),
-    (0.01, "Azure AD Join", "Windows 11", False, "Not Registered", "Not Registered"),
-    (0.05, "Azure AD Join", "Windows 10", True, "Assigned", "Not Registered"),
-    (0.03, "Azure AD Join", "Windows 10", False, "Assigned", "Not Registered"),
-    (0.02, "Azure AD Join", "Windows 10", False, "Not Assigned", "Not Registered"),
-    (0.01, "Azure AD Join", "Windows 10", False, "Not Registered", "Not Registered"),
-    (0.30, "Azure AD Join", "MacOS", False, "Not Registered", "Assigned"),
-    (0.005, "Azure AD Join", "MacOS", False, "Not Registered", "Not Registered"),
-    (0.10, "Hybrid Azure AD Join", "Windows 11", False, "Assigned", "Not Registered"),
-    (0.02, "Hybrid Azure AD Join", "Windows 11", False, "Not Assigned", "Not Registered"),
-    (0.01, "Hybrid Azure AD Join", "Windows 11", False, "Not Registered", "Not Registered"),
-    (0.15, "Hybrid Azure AD Join", "Windows 10", False, "Assigned", "Not Registered"),
-    (0.03, "Hybrid Azure AD Join", "Windows 10", False, "Not Assigned", "Not Registered"),
-    (0.01, "Hybrid Azure AD Join", "Windows 10", False, "Not Registered", "Not Registered"),
-    (0.01, "Azure AD Register", "Windows 11", False, "Assigned", "Not Registered"),
-    (0.01, "Azure AD Register", "Windows 11", False, "Not Assigned", "Not Registered"),
-    (0.01, "Azure AD Register", "Windows 11", False, "Not Registered", "Not Registered"),
-    (0.03, "Azure AD Register", "Windows 10", False, "Assigned", "Not Registered"),
-    (0.01, "Azure AD Register", "Windows 10", False, "Not Assigned", "Not Registered"),
-    (0.01, "Azure AD Register", "Windows 10", False, "Not Registered", "Not Registered"),
-    (0.01, "Azure AD Register", "MacOS", False, "Not Registered", "Assigned"),
-    (0.005, "Azure AD Register", "MacOS", False, "Not Registered", "Not Registered"),
+# A small mix of device profiles for test feeds: share of the rows, then the values of
+# ENROLLMENT_PROFILE_COLUMNS in order.
+FEED_PROFILES = (
+    (0.4, ("Azure AD Join", True, "Assigned", "Not Registered", "Windows 11")),
+    (0.25, ("Hybrid Azure AD Join", False, "Assigned", "Not Registered", "Windows 10")),
+    (0.2, ("Azure AD Join", False, "Not Registered", "Assigned", "MacOS")),
+    (0.145, ("Azure AD Register", False, "Not Assigned", "Not Registered", "Windows 11")),
+    (0.005, ("Azure AD Register", False, "Not Registered", "Not Registered", "MacOS")),
 )
 
 
-def mdm_profiles_as_weighted_tuples():
-    """MDM_PROFILES as (weight, (Entra_Join_Type, Windows_Device_Autopilot,
-    Windows_Autopilot_Profile, ASM_State, OS)) in enrollment column order."""
-    return [(w, (jt, ap, prof, asm, os_)) for (w, jt, os_, ap, prof, asm) in MDM_PROFILES]
-
-
 def engine_type_name(data_type: T.DataType) -> str:
     """Engine-neutral type name used by the schema report."""
     names = {

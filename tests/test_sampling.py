@@ -17,7 +17,7 @@ from assetlens.schemas import (
     DEFAULT_DEPRECIATION_RATE,
     DEPRECIATION_BANDS,
     STG_ASSETS_SCHEMA,
-    mdm_profiles_as_weighted_tuples,
+    FEED_PROFILES,
 )
 from assetlens.sources.tables import load_tables
 from tests.conftest import tables_dir
@@ -132,7 +132,7 @@ def test_corrupt_key_plants_other_and_unknown_ids(spark):
 
 @pytest.mark.parametrize("n,topups", [(1000, 0), (100, 1)])
 def test_allocate_quota_counts(spark, n, topups):
-    profiles = mdm_profiles_as_weighted_tuples()
+    profiles = FEED_PROFILES
     cols = ["Entra_Join_Type", "Windows_Device_Autopilot", "Windows_Autopilot_Profile", "ASM_State", "OS"]
     df = spark.range(n).select(F.col("id").cast("string").alias("serial_number"))
     out = sampling.allocate_quota(df, profiles, cols, SEED).collect()
@@ -152,7 +152,7 @@ def test_inject_faults_plants_exact_counts(spark):
     full = base.select(*[F.col(c) if c in base.columns else F.lit(None).cast(t).alias(c) for c, t in
                          ((f.name, f.dataType) for f in STG_ASSETS_SCHEMA.fields)])
     domain = spark.createDataFrame([(f"NV-{i}",) for i in range(50)], "Employee_ID string")
-    feed, planted = sampling.inject_faults(clean.clean_assets(full), domain, "Employee_ID", SEED, mdm_profiles_as_weighted_tuples())
+    feed, planted = sampling.inject_faults(clean.clean_assets(full), domain, "Employee_ID", SEED, FEED_PROFILES)
     assert feed.count() == 980
     assert Counter(r["fault"] for r in planted.collect()) == {"missing": 30, "ghost": 10, "swapped_user": 98, "unknown_user": 20}
     users = Counter(r["Primary_User"] for r in feed.collect())
@@ -217,3 +217,13 @@ def test_exact_quartiles_need_refinement(spark):
         lo = math.floor(pos)
         want = vals[lo] + (vals[min(lo + 1, len(vals) - 1)] - vals[lo]) * (pos - lo)
         assert got == pytest.approx(want)
+
+
+def test_equal_profiles_each_get_their_slot(spark):
+    """49 rows over 49 profiles: floating-point quotas would give none."""
+    from fractions import Fraction
+
+    rows = spark.range(49).select(F.col("id").cast("string").alias("serial_number"))
+    profiles = [(Fraction(1, 49), (str(i),)) for i in range(49)]
+    got = sampling.allocate_quota(rows, profiles, ["OS"], SEED).groupBy("OS").count().collect()
+    assert len(got) == 49 and all(r["count"] == 1 for r in got)
