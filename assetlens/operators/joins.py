@@ -2,111 +2,98 @@
 
 A shuffle join sends every row of a key to one task. When one serial or one
 owner id holds a third of a table, that task does a third of the work, and
-adaptive execution cannot split skew for full outer joins. These helpers:
-
-- route NULL keys around the shuffle (under SQL equality they never match;
-  under NULL-safe equality the NULL group is treated like a hot key);
-- find hot keys from a small sample (a key needs ``min_hot_rows`` estimated rows);
-- join cold keys with an ordinary shuffle join, and hot keys by salting the left
-  side over ``ceil(rows / rows_per_task)`` tasks and replicating the right side's
-  rows of that key to each of them.
-
-Every path emits exactly the rows of the plain join; only the physical layout
-differs. The hot-key list is collected to the driver, and its size is bounded
-because every listed key holds at least ``min_hot_rows`` rows.
+adaptive execution cannot split skew for full outer joins. ``skew_safe_join``
+therefore lays the pairs of a heavy key out as a grid of tasks: left rows are
+dealt over its rows, right rows over its columns, and each row is copied along
+the other direction, so every pair meets in exactly one cell. NULL keys that can
+match nothing are simply spread out.
+
+It stays one join, so each input is computed once, and it emits exactly the rows
+of the plain join; only the layout differs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_SAMPLE_FRACTION = 0.01
-_SALT = "_join_salt"
+# Keys dealt out singly. Any other key causes at most this fraction of all work.
+MAX_HOT_KEYS = 10_000
+NULL_SPREAD = 1 << 20
 _IN_LEFT = "_in_left"
 _IN_RIGHT = "_in_right"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
+def heavy_keys(
+    left: DataFrame,
+    lkey: str,
+    right: DataFrame,
+    rkey: str,
+    null_equal: bool = False,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     seed: int = 17,
-) -> dict:
-    """Non-NULL keys whose estimated row count reaches ``min_hot_rows``.
+) -> list:
+    """(key, left parts, right parts) of keys that read or produce ``min_hot_rows`` rows or more.
 
-    Returns {key value: estimated rows}. A missed borderline key only changes
-    the physical path, never the result.
+    Rows are estimated from a sample of the key columns, in one job. A side is
+    split only if the sample holds the key there, so the key certainly exists on it.
     """
-    return _profile_keys(df, key, df.limit(0), key, min_hot_rows, sample_fraction, seed)[0]
-
-
-def _profile_keys(left, lkey, right, rkey, min_hot_rows, sample_fraction, seed=17):
-    """One job over both sides: hot keys per side (from a row sample) and exact
-    NULL-key counts per side. Returns (left hot, right hot, left NULLs, right NULLs)."""
-    min_sampled = max(1, int(min_hot_rows * sample_fraction))
 
-    def tagged(df, key, side):
-        k = F.col(key)
-        keep = F.lit(True) if sample_fraction >= 1.0 else (k.isNull() | (F.rand(seed) < F.lit(sample_fraction)))
-        return df.where(keep).select(F.lit(side).alias("_side"), k.cast("string").alias("_k"), k.isNull().alias("_null"))
-
-    both = tagged(left, lkey, "l").unionByName(tagged(right, rkey, "r"))
-    rows = (
-        both.groupBy("_side", "_null", "_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_null") | (F.col("_n") >= min_sampled))
+    def sampled(df: DataFrame, key: str, is_left: int) -> DataFrame:
+        keys = df.select(F.col(key).alias("_key"))
+        if not null_equal:
+            keys = keys.where(F.col("_key").isNotNull())
+        if sample_fraction < 1.0:
+            keys = keys.where(F.rand(seed) < F.lit(sample_fraction))
+        return keys.select("_key", F.lit(is_left).alias("_l"), F.lit(1 - is_left).alias("_r"))
+
+    scale = 1.0 / min(sample_fraction, 1.0)
+    counts = (
+        sampled(left, lkey, 1)
+        .union(sampled(right, rkey, 0))
+        .groupBy("_key")
+        .agg((F.sum("_l") * F.lit(scale)).alias("_l"), (F.sum("_r") * F.lit(scale)).alias("_r"))
+        .withColumn("_work", F.greatest(F.col("_l"), F.col("_r"), F.col("_l") * F.col("_r")))
+        .where(F.col("_work") >= F.lit(min_hot_rows))
+        .orderBy(F.desc("_work"))
+        .limit(MAX_HOT_KEYS)
         .collect()
     )
-    hot = {"l": {}, "r": {}}
-    nulls = {"l": 0, "r": 0}
-    for r in rows:
-        if r["_null"]:
-            nulls[r["_side"]] = int(r["_n"])
-        else:
-            hot[r["_side"]][r["_k"]] = int(r["_n"] / min(sample_fraction, 1.0))
-    return hot["l"], hot["r"], nulls["l"], nulls["r"]
-
-
-def _salt_table(spark, keys: dict, key_name: str, key_type, rows_per_task: int) -> DataFrame:
-    """(key, number of salts) for hot keys; keys arrive as text and are cast back."""
-    data = [(k, max(1, -(-int(n) // rows_per_task))) for k, n in keys.items()]
-    table = spark.createDataFrame(data, f"{key_name} string, _salts int")
-    return table.withColumn(key_name, F.col(key_name).cast(key_type))
-
-
-def _typed_null_columns(df: DataFrame) -> list[Column]:
-    return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
-
-
-def _with_presence(df: DataFrame, flag: str) -> DataFrame:
-    return df.withColumn(flag, F.lit(True))
-
-
-def _salted_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, salts, null_group: bool) -> DataFrame:
-    """Inner pairs of hot keys: left rows spread over salts, right rows copied to each salt.
-
-    ``salts`` is a broadcast table (key, _salts) for hot keys, or one int for the
-    NULL group, where every left row pairs with every right row.
-    """
-    if null_group:
-        lsalted = left.withColumn("_salts", F.lit(int(salts)))
-        rsalted = right.withColumn("_salts", F.lit(int(salts)))
-    else:
-        lsalted = left.join(F.broadcast(salts.withColumnRenamed(salts.columns[0], lkey)), lkey)
-        rsalted = right.join(F.broadcast(salts.withColumnRenamed(salts.columns[0], rkey)), rkey)
-    # The salt hangs on the row's values alone, so a task that runs again deals its rows out alike.
-    lsalted = lsalted.withColumn(_SALT, F.pmod(F.xxhash64(*left.columns), F.col("_salts"))).drop("_salts")
-    rsalted = rsalted.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    cond = [lsalted[_SALT] == rsalted[_SALT]]
-    if not null_group:
-        cond.append(lsalted[lkey] == rsalted[rkey])
-    return lsalted.join(rsalted, cond, "inner").drop(lsalted[_SALT]).drop(rsalted[_SALT])
+    return [(r["_key"], *_grid(r["_l"], r["_r"], r["_work"] / rows_per_task)) for r in counts]
+
+
+def _grid(left_rows: float, right_rows: float, cells: float) -> tuple[int, int]:
+    """Parts of each side so that their product reaches ``cells`` with few copies."""
+    if not left_rows or not right_rows:
+        parts = max(1, round(cells))
+        return (parts, 1) if left_rows else (1, parts)
+    left_parts = min(max(1.0, (cells * left_rows / right_rows) ** 0.5), left_rows, max(1.0, cells))
+    right_parts = min(max(1.0, cells / left_parts), right_rows)
+    return round(left_parts), round(right_parts)
+
+
+def _dealt(df: DataFrame, parts: Column) -> Column:
+    """Part of a row. It hangs on the row's values alone, so a task that runs again deals its rows out alike."""
+    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), parts).cast("int")
+
+
+def _placed(df: DataFrame, key: str, heavy: DataFrame, own: str, other: str, null_equal: bool) -> DataFrame:
+    """``df`` with its place in the grid, and whether its rows are copied (``{own}_copied``)."""
+    looked_up = df.join(F.broadcast(heavy), df[key].eqNullSafe(heavy["_heavy"]), "left")
+    at = F.when(F.col(own) > 1, _dealt(df, F.col(own)))
+    if not null_equal:
+        at = at.when(F.col(key).isNull(), _dealt(df, F.lit(NULL_SPREAD)))
+    return looked_up.select(
+        *df.columns,
+        at.otherwise(0).alias(f"{own}_at"),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)).alias(f"{other}_at"),
+        F.coalesce(F.col(other) > 1, F.lit(False)).alias(f"{own}_copied"),
+    )
 
 
 def skew_safe_join(
@@ -119,7 +106,6 @@ def skew_safe_join(
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-    detect_hot: bool = True,
     left_profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left[lkey] == right[rkey]``.
@@ -130,105 +116,42 @@ def skew_safe_join(
     With ``null_equal`` a NULL key matches a NULL key.
 
     For a 'left' join whose left side is costly to compute (itself a join),
-    ``left_profile`` may stand in for it when finding hot keys: any frame with
+    ``left_profile`` may stand in for it when finding heavy keys: any frame with
     a column ``lkey`` distributed about like the left keys (the base table the
-    keys come from). Only the layout depends on it; results never do, because
-    for a left join only the right side's NULL keys must be known exactly.
+    keys come from). Only the layout depends on it.
     """
     if how not in ("full", "left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
-    spark = left.sparkSession
-    lcols, rcols = left.columns, right.columns
-    clash = set(lcols) & set(rcols)
+    clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"both sides have columns {sorted(clash)}")
-    left = _with_presence(left, _IN_LEFT)
-    right = _with_presence(right, _IN_RIGHT)
-    out_cols = lcols + rcols + [_IN_LEFT, _IN_RIGHT]
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(*out_cols)
-
-    def left_only(df: DataFrame) -> DataFrame:
-        return df.select(*df.columns, *_typed_null_columns(right))
-
-    def right_only(df: DataFrame) -> DataFrame:
-        return df.select(*_typed_null_columns(left), *df.columns)
-
-    l_nn = left.where(F.col(lkey).isNotNull())
-    r_nn = right.where(F.col(rkey).isNotNull())
-    l_null = left.where(F.col(lkey).isNull())
-    r_null = right.where(F.col(rkey).isNull())
-
-    hot_left: dict = {}
-    hot_right: dict = {}
-    if detect_hot:
-        stand_in = left_profile if (left_profile is not None and how == "left") else left
-        hl, hr, left_nulls, right_nulls = _profile_keys(stand_in, lkey, right, rkey, min_hot_rows, sample_fraction)
-        if stand_in is not left:
-            left_nulls = max(left_nulls, 1)
-        for k in set(hl) | set(hr):
-            if hl.get(k, 0) >= hr.get(k, 0):
-                hot_left[k] = hl[k]
-            else:
-                hot_right[k] = hr[k]
-    elif null_equal:
-        left_nulls = l_null.count()
-        right_nulls = r_null.count()
-    else:
-        left_nulls = right_nulls = 0
-    parts: list[DataFrame] = []
-    if hot_left or hot_right:
-        key_type = left.schema[lkey].dataType
-        all_hot = F.broadcast(
-            spark.createDataFrame([(k,) for k in {**hot_left, **hot_right}], "_hot_key string").select(
-                F.col("_hot_key").cast(key_type).alias("_hot_key")
-            )
+    profiled = left_profile if left_profile is not None and how == "left" else left
+    found = heavy_keys(profiled, lkey, right, rkey, null_equal, min_hot_rows, rows_per_task, sample_fraction)
+    split = any(l_parts > 1 or r_parts > 1 for _, l_parts, r_parts in found)
+    l_side, r_side, places = left, right, []
+    if split:
+        key_type = left.schema[lkey].dataType.simpleString()
+        heavy = left.sparkSession.createDataFrame(found, f"_heavy {key_type}, _l int, _r int")
+        l_side = _placed(left, lkey, heavy, "_l", "_r", null_equal)
+        r_side = _placed(right, rkey, heavy, "_r", "_l", null_equal)
+        places = ["_l_at", "_r_at"]
+    elif not null_equal and how != "inner":
+        l_side, r_side = (
+            df.withColumn("_at", F.when(F.col(key).isNull(), _dealt(df, F.lit(NULL_SPREAD))).otherwise(0))
+            for df, key in ((left, lkey), (right, rkey))
         )
-        l_hot = l_nn.join(all_hot, l_nn[lkey] == all_hot["_hot_key"], "left_semi")
-        l_cold = l_nn.join(all_hot, l_nn[lkey] == all_hot["_hot_key"], "left_anti")
-        r_hot = r_nn.join(all_hot, r_nn[rkey] == all_hot["_hot_key"], "left_semi")
-        r_cold = r_nn.join(all_hot, r_nn[rkey] == all_hot["_hot_key"], "left_anti")
-        # Pairs: the heavier side of each hot key is spread, the lighter copied.
-        for heavy, keys in (("left", hot_left), ("right", hot_right)):
-            if not keys:
-                continue
-            salts = _salt_table(spark, keys, "_hot_key", key_type, rows_per_task)
-            keyset = F.broadcast(salts.select("_hot_key"))
-            lh = l_hot.join(keyset, l_hot[lkey] == keyset["_hot_key"], "left_semi")
-            rh = r_hot.join(keyset, r_hot[rkey] == keyset["_hot_key"], "left_semi")
-            if heavy == "left":
-                parts.append(finish(_salted_pairs(lh, rh, lkey, rkey, salts, null_group=False)))
-            else:
-                parts.append(finish(_salted_pairs(rh, lh, rkey, lkey, salts, null_group=False)))
-        if how in ("full", "left"):
-            r_hot_keys = F.broadcast(r_hot.select(F.col(rkey).alias("_rk")).distinct())
-            parts.append(finish(left_only(l_hot.join(r_hot_keys, l_hot[lkey] == r_hot_keys["_rk"], "left_anti"))))
-        if how == "full":
-            l_hot_keys = F.broadcast(l_hot.select(F.col(lkey).alias("_lk")).distinct())
-            parts.append(finish(right_only(r_hot.join(l_hot_keys, r_hot[rkey] == l_hot_keys["_lk"], "left_anti"))))
-    else:
-        l_cold, r_cold = l_nn, r_nn
-    parts.append(finish(l_cold.join(r_cold, l_cold[lkey] == r_cold[rkey], how)))
-
-    if null_equal:
-        if right_nulls and left_nulls:
-            salts = max(1, -(-left_nulls // rows_per_task))
-            parts.append(finish(_salted_pairs(l_null, r_null, lkey, rkey, salts, null_group=True)))
-        else:
-            if how in ("full", "left"):
-                parts.append(finish(left_only(l_null)))
-            if how == "full":
-                parts.append(finish(right_only(r_null)))
-    else:
-        if how in ("full", "left"):
-            parts.append(finish(left_only(l_null)))
-        if how == "full":
-            parts.append(finish(right_only(r_null)))
-
-    result = reduce(DataFrame.unionByName, parts)
+        places = ["_at"]
+    l_side = l_side.withColumn(_IN_LEFT, F.lit(True))
+    r_side = r_side.withColumn(_IN_RIGHT, F.lit(True))
+    same = l_side[lkey].eqNullSafe(r_side[rkey]) if null_equal else l_side[lkey] == r_side[rkey]
+    for place in places:
+        same = same & (l_side[place] == r_side[place])
+    joined = l_side.join(r_side, same, how)
+    columns = [*left.columns, *right.columns]
     if how == "inner":
-        return result.drop(_IN_LEFT, _IN_RIGHT)
-    return result.withColumn(_IN_LEFT, F.coalesce(F.col(_IN_LEFT), F.lit(False))).withColumn(
-        _IN_RIGHT, F.coalesce(F.col(_IN_RIGHT), F.lit(False))
-    )
+        return joined.select(*columns)
+    in_left, in_right = (F.coalesce(F.col(c), F.lit(False)) for c in (_IN_LEFT, _IN_RIGHT))
+    if split:
+        # A copied row has a partner for certain, so a copy that met none is no result.
+        joined = joined.where((in_left | ~F.col("_r_copied")) & (in_right | ~F.col("_l_copied")))
+    return joined.select(*columns, in_left.alias(_IN_LEFT), in_right.alias(_IN_RIGHT))

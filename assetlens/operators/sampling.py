@@ -377,6 +377,25 @@ def allocate_quota(df: DataFrame, profiles, columns, seed: int, n: int | None =
     return picked.select(*keep, *[F.col(f"_profile.{c}").alias(c) for c in columns])
 
 
+def spread_evenly(df: DataFrame, columns, seed: int, salt: str = "spread") -> DataFrame:
+    """Deal the distinct value tuples of ``columns`` evenly over the rows, in random order.
+
+    With n rows and k tuples each tuple goes to floor(n / k) rows; the rows left
+    over draw one uniformly. Both numberings are spread over many tasks, so
+    neither n nor k is limited.
+    """
+    indexed, k = key_domain(df.select(F.struct(*columns).alias("_tuple")), "_tuple")
+    keyed, _ = with_row_key(df, None)
+    quota = F.lit(max(keyed.count() // max(k, 1), 1))
+    drawn = keyed.withColumn("_order", draw_bits(seed, salt, F.col(ROW_KEY)))
+    ranked = dense_index(drawn, "_order", "_rank", buckets=1 << BUCKET_BITS)
+    by_quota = F.floor(F.col("_rank") / quota)
+    by_draw = F.floor(uniform(seed, f"{salt}:rest", F.col(ROW_KEY)) * F.lit(k))
+    picked = _lookup_domain(ranked.withColumn("_pick", F.when(by_quota < k, by_quota).otherwise(by_draw)), indexed, k, "_pick")
+    keep = [c for c in df.columns if c not in columns]
+    return picked.select(*keep, *[F.col(f"_domain_key.{c}").alias(c) for c in columns])
+
+
 POOL_COLUMNS = ["asset_id", "serial_number", "device_category", "asset_status", "Assigned_To_ID"]
 
 

@@ -8,7 +8,6 @@ logic, so the same code runs on catalog tables or CSV extracts as well.
 
 from __future__ import annotations
 
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,21 +265,12 @@ def corrupt_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrupted.select("serial_number", "original_user", "Primary_User", "group")
 
 
-MAX_PROFILES = 10_000
-
-
 def allocate_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollment rows with MDM attributes re-spread over the table's own distinct
     attribute profiles, each weighted equally."""
-    enrollment = load_tables(spark, tables_dir).stg_enrollment
     cols = list(ENROLLMENT_PROFILE_COLUMNS)
-    distinct = enrollment.select(*cols).distinct().limit(MAX_PROFILES + 1).collect()
-    if len(distinct) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} distinct profiles")
-    k = len(distinct)
-    profiles = sorted(((Fraction(1, k), tuple(r)) for r in distinct), key=lambda p: tuple("" if v is None else str(v) for v in p[1]))
-    allocated = sampling.allocate_quota(enrollment, profiles, cols, SEED)
-    return allocated.select("serial_number", "Primary_User", *cols)
+    spread = sampling.spread_evenly(load_tables(spark, tables_dir).stg_enrollment, cols, SEED)
+    return spread.select("serial_number", "Primary_User", *cols)
 
 
 def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:

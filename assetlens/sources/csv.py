@@ -6,6 +6,10 @@ extracts: an empty field or one of the tokens below is NULL.
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +30,33 @@ def _reader(spark: SparkSession, multiline: bool):
     )
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that readers take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def header_columns(spark: SparkSession, path: str, max_lines: int = 100) -> list[str]:
+    """Column names in the header of one file; none for an empty file.
+
+    Only the start of the file is read; a header with line breaks in its names may
+    take ``max_lines``. Repeated names get their position appended, as Spark does.
+    """
+    lines = spark.read.text(literal_path(path)).head(max_lines)
+    names = next((names for names in csv.reader(f"{line[0]}\n" for line in lines) if names), [])
+    seen = Counter(name.lower() for name in names)
+    return [f"{name}{i}" if seen[name.lower()] > 1 else name or f"_c{i}" for i, name in enumerate(names)]
+
+
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether some quoted field may go on in the next line.
+
+    A record that ends with its line has an even number of quotes. If all lines
+    do, none goes on in the next.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _typed(raw: DataFrame, schema: T.StructType, na_tokens) -> DataFrame:
     missing = set(schema.fieldNames()) - set(raw.columns)
     if missing:
@@ -52,16 +83,19 @@ def csv_scan(
     path: str,
     schema: T.StructType,
     na_tokens=NA_TOKENS,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read header CSV files and bind columns to ``schema`` by header name.
 
     Fields are read as text, the missing-value tokens become NULL, then values
     are cast to the declared types (booleans from exactly 'True' / 'False').
     Long values, Unicode and leading or trailing spaces are kept.
-    ``multiline`` allows quoted line breaks; it reads each file in one task, so
-    large extracts should arrive as many files.
+    ``multiline`` allows quoted line breaks, for which each file must be read by
+    one task. By default the files are searched for such fields first, and files
+    without any are split over many tasks.
     """
+    if multiline is None:
+        multiline = has_line_breaks_in_fields(spark, path)
     raw = _reader(spark, multiline).csv(path)
     return _typed(raw, schema, na_tokens)
 

@@ -9,14 +9,6 @@ from pyspark.sql import types as T
 BATCH_COL = "_batch"
 
 
-def text_schema(schema: T.StructType, corrupt_col: str | None = None) -> T.StructType:
-    """All declared columns as text (plus an optional corrupt-record column)."""
-    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
-    if corrupt_col:
-        fields.append(T.StructField(corrupt_col, T.StringType()))
-    return T.StructType(fields)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing an earlier attempt."""
     df.withColumn(BATCH_COL, F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={int(batch_id)}")

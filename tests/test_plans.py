@@ -42,4 +42,10 @@ def test_flagship_reads_only_the_columns_it_needs(spark):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     widest = max(len(s.split(",")) for s in schemas)
     assert widest <= 4
-    assert "PushedFilters: [IsNotNull(serial_number)]" in plan
+    assert len(schemas) == 2
+
+
+def test_findings_read_the_assets_once_for_the_rows_and_once_for_the_total(spark):
+    plan = plan_of(jobs.issue_summary(spark, tables_dir("sf0.001")))
+    scans = re.findall(r"^\(\d+\) Scan parquet.*\n(?:.+\n)*?Location:.*stg_assets", plan, re.M)
+    assert 1 <= len(scans) <= 2

@@ -227,3 +227,15 @@ def test_equal_profiles_each_get_their_slot(spark):
     profiles = [(Fraction(1, 49), (str(i),)) for i in range(49)]
     got = sampling.allocate_quota(rows, profiles, ["OS"], SEED).groupBy("OS").count().collect()
     assert len(got) == 49 and all(r["count"] == 1 for r in got)
+
+
+@pytest.mark.parametrize("n, k", [(100, 7), (5, 9), (300, 150)])
+def test_spread_evenly_gives_each_tuple_its_share(spark, n, k):
+    """NULLs are values like others, and every row keeps its other columns."""
+    rows = spark.createDataFrame([(i, None if i % k == 0 else str(i % k), i % k % 2 == 0) for i in range(n)], "id int, a string, b boolean")
+    out = sampling.spread_evenly(rows, ["a", "b"], SEED).collect()
+    assert sorted(r["id"] for r in out) == list(range(n))
+    tuples = min(n, k)
+    counts = Counter((r["a"], r["b"]) for r in out)
+    if n >= k:
+        assert len(counts) == k and all(n // tuples <= c <= n // tuples + n % tuples for c in counts.values())

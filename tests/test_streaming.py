@@ -40,6 +40,27 @@ def test_incremental_load_rejects_bad_files_whole_and_resumes(spark):
     assert loaded == {"SN0": 2, "SN1": 1, "SN2": 1, "SN30": 1}
 
 
+def test_incremental_load_reads_files_as_the_batch_reader_does(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, table, rejects, ckpt = (os.path.join(base, p) for p in ("landing", "table", "rejects", "ckpt"))
+    write(landing, "line break.csv", ['"SN\n1",NV-1,Azure AD Join,True,Assigned,Assigned,"Mac ""OS"""'])
+    names = HEADER.split(",")
+    write(landing, "reordered[1].csv", ["MacOS,Assigned,Assigned,False,Azure AD Join,NV-2,SN2"], header=",".join(reversed(names)))
+    write(landing, "more.csv", ["SN3,NV-3,Azure AD Join,True,Assigned,Assigned,MacOS,x"], header=HEADER + ",note")
+    write(landing, "no records.csv", [])
+    write(landing, "bad header.csv", [], header="serial,user")
+    open(os.path.join(landing, "empty.csv"), "w").close()
+    enrollment_load.start_enrollment_load(spark, landing, table, rejects, ckpt)
+    loaded = {tuple(r) for r in enrollment_load.loaded_enrollment(spark, table).collect()}
+    assert loaded == {
+        ("SN\n1", "NV-1", "Azure AD Join", True, "Assigned", "Assigned", 'Mac "OS"'),
+        ("SN2", "NV-2", "Azure AD Join", False, "Assigned", "Assigned", "MacOS"),
+        ("SN3", "NV-3", "Azure AD Join", True, "Assigned", "Assigned", "MacOS"),
+    }
+    rejected = {os.path.basename(r["file"]) for r in enrollment_load.rejected_files(spark, rejects).collect()}
+    assert rejected == {"bad%20header.csv"}
+
+
 def _parts(spark, df, n):
     folder = tempfile.mkdtemp(prefix="parts-")
     df.repartition(n).write.mode("overwrite").parquet(folder)
