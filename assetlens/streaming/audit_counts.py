@@ -61,18 +61,24 @@ def initial_counts(assets_clean: DataFrame) -> DataFrame:
 def pair_delta(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
     """(audit_status, delta) added by the pairings of one batch of enrollment rows.
 
-    One right outer join of the register with the batch gives both the pairs
-    and the rows without an asset; a small batch is its broadcast build side,
-    so the register is not shuffled per micro-batch.
+    A small batch is broadcast to the register, so the register is scanned once
+    and not shuffled. Batch rows whose serial met no asset are unknown assets.
     """
     e = batch.select(F.col("serial_number").alias("e_serial"), "Primary_User")
     a = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
     side = F.broadcast(e) if small_batch(e) else e
-    joined = a.join(side, a["a_serial"] == side["e_serial"], "right")
-    label = F.when(F.col("a_serial").isNull(), F.lit(LABEL_UNKNOWN_ASSET)).otherwise(
-        F.expr(audit_label_sql("a_serial", "asset_status", "device_category", "Assigned_To_ID", "Primary_User", "TRUE"))
+    label = F.expr(audit_label_sql("a_serial", "asset_status", "device_category", "Assigned_To_ID", "Primary_User", "TRUE"))
+    paired = (
+        a.join(side, a["a_serial"] == side["e_serial"])
+        .groupBy("e_serial", label.alias("audit_status"))
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+    arrived = e.groupBy(F.col("e_serial").alias("arrived")).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        arrived.join(paired, arrived["arrived"] == paired["e_serial"], "left")
+        .groupBy(F.coalesce("audit_status", F.lit(LABEL_UNKNOWN_ASSET)).alias("audit_status"))
+        .agg(F.sum(F.coalesce("pairs", "n")).alias("delta"))
     )
-    return joined.select(label.alias("audit_status")).groupBy("audit_status").agg(F.count(F.lit(1)).alias("delta"))
 
 
 def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame) -> DataFrame:
@@ -162,7 +168,9 @@ def start_audit_counts(
     """
     pairs_path = f"{state_path}/pair_totals"
     firsts_path = f"{state_path}/first_sighting_totals"
-    base = initial_counts(assets_clean)
+    # A row per audit status, computed once rather than at every publishing.
+    starting = initial_counts(assets_clean)
+    base = spark.createDataFrame(starting.collect(), starting.schema)
     latest = {pairs_path: latest_batch(spark, pairs_path), firsts_path: latest_batch(spark, firsts_path)}
 
     def publish() -> None:

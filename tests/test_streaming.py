@@ -134,3 +134,16 @@ def test_running_totals_survive_replays_and_gaps(spark):
     assert audit_counts.latest_batch(spark, path) == 3
     assert audit_counts.latest_batch(spark, path, below=3) == 1
     assert audit_counts.latest_batch(spark, path + "-none") is None
+
+
+def test_small_batch_does_not_shuffle_the_register(spark):
+    from tests.test_plans import plan_of
+
+    t = load_tables(spark, tables_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(audit_counts.pair_delta(t.stg_enrollment.limit(50), clean.clean_assets(t.stg_assets)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = plan.split("\n\n")[0]
+    assert "BroadcastHashJoin Inner" in tree and "SortMergeJoin Inner" not in tree
