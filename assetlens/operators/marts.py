@@ -120,3 +120,50 @@ def replacement_forecast(assets_clean: DataFrame, as_of: str, quarters: int = 8)
         F.count(F.lit(1)).cast("bigint").alias("assets"),
         F.coalesce(F.sum("replacement_cost"), F.lit(0.0)).alias("replacement_cost"),
     )
+
+
+def depreciation_schedule(assets: DataFrame, last_year: int) -> DataFrame:
+    """Straight-line depreciation and book value per device category and year up to ``last_year``.
+
+    An asset loses ``rate`` of its price per 365 days until nothing is left. Assets
+    without purchase date, price or rate are left out and repeated rows count once.
+    Each asset adds one row per year since its purchase, summed up before the shuffle.
+    """
+    bought = (
+        assets.select("asset_id", "device_category", "purchase_date", "purchase_price_usd", "depreciation_rate")
+        .dropna(subset=["purchase_date", "purchase_price_usd", "depreciation_rate"])
+        .where(F.year("purchase_date") <= last_year)
+        .dropDuplicates(["asset_id"])
+    )
+    price = F.col("purchase_price_usd")
+
+    def value_at_end_of(year):
+        days = F.datediff(F.make_date(year, F.lit(12), F.lit(31)), F.col("purchase_date"))
+        return price * F.greatest(F.lit(0.0), 1 - F.col("depreciation_rate") * days / 365)
+
+    year = F.col("year")
+    before = F.when(year == F.year("purchase_date"), price).otherwise(value_at_end_of(year - 1))
+    return (
+        bought.withColumn("year", F.explode(F.sequence(F.year("purchase_date"), F.lit(last_year))))
+        .withColumn("_book", value_at_end_of(year))
+        .groupBy("device_category", "year")
+        .agg(
+            F.count(F.lit(1)).alias("assets"),
+            F.sum(price).alias("purchase_value"),
+            F.sum(before - F.col("_book")).alias("depreciation"),
+            F.sum("_book").alias("book_value"),
+        )
+    )
+
+
+def active_devices_by_department(assets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Active devices per campus and owner department, with the earliest purchase date."""
+    active = assets.where(F.col("asset_status").isin(*ACTIVE_STATUSES)).select(
+        "asset_id", "Campus", "purchase_date", "Assigned_To_ID"
+    )
+    owners = employees.select("Employee_ID", "department").distinct()
+    return (
+        active.join(owners, active["Assigned_To_ID"] == owners["Employee_ID"])
+        .groupBy("Campus", "department")
+        .agg(F.countDistinct("asset_id").alias("devices"), F.min("purchase_date").alias("oldest_purchase"))
+    )

@@ -449,3 +449,53 @@ due AS (SELECT DISTINCT asset_id, device_category, eol_date, replacement_cost FR
 SELECT device_category, CAST(date_trunc('quarter', eol_date) AS DATE) AS quarter_start,
     CAST(count(*) AS BIGINT) AS assets, coalesce(sum(replacement_cost), 0.0) AS replacement_cost
 FROM due GROUP BY ALL"""
+
+DEPRECIATION_SCHEDULE_SQL = _with(CLEAN_TABLES) + """
+, bought AS (
+    SELECT DISTINCT asset_id, device_category, purchase_date AS bought_on, purchase_price_usd AS price, depreciation_rate AS rate
+    FROM trf_assets WHERE purchase_date IS NOT NULL AND purchase_price_usd IS NOT NULL AND depreciation_rate IS NOT NULL),
+yearly AS (
+    SELECT device_category, y AS year, price, bought_on,
+        price * greatest(0, 1 - rate * date_diff('day', bought_on, make_date(y, 12, 31)) / 365) AS book,
+        price * greatest(0, 1 - rate * date_diff('day', bought_on, make_date(y - 1, 12, 31)) / 365) AS book_before
+    FROM bought, range(1900, 2027) years(y) WHERE y >= year(bought_on))
+SELECT device_category, CAST(year AS INTEGER) AS year, count(*) AS assets, sum(price) AS purchase_value,
+    sum(CASE WHEN year(bought_on) = year THEN price ELSE book_before END - book) AS depreciation, sum(book) AS book_value
+FROM yearly GROUP BY ALL"""
+
+DEVICE_CUSTODY_SQL = """
+WITH used AS (
+    SELECT DISTINCT checkin_id, serial_number, signed_in_user AS user_id, checked_in_at AS seen FROM mdm_checkins
+    WHERE received_at BETWEEN checked_in_at AND checked_in_at + INTERVAL 30 DAY
+        AND serial_number IS NOT NULL AND signed_in_user <> ''),
+changes AS (
+    SELECT *, CASE WHEN lag(user_id) OVER w = user_id THEN 0 ELSE 1 END AS starts
+    FROM used WINDOW w AS (PARTITION BY serial_number ORDER BY seen, checkin_id)),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY serial_number ORDER BY seen, checkin_id) AS custody_no FROM changes),
+runs AS (
+    SELECT serial_number, CAST(custody_no AS BIGINT) AS custody_no, user_id, min(seen) AS first_seen, max(seen) AS last_seen,
+        count(*) AS checkins
+    FROM numbered GROUP BY ALL)
+SELECT serial_number, custody_no, user_id, first_seen, last_seen,
+    lead(first_seen) OVER (PARTITION BY serial_number ORDER BY custody_no) AS handed_over_at, checkins
+FROM runs"""
+
+LAST_SEEN_SQL = """
+WITH ranked AS (
+    SELECT serial_number, checked_in_at AS last_seen, signed_in_user AS last_user,
+        row_number() OVER (PARTITION BY serial_number ORDER BY checked_in_at DESC, checkin_id DESC) AS place
+    FROM mdm_checkins WHERE received_at BETWEEN checked_in_at AND checked_in_at + INTERVAL 30 DAY),
+seen AS (
+    SELECT DISTINCT a.asset_id, a.serial_number, a.asset_status, a.Assigned_To_ID, r.last_seen, r.last_user,
+        CASE WHEN a.asset_status IN ('In_Use', 'Under_Maintenance') AND a.device_category IN ('Laptop', 'Desktop')
+                AND (r.last_seen IS NULL OR r.last_seen < TIMESTAMP '2026-12-02') THEN 'Silent'
+            WHEN a.asset_status IN ('In_Storage', 'Retired', 'Lost') AND r.last_seen >= TIMESTAMP '2026-12-02'
+                THEN 'Still Online' END AS finding
+    FROM stg_assets a LEFT JOIN ranked r ON r.serial_number = a.serial_number AND r.place = 1)
+SELECT * FROM seen WHERE finding IS NOT NULL"""
+
+ACTIVE_BY_DEPARTMENT_SQL = _with(CLEAN_TABLES) + """
+SELECT a.Campus, e.department, count(DISTINCT a.asset_id) AS devices, min(a.purchase_date) AS oldest_purchase
+FROM trf_assets a JOIN trf_employees e ON e.Employee_ID = a.Assigned_To_ID
+WHERE a.asset_status IN ('In_Use', 'Under_Maintenance') GROUP BY ALL"""

@@ -8,11 +8,12 @@ logic, so the same code runs on catalog tables or CSV extracts as well.
 
 from __future__ import annotations
 
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import clean, distribution, marts, profile, reconcile, sampling
+from assetlens.operators import checkins, clean, distribution, marts, profile, reconcile, sampling
 from assetlens.plans import analysis, refresh
 from assetlens.schemas import (
     ACTIVE_STATUSES,
@@ -28,6 +29,7 @@ from assetlens.sources import csv as csvsrc
 from assetlens.sources import catalog, fallback
 from assetlens.sources.catalog import replace_table
 from assetlens.sources.tables import load_tables
+from assetlens.streaming.device_activity import CHECKIN_SCHEMA
 
 
 def _report_tables(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame]]:
@@ -352,6 +354,7 @@ def approx_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dashboard tables.
 
 AS_OF = "2027-01-01"
+SILENT_SINCE = "2026-12-02 00:00:00"
 
 
 def _clean_three(spark: SparkSession, tables_dir: str):
@@ -468,3 +471,34 @@ def replacement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active assets reaching end of life in each of the next eight quarters, by category."""
     assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
     return marts.replacement_forecast(assets, AS_OF)
+
+
+def depreciation_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depreciation and book value per device category and year, up to the last full year."""
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return marts.depreciation_schedule(assets, int(AS_OF[:4]) - 1)
+
+
+def _checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(CHECKIN_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/mdm_checkins.parquet")
+
+
+def device_custody_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who used each device from when to when, by its check-ins."""
+    return checkins.device_custody_history(_checkins(spark, tables_dir))
+
+
+def last_seen_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active computers silent for the 30 days before the reporting date, and inactive devices still seen in them."""
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return checkins.last_seen_audit(assets, _checkins(spark, tables_dir), SILENT_SINCE)
+
+
+def second_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices per campus and department, read in another session from the published views."""
+    catalog.staging_refresh(spark, islice(refresh.extracts_in_turn(spark, tables_dir), 2))
+    refresh.publish_cleaning_views(spark)
+    reader = spark.newSession()
+    return marts.active_devices_by_department(
+        *[reader.table(catalog.qualified(spark, view)) for view in ("trf_assets", "trf_employees")]
+    )

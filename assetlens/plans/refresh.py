@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assetlens.operators import clean, marts, profile, reconcile
 from assetlens.schemas import RAW_SCHEMAS
-from assetlens.sources.catalog import publish_sql_view, qualified, replace_table, staging_refresh
+from assetlens.sources.catalog import publish_lasting_view, publish_sql_view, qualified, replace_table, staging_refresh
 
 REPORT_TABLES = ("trf_assets", "stg_enrollment", "trf_employees")
 AUDIT_VIEW = "fct_assets_audit"
@@ -38,6 +38,15 @@ def seed_staged_depreciation(spark: SparkSession, seed: int, table: str = "stg_a
     replace_table(spark, table, seeded)
 
 
+def publish_cleaning_views(spark: SparkSession, assets_table: str = "stg_assets", employees_table: str = "dim_employees") -> None:
+    """Publish trf_assets and trf_employees over the staging tables, for every session on the catalog."""
+    for name, columns, table in (
+        ("trf_assets", clean.clean_assets_columns(), assets_table),
+        ("trf_employees", clean.clean_employees_columns(), employees_table),
+    ):
+        publish_lasting_view(spark, name, f"SELECT {', '.join(columns)} FROM {qualified(spark, table)}")
+
+
 def publish_views(
     spark: SparkSession,
     assets_table: str = "stg_assets",
@@ -47,22 +56,17 @@ def publish_views(
     """Publish trf_assets, trf_employees and fct_assets_audit, in dependency order.
 
     The views are SQL text over the staging tables, so they read staging when
-    queried. The audit is also saved as table fct_assets_audit for BI clients
+    queried. The cleaning views outlast the session. The audit is also saved as table fct_assets_audit for BI clients
     (computed with the skew-safe join; a snapshot that later refreshes do not
     change). Returns (view_name, rows).
     """
-    publish_sql_view(
-        spark, "trf_assets", f"SELECT {', '.join(clean.clean_assets_columns())} FROM {qualified(spark, assets_table)}"
-    )
-    publish_sql_view(
-        spark,
-        "trf_employees",
-        f"SELECT {', '.join(clean.clean_employees_columns())} FROM {qualified(spark, employees_table)}",
-    )
-    publish_sql_view(spark, AUDIT_VIEW, reconcile.audit_view_sql("trf_assets", qualified(spark, enrollment_table)))
-    snapshot = reconcile.asset_audit(spark.table("trf_assets"), spark.table(qualified(spark, enrollment_table)))
+    publish_cleaning_views(spark, assets_table, employees_table)
+    assets_view = qualified(spark, "trf_assets")
+    publish_sql_view(spark, AUDIT_VIEW, reconcile.audit_view_sql(assets_view, qualified(spark, enrollment_table)))
+    snapshot = reconcile.asset_audit(spark.table(assets_view), spark.table(qualified(spark, enrollment_table)))
     replace_table(spark, AUDIT_VIEW, snapshot)
-    counts = [(v, spark.table(v).count()) for v in ("trf_assets", "trf_employees", AUDIT_VIEW)]
+    views = {v: qualified(spark, v) for v in ("trf_assets", "trf_employees")} | {AUDIT_VIEW: AUDIT_VIEW}
+    counts = [(name, spark.table(view).count()) for name, view in views.items()]
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
 
@@ -123,9 +127,9 @@ def format_inventory_report(report: DataFrame, table_order=REPORT_TABLES) -> str
 
 def catalog_report_tables(spark: SparkSession, enrollment_table: str = "stg_enrollment") -> list[tuple[str, DataFrame]]:
     return [
-        ("trf_assets", spark.table("trf_assets")),
+        ("trf_assets", spark.table(qualified(spark, "trf_assets"))),
         ("stg_enrollment", spark.table(qualified(spark, enrollment_table))),
-        ("trf_employees", spark.table("trf_employees")),
+        ("trf_employees", spark.table(qualified(spark, "trf_employees"))),
     ]
 
 

@@ -88,3 +88,8 @@ def staging_refresh(
 def publish_sql_view(spark: SparkSession, name: str, sql: str) -> None:
     """Define or replace a session view by SQL text, so it re-reads its tables when queried."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+
+
+def publish_lasting_view(spark: SparkSession, name: str, sql: str) -> None:
+    """Define or replace a catalog view by SQL text; every session on the catalog can read it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(spark, name)} AS {sql}")

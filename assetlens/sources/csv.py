@@ -10,7 +10,7 @@ import csv
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,14 +57,20 @@ def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
-def _typed(raw: DataFrame, schema: T.StructType, na_tokens) -> DataFrame:
+def field_value(column: str, na_tokens=NA_TOKENS) -> Column:
+    """A field's text, NULL where it is missing."""
+    text = F.col(f"`{column}`")
+    return F.when(text.isNull() | (text == F.lit("")) | text.isin(*na_tokens), F.lit(None)).otherwise(text)
+
+
+def typed_fields(raw: DataFrame, schema: T.StructType, na_tokens=NA_TOKENS) -> DataFrame:
+    """Columns of ``schema`` from a table of texts, missing values as NULL."""
     missing = set(schema.fieldNames()) - set(raw.columns)
     if missing:
         raise ValueError(f"extract lacks columns {sorted(missing)}")
     cols = []
     for field in schema.fields:
-        text = F.col(f"`{field.name}`")
-        value = F.when(text.isNull() | (text == F.lit("")) | text.isin(*na_tokens), F.lit(None)).otherwise(text)
+        value = field_value(field.name, na_tokens)
         if isinstance(field.dataType, T.BooleanType):
             typed = F.when(value == F.lit("True"), F.lit(True)).when(value == F.lit("False"), F.lit(False))
             typed = F.when(value.isNull() | typed.isNotNull(), typed).otherwise(
@@ -78,6 +84,18 @@ def _typed(raw: DataFrame, schema: T.StructType, na_tokens) -> DataFrame:
     return raw.select(*cols)
 
 
+def csv_text_scan(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """All fields of header CSV files as text.
+
+    ``multiline`` allows quoted line breaks, for which each file must be read by
+    one task. By default the files are searched for such fields first, and files
+    without any are split over many tasks.
+    """
+    if multiline is None:
+        multiline = has_line_breaks_in_fields(spark, path)
+    return _reader(spark, multiline).csv(path)
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -89,15 +107,10 @@ def csv_scan(
 
     Fields are read as text, the missing-value tokens become NULL, then values
     are cast to the declared types (booleans from exactly 'True' / 'False').
-    Long values, Unicode and leading or trailing spaces are kept.
-    ``multiline`` allows quoted line breaks, for which each file must be read by
-    one task. By default the files are searched for such fields first, and files
-    without any are split over many tasks.
+    Long values, Unicode and leading or trailing spaces are kept. ``multiline`` is
+    as in :func:`csv_text_scan`.
     """
-    if multiline is None:
-        multiline = has_line_breaks_in_fields(spark, path)
-    raw = _reader(spark, multiline).csv(path)
-    return _typed(raw, schema, na_tokens)
+    return typed_fields(csv_text_scan(spark, path, multiline), schema, na_tokens)
 
 
 def to_csv_text(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("stg_assets", "dim_employees", "stg_enrollment")
+TABLES = ("stg_assets", "dim_employees", "stg_enrollment", "mdm_checkins")
 
 
 def data_root() -> str:

@@ -30,6 +30,10 @@ CASES = [
     ("status_value_counts", audit_sql.STATUS_VALUE_COUNTS_SQL),
     ("row_counts", audit_sql.ROW_COUNTS_SQL),
     ("null_profile", audit_sql.NULL_PROFILE_SQL),
+    ("depreciation_schedule", audit_sql.DEPRECIATION_SCHEDULE_SQL),
+    ("device_custody_history", audit_sql.DEVICE_CUSTODY_SQL),
+    ("last_seen_audit", audit_sql.LAST_SEEN_SQL),
+    ("second_session_report", audit_sql.ACTIVE_BY_DEPARTMENT_SQL),
 ]
 
 MORE_CASES = [

@@ -101,7 +101,7 @@ def test_range_predicates_are_complete_and_disjoint(spark):
     df = spark.createDataFrame(AWKWARD + [(None, "NV-1", "Azure AD Join", True, "Assigned", "Assigned", "MacOS")], STG_ENROLLMENT_SCHEMA)
     jdbc.jdbc_write(df, url, "PRED_TEST", props)
     jdbc.jdbc_write(df, url, "PRED_TEST", props)
-    bounds = jdbc.balanced_boundaries(spark, url, "PRED_TEST", '"serial_number"', 3, props, prefix_len=4)
+    bounds = jdbc.balanced_boundaries(spark, url, "PRED_TEST", '"serial_number"', 3, props)
     preds = jdbc.string_range_predicates('"serial_number"', bounds)
     scanned = jdbc.jdbc_scan(spark, url, "PRED_TEST", predicates=preds, properties=props)
     assert scanned.rdd.getNumPartitions() == len(preds)
