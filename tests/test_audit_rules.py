@@ -222,3 +222,22 @@ def test_replacement_forecast_window_edges(spark):
         ("Laptop", "2028-10-01"): (1, 70.0),
         (None, "2027-04-01"): (1, 0.0),
     }
+
+
+def test_custody_runs_join_up_over_days_and_ignore_copies(spark):
+    from datetime import datetime, timedelta
+
+    from assetlens.operators.checkins import device_custody_history
+    from assetlens.streaming.device_activity import CHECKIN_SCHEMA
+
+    start = datetime(2026, 12, 1, 12)
+
+    def checkin(i, user, hours, delay=0):
+        seen = start + timedelta(hours=hours)
+        return (i, "S", user, seen, seen + timedelta(days=delay))
+
+    rows = [checkin(1, "A", 0), checkin(1, "A", 0), checkin(2, "A", 30), checkin(3, "", 31), checkin(4, "B", 32),
+            checkin(5, "A", 33, delay=31), checkin(6, "B", 60), checkin(7, "A", 61), checkin(8, None, 62)]
+    got = device_custody_history(spark.createDataFrame(rows, CHECKIN_SCHEMA)).orderBy("custody_no").collect()
+    assert [(r["custody_no"], r["user_id"], r["checkins"]) for r in got] == [(1, "A", 2), (2, "B", 2), (3, "A", 1)]
+    assert [r["handed_over_at"] for r in got] == [start + timedelta(hours=32), start + timedelta(hours=61), None]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assetlens.plans import refresh
 from assetlens.schemas import STG_ENROLLMENT_SCHEMA
-from assetlens.sources import catalog, csv as csvsrc, jdbc
+from assetlens.sources import catalog, changes, csv as csvsrc, inference, jdbc
 
 AWKWARD = [
     ("SN, with comma", 'says "hi"', "Azure AD Join", True, "Assigned", "Assigned", "Windows 11"),
@@ -122,3 +122,54 @@ def test_dates_with_spaces_are_trimmed_before_parsing(spark):
     bad = {(r["column_name"], r["value"]) for r in date_validation_report(assets, employees).collect()}
     assert bad == {("warranty_end_date", "2021-02-30"), ("eos_date", "unknown"), ("Join_Date", "15/03/2021")}
     assert assets.select(F.col("purchase_date")).first()[0] == " 2020-01-02"
+
+
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_failed_database_load_keeps_the_old_rows(spark):
+    url = "jdbc:derby:memory:keeprows;create=true"
+    jdbc.replace_rows(spark.createDataFrame([(1,), (2,)], "n int"), url, "KEPT", DERBY)
+    with pytest.raises(Exception, match="made to fail"):
+        failing = spark.range(10).selectExpr("CASE WHEN id = 9 THEN raise_error('made to fail') ELSE CAST(id AS INT) END AS n")
+        jdbc.replace_rows(failing.select(F.col("n").cast("int").alias("n")), url, "KEPT", DERBY)
+    with pytest.raises(Exception):
+        jdbc.replace_rows(spark.createDataFrame([("x",)], "other string"), url, "KEPT", DERBY)
+    assert sorted(r[0] for r in jdbc.jdbc_scan(spark, url, 'select "n"\nfrom KEPT ;\n', properties=DERBY).collect()) == [1, 2]
+    with pytest.raises(Exception):
+        jdbc.jdbc_scan(spark, url, "SELECT nothing FROM KEPT", properties=DERBY)
+
+
+def test_ranges_part_keys_that_share_a_long_prefix(spark):
+    url = "jdbc:derby:memory:prefixes;create=true"
+    jdbc.jdbc_write(spark.range(100).selectExpr("format_string('SERIAL-%03d', id) AS k"), url, "KEYS", DERBY)
+    assert jdbc.balanced_boundaries(spark, url, "KEYS", '"k"', 4, DERBY) == ["SERIAL-025", "SERIAL-050", "SERIAL-075"]
+
+
+def test_change_history_records_each_change_once(spark):
+    old = [("a", "x", 1.0), ("b", None, float("nan")), ("b", None, float("nan")), ("c", "z", None)]
+    new = [("b", None, float("nan")), ("c", "Z", 2.0), ("d", "new", None)]
+    schema = "id string, name string, price double"
+    table, history = "changing_items", "item_changes"
+    extract = spark.createDataFrame(new, schema)
+    want = [("a", "removed", None, None, None), ("c", "changed", "name", "z", "Z"), ("c", "changed", "price", None, "2.0"), ("d", "added", None, None, None)]
+    catalog.replace_table(spark, table, spark.createDataFrame(old, schema))
+    for state in (old, new, old):  # a first run, one after it finished, one that had stopped before the table was replaced
+        catalog.replace_table(spark, table, spark.createDataFrame(state, schema))
+        found = changes.load_with_history(spark, table, extract, "id", history, "monday")
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert changes.load_with_history(spark, table, extract, "id", history, "tuesday").count() == 0
+    assert spark.table(catalog.qualified(spark, history)).count() == len(want)
+
+
+def test_inferred_types_follow_every_field(spark):
+    folder = tempfile.mkdtemp(prefix="infer-")
+    path = os.path.join(folder, "t.csv")
+    with open(path, "w") as fh:
+        fh.write("whole,gaps,real,flag,late,none,big,day\n")
+        fh.write("1,1,1.5,True,1,,1,2020-01-01\n-2,NA,2e3,False,2,NULL,99999999999999999999,2020-01-02\n3,3,4,,x,,3,\n")
+    report = inference.load_with_inferred_types(spark, {"inferred_items": path}).orderBy("position").collect()
+    assert [r["inferred_type"] for r in report] == ["bigint", "double", "double", "boolean", "string", "double", "double", "string"]
+    assert [(r["value_count"], r["missing_count"]) for r in report][:2] == [(3, 0), (2, 1)]
+    stored = spark.table(catalog.qualified(spark, "inferred_items"))
+    assert stored.count() == 3 and dict(stored.dtypes)["whole"] == "bigint"
