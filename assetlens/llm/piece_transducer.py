@@ -16,6 +16,7 @@ NULL texts are empty and encode to no ids. Repeated rows are encoded each.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from math import inf
@@ -60,57 +61,73 @@ class PieceTransducer:
                 self.ids[text] = number
         if any(MARK in text.lstrip(MARK) for text in self.ids):
             raise ValueError("pieces that hold a space after another character are not supported")
-        self.scores, self.prefixes = scores, {text[:i] for text in self.ids for i in range(1, len(text))}
+        self.ranks = {text: -scores[number] for text, number in self.ids.items()}
+        self.prefixes = {text[:i] for text in self.ids for i in range(1, len(text))}
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.open: dict[tuple[str, str], float] = {}
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours, best piece first and leftmost among equals."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not pairs:
-                return parts
-            _, i = min(pairs)
+        rank, parts = self.ranks.get, list(text)
+        ranks = [rank(a + b, inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < inf:
+            i = ranks.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], inf)
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], inf)
+        return parts
 
     def _weight(self, last: str, piece: str) -> float:
         """Cost of the arc for ``piece`` from a state where ``last`` ends."""
         if not self.merges:
-            return -self.scores[self.ids[piece]] if piece in self.ids else 0.0
+            return self.ranks.get(piece, 0.0)
         return 0.0 if self._merged(last + piece) == ([last, piece] if last else [piece]) else inf
 
     def encode_unit(self, unit: str) -> bytes:
         """Ids, as 32-bit integers, of one word with the space before it.
 
-        Cheapest states go first and, among equals, the one furthest along.
+        Cheapest arcs go first and, among equals, the one that leads furthest. An arc is
+        weighed only when its turn comes, which most never have.
         """
         text = MARK + unit.replace(" ", MARK)
-        known, prefixes, weights = self.ids, self.prefixes, self.open
-        queue, cheapest = [(0.0, 0, "", None)], {}
+        known, prefixes, weights, length = self.ids, self.prefixes, self.open, len(text)
+        queue, reached, cheapest = [(0.0, 0, "", "", None)], set(), {}
         while True:
-            cost, at, last, path = heappop(queue)
-            if -at == len(text):
-                break
-            for end in range(1 - at, len(text) + 1):
-                piece = text[-at:end]
-                if piece not in known and end > 1 - at:
-                    if piece in prefixes:
-                        continue
-                    break
+            cost, at, last, piece, path = heappop(queue)
+            if piece:
                 weight = weights.get((last, piece))
                 if weight is None:
                     weight = weights[last, piece] = self._weight(last, piece)
-                if cost + weight < cheapest.get((end, piece), inf):
-                    cheapest[end, piece] = cost + weight
-                    heappush(queue, (cost + weight, -end, piece, (piece, path)))
+                if weight:
+                    if cost + weight < cheapest.get((at, piece), inf):
+                        cheapest[at, piece] = cost + weight
+                        heappush(queue, (cost + weight, at, piece, "", (piece, path)))
+                    continue
+                last, path = piece, (piece, path)
+            if -at == length:
+                break
+            if (at, last) in reached:
+                continue
+            reached.add((at, last))
+            for end in range(1 - at, length + 1):
+                piece = text[-at:end]
+                if piece in known or end == 1 - at:
+                    heappush(queue, (cost, -end, last, piece, path))
+                if piece not in prefixes:
+                    break
         if len(weights) > MAX_PAIRS:
             weights.clear()
         ids = []
         while path:
             piece, path = path
-            ids += [known[piece]] if piece in known else [self.spelled[b] for b in reversed(piece.encode())]
-        return np.array(ids[::-1], "<i4").tobytes()
+            if piece in known:
+                ids.append(known[piece])
+            else:
+                ids += [self.spelled[b] for b in reversed(piece.encode())]
+        return array("i", reversed(ids)).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids))
