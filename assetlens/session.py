@@ -45,8 +45,9 @@ def build_session(app_name: str = "assetlens", master: str | None = None, conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a private temporary folder
-    is created and registered as the checkpoint directory, so later calls agree.
+    When the setting is absent in a local session, a private temporary folder is
+    created and registered as the checkpoint directory, so later calls agree. On a
+    cluster that is an error, as executors would write to different disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="assetlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
