@@ -11,8 +11,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("stg_assets", "dim_employees", "stg_enrollment", "mdm_checkins")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -45,8 +43,11 @@ def spark():
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for file in os.listdir(folder):
+        if file.endswith(".parquet"):
+            path = os.path.join(folder, file)
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.sql(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 
