@@ -29,12 +29,12 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from the files, so neither a second use nor a lost
     executor makes Spark compute the step again.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

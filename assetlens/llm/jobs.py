@@ -21,6 +21,7 @@ from assetlens.llm import (
     quality_crf,
     quality_rules,
     substring_dedup,
+    token_alignment,
     token_counts,
     token_files,
 )
@@ -89,3 +90,9 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document once every stretch of 200 bytes that occurs elsewhere is cut."""
     cleaned = substring_dedup.remove_repeated_stretches(_table(spark, folder, "documents"))
     return substring_dedup.removal_digests(cleaned)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same bytes of each document."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), *files)

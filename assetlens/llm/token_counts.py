@@ -26,7 +26,7 @@ def token_counts(
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_file=model)
-        return UnitStore(lambda units: [len(ids) for ids in processor.encode(units, num_threads=1)])
+        return UnitStore(lambda units: [len(ids) for ids in processor.encode(units, num_threads=1)], lambda count: 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_by_worker(("token counts", model), make_store)

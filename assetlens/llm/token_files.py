@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assetlens.llm.byte_bpe import encode_texts, encode_words
 from assetlens.llm.units import UnitStore, byte_bpe_units, grouped_by_size, kept_by_worker
 
 WRITE_OPTIONS = {
@@ -35,37 +36,6 @@ WRITE_OPTIONS = {
 }
 
 
-# White space that ends a token on either side and is rare in texts.
-BREAK = "\x0b"
-
-
-def _encode_each(library, texts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<i4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-
-
-def _encode_words(library, units: list[str]) -> list[bytes]:
-    """Ids of each unit with a space before it.
-
-    One call on many units, with breaks between them, costs a fraction of a call for each.
-    """
-    apart = [i for i, u in enumerate(units) if BREAK in u or not u or u[-1].isspace()]
-    alone = set(apart)
-    together = [i for i in range(len(units)) if i not in alone]
-    found: list[bytes] = [b""] * len(units)
-    for i, ids in zip(apart, _encode_each(library, [" " + units[i] for i in apart])):
-        found[i] = ids
-    (mark,) = library.encode(BREAK, add_special_tokens=False).ids
-    for at in range(0, len(together), 2000):
-        part = together[at : at + 2000]
-        text = BREAK.join([" " + units[i] for i in part])
-        ids = np.array(library.encode(text, add_special_tokens=False).ids, "<i4")
-        breaks = (np.flatnonzero(ids == mark) * 4).tolist()
-        data = ids.tobytes()
-        for i, a, b in zip(part, [0, *[x + 4 for x in breaks]], [*breaks, len(data)]):
-            found[i] = data[a:b]
-    return found
-
-
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -75,7 +45,7 @@ def write_token_files(
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_file(tokenizer)
-        return UnitStore(lambda units: _encode_each(library, units)), UnitStore(lambda units: _encode_words(library, units))
+        return UnitStore(lambda units: encode_texts(library, units)), UnitStore(lambda units: encode_words(library, units))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, later = kept_by_worker(("token files", tokenizer), make_stores)

@@ -1,8 +1,9 @@
 """Encode long texts by the units that a tokenizer can never join.
 
 Words repeat, so each worker remembers the encoding of the units it met and asks
-the tokenizer only for new ones, in batches of limited size. The memory is bounded:
-a full store is emptied and fills again.
+the tokenizer only for new ones, in batches of limited size. The store is limited by
+its bytes: units that were not used for long go first, and long units, such as passages
+of scripts without spaces, are never kept.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import Any
 
-MAX_UNITS = 400_000
+STORE_BYTES = 160 << 20
+MAX_KEPT_CHARS = 100
 BATCH_BYTES = 1 << 20
 GROUP_CHARS = 4 << 20
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _TWO_SPACES = re.compile(r" (?:\s|\Z)")
 _AFTER_WORD = re.compile("(?<=[^ ▁]) (?!\\Z)")
+_BETWEEN_WORDS = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 
 def kept_by_worker(key: tuple, make: Callable[[], Any]) -> Any:
@@ -53,35 +56,60 @@ def piece_units(text: str) -> list[str]:
     return text.split(" ")
 
 
-class UnitStore(dict):
-    """Encoding of each unit met so far."""
+def common_units(text: str) -> list[str]:
+    """Split at single spaces between words, where both kinds of tokenizer begin a new token; none for empty texts."""
+    if "▁" in text or text[:1] == " " or _TWO_SPACES.search(text):
+        return _BETWEEN_WORDS.split(text)
+    return text.split(" ") if text else []
 
-    def __init__(self, encode: Callable[[list[str]], list], max_units: int = MAX_UNITS):
-        super().__init__()
-        self.encode, self.max_units = encode, max_units
+
+class UnitStore:
+    """Encoding of each unit met lately.
+
+    Once half of ``max_bytes`` is filled, all units become old, and the old ones not used
+    since the last such moment are dropped. ``size`` gives the bytes of an encoding.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list], size: Callable[[Any], int] = len, max_bytes: int = STORE_BYTES):
+        self.encode, self.size, self.max_bytes = encode, size, max_bytes
+        self.recent: dict[str, Any] = {}
+        self.old: dict[str, Any] = {}
+        self.held = 0
 
     def encoded(self, texts: list[list[str]]) -> list[list]:
         """Encodings of the units of each text; unknown ones are encoded first, in batches of limited size."""
         units = [unit for text in texts for unit in text]
-        found = list(map(self.get, units))
+        found = list(map(self.recent.get, units))
         missing = {unit for unit, known in zip(units, found) if known is None}
         if missing:
-            if len(self) + len(missing) > self.max_units:
-                self.clear()
-                missing = set(units)
-            batch, held = [], 0
-            for unit in missing:
-                batch.append(unit)
-                held += len(unit)
-                if held >= BATCH_BYTES:
-                    self.update(zip(batch, self.encode(batch)))
-                    batch, held = [], 0
-            if batch:
-                self.update(zip(batch, self.encode(batch)))
-            found = list(map(self.__getitem__, units))
+            self._add(missing)
+            found = list(map(self.recent.__getitem__, units))
+            self._make_room(missing)
         ends = list(accumulate(map(len, texts), initial=0))
         return [found[a:b] for a, b in zip(ends, ends[1:])]
 
+    def _add(self, units: set[str]) -> None:
+        known = self.old.keys() & units
+        self.recent.update((unit, self.old[unit]) for unit in known)
+        batch, held = [], 0
+        for unit in units - known:
+            batch.append(unit)
+            held += len(unit)
+            if held >= BATCH_BYTES:
+                self.recent.update(zip(batch, self.encode(batch)))
+                batch, held = [], 0
+        if batch:
+            self.recent.update(zip(batch, self.encode(batch)))
+
+    def _make_room(self, added: set[str]) -> None:
+        for unit in [unit for unit in added if len(unit) > MAX_KEPT_CHARS]:
+            added.remove(unit)
+            del self.recent[unit]
+        # An entry costs about 200 bytes besides its unit and encoding.
+        self.held += sum(200 + len(unit) + self.size(self.recent[unit]) for unit in added)
+        if self.held > self.max_bytes // 2:
+            self.old, self.recent, self.held = self.recent, {}, 0
+
 
 def grouped_by_size(texts: list[str | None], group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
     """Consecutive texts in lists of about equal size; NULL becomes empty."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -74,3 +74,63 @@ def dedup_lines(rows: list[tuple]) -> dict:
             seen.add(window)
         out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
+
+
+def align_tokens(rows: list[tuple], byte_bpe: str, piece_model: str) -> list[tuple]:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) by comparing all pairs of tokens of a text."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    first = Tokenizer.from_file(byte_bpe)
+    first.encode_special_tokens = True
+    second = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    # The printable characters of byte-level BPE, in the order of their bytes.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    texts, pairs = [], Counter()
+    for doc_id, text in rows:
+        whole = f" {text}".encode()
+        a = [(i, bytes(byte_of[c] for c in first.id_to_token(i))) for i in first.encode(f" {text}", add_special_tokens=False).ids]
+        pieces = [(i, second.id_to_piece(i)) for i in second.encode(text or "")]
+        b = [(i, bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()) for i, p in pieces]
+        if not text or b"".join(x for _, x in a) != whole or b"".join(x for _, x in b) != whole:
+            a = b = []
+        spans = []
+        for tokens in (a, b):
+            end, found = 0, []
+            for i, spelled in tokens:
+                found.append((i, end, end + len(spelled)))
+                end += len(spelled)
+            spans.append(found)
+        cuts = sorted({e for _, _, e in spans[0]} & {e for _, _, e in spans[1]})
+        groups = []
+        for low, high in zip([0, *cuts], cuts):
+            groups.append("|".join(",".join(str(i) for i, s, e in side if low <= s and e <= high) for side in spans))
+        links = [(i, j) for i, s, e in spans[0] for j, s2, e2 in spans[1] if s < e2 and s2 < e]
+        pairs.update(links)
+        texts.append((doc_id, len(a), len(b), links, groups))
+    highest: dict = defaultdict(int)
+    for (_, j), n in pairs.items():
+        highest[j] = max(highest[j], n)
+    return [
+        (
+            doc_id, n_a, n_b, len(groups), len(links), sum(pairs[x] == highest[x[1]] for x in links), sum(pairs[x] for x in links),
+            hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "",
+        )
+        for doc_id, n_a, n_b, links, groups in texts
+    ]
+
+
+def hard_negatives(rows: list[tuple], is_anchor, keep: tuple[int, int] = (5, 3)) -> list[tuple]:
+    """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) by scoring all pairs; ids are distinct."""
+    finite = lambda v: v is not None and all(x is not None and abs(x) < float("inf") for x in v)
+    rows = [(i, [int(256 * x // 1) for x in v], label) for i, v, label in rows if i is not None and label is not None and finite(v)]
+    out = []
+    for anchor, vector, label in rows:
+        if not is_anchor(anchor):
+            continue
+        scored = sorted((-sum(x * y for x, y in zip(vector, v)), i, other == label) for i, v, other in rows if i != anchor)
+        for score, positive, _ in [s for s in scored if s[2]][: keep[0]]:
+            fits = [s for s in scored if not s[2] and 50 * -score <= 100 * -s[0] <= 95 * -score]
+            out += [(anchor, positive, k + 1, i, -score, -s) for k, (s, i, _) in enumerate(fits[: keep[1]])]
+    return out
