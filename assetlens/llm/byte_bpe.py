@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
+from array import array
 
 # Byte-level BPE writes each byte as one printable character: printable Latin-1
 # characters stand for themselves, the others for the characters from U+0100 on.
@@ -16,7 +16,7 @@ STOPS = ".,"
 
 def encode_texts(library, texts: list[str]) -> list[bytes]:
     """Ids of each text as 32-bit integers."""
-    return [np.array(e.ids, "<i4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    return [array("i", e.ids).tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
 def encode_words(library, units: list[str]) -> list[bytes]:
@@ -27,14 +27,14 @@ def encode_words(library, units: list[str]) -> list[bytes]:
     take the whole way through the library.
     """
     merge = library.model.tokenize
-    stops = {stop: np.array([t.id for t in merge(stop)], "<i4").tobytes() for stop in STOPS}
+    stops = {stop: array("i", [t.id for t in merge(stop)]).tobytes() for stop in STOPS}
     found: list[bytes | None] = []
     for unit in units:
         stop = stops.get(unit[-1:], b"")
         word = unit[:-1] if stop else unit
         if word.isalpha():
             spelled = word if word.isascii() else word.encode().decode("latin-1").translate(CHAR_OF_BYTE)
-            found.append(np.array([t.id for t in merge(SPACE + spelled)], "<i4").tobytes() + stop)
+            found.append(array("i", [t.id for t in merge(SPACE + spelled)]).tobytes() + stop)
         else:
             found.append(None)
     others = [i for i, ids in enumerate(found) if ids is None]

@@ -171,7 +171,7 @@ def frequent_shingles(docs: DataFrame, n_words: int, n_docs: int, text_col: str
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in grouped_by_size(batch.column(0).to_pylist()):
+            for texts in grouped_by_size(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(texts, n_words)[0].view(np.int64))], ["shingle"])
 
     sample = docs.select(text_of(text_col).alias("text")).sample(min(1.0, SAMPLE_DOCS / max(1, n_docs)), seed=7)
@@ -194,7 +194,7 @@ def jaccard_groups(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(2).to_pylist()):
+            for texts in grouped_by_size(batch.column(2)):
                 values, begins = shingle_sets(texts, n_words)
                 usual = np.isin(values, frequent)
                 mixed = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -24,6 +24,7 @@ from assetlens.llm import (
     token_alignment,
     token_counts,
     token_files,
+    toxicity,
 )
 from assetlens.llm.common import stored
 from assetlens.session import scratch_path
@@ -96,3 +97,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers cover the same bytes of each document."""
     files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
     return token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from two thirds of the labels."""
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

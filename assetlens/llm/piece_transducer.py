@@ -146,7 +146,7 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
         machine, known = kept_by_worker(("pieces", model), make_machine)
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(1).to_pylist()):
+            for texts in grouped_by_size(batch.column(1)):
                 rows = list(map(b"".join, known.encoded([piece_units(text) if text else [] for text in texts])))
                 offsets = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows])])
                 ids = np.frombuffer(b"".join(rows), "<i4")

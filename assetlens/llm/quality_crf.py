@@ -175,7 +175,7 @@ def quality_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [field.score(texts) for texts in grouped_by_size(batch.column(1).to_pylist())]
+            scores = [field.score(texts) for texts in grouped_by_size(batch.column(1))]
             found = pa.array(np.concatenate(scores) if scores else [], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "score"])
 

@@ -63,7 +63,7 @@ def _find_anchors(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(1).to_pylist()):
+            for texts in grouped_by_size(batch.column(1)):
                 found = anchors([t.encode() for t in texts], length)
                 keys = batch.column(0).slice(at, len(texts)).take(pa.array(found["text"]))
                 numbers = [pa.array(found[c], t) for c, t in _ANCHOR_TYPES.items()]

@@ -151,13 +151,13 @@ def _aligned(docs: DataFrame, byte_bpe: str, piece_model: str, id_col: str, text
     """Numbers and digest of each text's groups, and its ``links`` as first id * 2^32 + second id."""
 
     def make_store() -> UnitStore:
-        return UnitStore(Aligner(byte_bpe, piece_model).align, lambda found: 150 + sum(map(len, found)))
+        return UnitStore(Aligner(byte_bpe, piece_model).align, lambda found: 200 + sum(map(len, found)))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_by_worker(("alignment", byte_bpe, piece_model), make_store)
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(1).to_pylist(), 1 << 20):
+            for texts in grouped_by_size(batch.column(1)):
                 numbers, links, digests = [], [], []
                 for found in known.encoded([common_units(text) for text in texts]):
                     if found and all(found):

@@ -32,7 +32,7 @@ def token_counts(
         known = kept_by_worker(("token counts", model), make_store)
         for batch in batches:
             counts = []
-            for texts in grouped_by_size(batch.column(1).to_pylist()):
+            for texts in grouped_by_size(batch.column(1)):
                 counts += map(sum, known.encoded([piece_units(text) for text in texts]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]

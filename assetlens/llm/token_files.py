@@ -52,7 +52,7 @@ def write_token_files(
         end, position = np.array([end_id], "<i4").tobytes(), 0
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(2).to_pylist()):
+            for texts in grouped_by_size(batch.column(2)):
                 split = [byte_bpe_units(text) for text in texts]
                 starts = first.encoded([units[:1] for units in split])
                 onward = later.encoded([units[1:] for units in split])

@@ -14,10 +14,12 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import Any
 
-STORE_BYTES = 160 << 20
+import pyarrow as pa
+
+STORE_BYTES = 96 << 20
 MAX_KEPT_CHARS = 100
 BATCH_BYTES = 1 << 20
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _TWO_SPACES = re.compile(r" (?:\s|\Z)")
@@ -80,10 +82,12 @@ class UnitStore:
         """Encodings of the units of each text; unknown ones are encoded first, in batches of limited size."""
         units = [unit for text in texts for unit in text]
         found = list(map(self.recent.get, units))
-        missing = {unit for unit, known in zip(units, found) if known is None}
-        if missing:
+        places = [i for i, known in enumerate(found) if known is None]
+        if places:
+            missing = {units[i] for i in places}
             self._add(missing)
-            found = list(map(self.recent.__getitem__, units))
+            for i in places:
+                found[i] = self.recent[units[i]]
             self._make_room(missing)
         ends = list(accumulate(map(len, texts), initial=0))
         return [found[a:b] for a, b in zip(ends, ends[1:])]
@@ -111,11 +115,11 @@ class UnitStore:
             self.old, self.recent, self.held = self.recent, {}, 0
 
 
-def grouped_by_size(texts: list[str | None], group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+def grouped_by_size(texts: pa.Array, group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
     """Consecutive texts in lists of about equal size; NULL becomes empty."""
     group, held = [], 0
     for text in texts:
-        group.append(text or "")
+        group.append(text.as_py() or "")
         held += len(group[-1])
         if held >= group_chars:
             yield group
