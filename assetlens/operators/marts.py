@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetlens.functions.money import COMPUTED, total
 from assetlens.operators.joins import skew_safe_join
 from assetlens.schemas import ACTIVE_STATUSES, LABEL_GHOST, LABEL_MISMATCH, LABEL_UNKNOWN_ASSET
 
@@ -18,7 +19,7 @@ def mart_overview(assets_clean: DataFrame, audit: DataFrame) -> DataFrame:
     assets = assets_clean.agg(
         F.count(F.lit(1)).cast("bigint").alias("asset_count"),
         F.count_if(F.col("asset_status").isin(*ACTIVE_STATUSES)).cast("bigint").alias("active_count"),
-        F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)).alias("purchase_total"),
+        total("purchase_price_usd").alias("purchase_total"),
         F.lit(0).alias("_k"),
     )
     share = audit.agg(
@@ -42,7 +43,7 @@ def mart_lifecycle(assets_clean: DataFrame, as_of: str) -> DataFrame:
     age = F.floor(F.datediff(F.to_date(F.lit(as_of)), F.col("purchase_date")) / F.lit(365)).cast("int")
     return assets_clean.groupBy("device_category", "manufacturer", age.alias("age_years")).agg(
         F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)).alias("cost"),
+        total("purchase_price_usd").alias("cost"),
     )
 
 
@@ -72,7 +73,7 @@ def mart_assignment(assets_clean: DataFrame, employees_clean: DataFrame) -> Data
     joined = skew_safe_join(a, e, "Assigned_To_ID", "Employee_ID", "inner")
     return joined.groupBy("department", "Employee_ID").agg(
         F.count(F.lit(1)).cast("bigint").alias("assets"),
-        F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)).alias("cost"),
+        total("purchase_price_usd").alias("cost"),
     )
 
 
@@ -94,7 +95,7 @@ def warranty_expiry(assets_clean: DataFrame, as_of: str, horizon_days: int = 90)
             (F.col("warranty_end_date") >= day) & (F.col("warranty_end_date") < F.date_add(day, horizon_days))
         ).cast("bigint").alias("warranty_expiring"),
         F.count_if(ended).cast("bigint").alias("support_ended"),
-        F.coalesce(F.sum(F.when(ended, F.col("replacement_cost"))), F.lit(0.0)).alias("replacement_at_risk"),
+        total(F.when(ended, F.col("replacement_cost"))).alias("replacement_at_risk"),
     )
 
 
@@ -118,7 +119,7 @@ def replacement_forecast(assets_clean: DataFrame, as_of: str, quarters: int = 8)
     )
     return due.groupBy("device_category", F.trunc("eol_date", "quarter").alias("quarter_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("assets"),
-        F.coalesce(F.sum("replacement_cost"), F.lit(0.0)).alias("replacement_cost"),
+        total("replacement_cost").alias("replacement_cost"),
     )
 
 
@@ -149,9 +150,9 @@ def depreciation_schedule(assets: DataFrame, last_year: int) -> DataFrame:
         .groupBy("device_category", "year")
         .agg(
             F.count(F.lit(1)).alias("assets"),
-            F.sum(price).alias("purchase_value"),
-            F.sum(before - F.col("_book")).alias("depreciation"),
-            F.sum("_book").alias("book_value"),
+            total(price).alias("purchase_value"),
+            total(before - F.col("_book"), COMPUTED).alias("depreciation"),
+            total("_book", COMPUTED).alias("book_value"),
         )
     )
 

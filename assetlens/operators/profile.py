@@ -93,52 +93,43 @@ def issue_preview(flagged: DataFrame, n: int = 5) -> DataFrame:
     """The first n missing-enrollment and ghost-device rows.
 
     Ordered by serial, then user, then status, byte order with NULL last;
-    ``rank`` numbers them 1..n per finding.
+    ``rank`` numbers them 1..n per finding. No row has both findings, so one pass
+    over the merged rows gives both, and each task hands on n rows of each at most.
     """
-
-    def first(where: str, finding: str, user_col: str) -> DataFrame:
-        rows = flagged.where(where).select(
-            "serial_number", "asset_status", F.col(user_col).alias("user")
-        )
-        order = [F.asc_nulls_last("serial_number"), F.asc_nulls_last("user"), F.asc_nulls_last("asset_status")]
-        top = rows.orderBy(*order).limit(n)
-        return top.select(
-            F.lit(finding).alias("finding"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            "serial_number",
-            "asset_status",
-            "user",
-        )
-
-    return first("is_missing", "missing", "Assigned_To_ID").unionByName(first("is_ghost", "ghost", "Primary_User"))
+    missing = F.col("is_missing")
+    found = flagged.where(missing | F.col("is_ghost")).select(
+        F.when(missing, F.lit("missing")).otherwise(F.lit("ghost")).alias("finding"),
+        "serial_number",
+        "asset_status",
+        F.when(missing, F.col("Assigned_To_ID")).otherwise(F.col("Primary_User")).alias("user"),
+    )
+    order = [F.asc_nulls_last(c) for c in ("serial_number", "user", "asset_status")]
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("finding").orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= n).select("finding", "rank", "serial_number", "asset_status", "user")
 
 
 TOTAL_ASSETS = "Total Assets Evaluated"
 TOTAL_ENROLLMENT = "Total Enrollment Records"
 FINDING_ISSUES = (
-    ("Missing Enrollment", "is_missing", True),
-    ("Ghost Devices", "is_ghost", True),
-    ("Mismatch User", "is_mismatch", False),
-    ("Virtual Employee", "is_virtual", False),
+    ("Missing Enrollment", "missing", True),
+    ("Ghost Devices", "ghost", True),
+    ("Mismatch User", "mismatch", False),
+    ("Virtual Employee", "virtual", False),
 )
 
 
-def issue_summary(assets_clean: DataFrame, enrollment: DataFrame, flagged: DataFrame) -> DataFrame:
+def issue_summary(assets_clean: DataFrame, enrollment: DataFrame, departments: DataFrame) -> DataFrame:
     """Six rows (issue, count, pct): the two totals and the four findings.
 
+    ``departments`` holds :func:`assetlens.operators.finding_totals.totals_by_department`.
     Findings overlap, so one row may count several times. Missing and ghost get
     ``pct`` = 100 * count / assets, one decimal, half to even; NULL without assets.
-    Each input is aggregated once; the six result rows meet in a tiny union.
     """
-    findings = flagged.agg(
+    findings = departments.agg(
         F.array(
             *[
-                F.struct(
-                    F.lit(issue).alias("issue"),
-                    F.count_if(flag).cast("bigint").alias("count"),
-                    F.lit(with_pct).alias("with_pct"),
-                )
-                for issue, flag, with_pct in FINDING_ISSUES
+                F.struct(F.lit(issue).alias("issue"), F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias("count"), F.lit(with_pct).alias("with_pct"))
+                for issue, c, with_pct in FINDING_ISSUES
             ]
         ).alias("f")
     ).select(F.explode("f").alias("f")).select("f.*")
@@ -154,30 +145,21 @@ def issue_summary(assets_clean: DataFrame, enrollment: DataFrame, flagged: DataF
     return rows.select("issue", "count", F.when(F.col("with_pct"), pct).alias("pct"))
 
 
-def department_investment(attached: DataFrame) -> DataFrame:
+def department_investment(departments: DataFrame) -> DataFrame:
     """(department, asset_count, total_investment_usd) per owner department.
 
-    Rows with a NULL department are dropped; ``asset_count`` counts non-NULL
-    serials and the total sums non-NULL prices (0 when none). Pairings count as
-    they occur, so an asset enrolled twice counts twice. Largest count first.
+    ``departments`` is as for :func:`issue_summary`. A NULL department is dropped;
+    ``asset_count`` counts non-NULL serials and the total sums known prices (0 when
+    none). Pairings count as they occur, so an asset enrolled twice counts twice.
+    Largest count first.
     """
     return (
-        attached.where(F.col("department").isNotNull())
-        .groupBy("department")
-        .agg(
-            F.count("serial_number").cast("bigint").alias("asset_count"),
-            F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)).alias("total_investment_usd"),
-        )
+        departments.where(F.col("department").isNotNull())
+        .select("department", F.col("serials").alias("asset_count"), F.col("price").alias("total_investment_usd"))
         .orderBy(F.desc("asset_count"), F.asc("department"))
     )
 
 
-def owner_findings_by_department(flagged: DataFrame) -> DataFrame:
+def owner_findings_by_department(departments: DataFrame) -> DataFrame:
     """(department, rows, missing, ghost, mismatch, virtual) per owner department, NULL included."""
-    return flagged.groupBy("department").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if("is_missing").cast("bigint").alias("missing"),
-        F.count_if("is_ghost").cast("bigint").alias("ghost"),
-        F.count_if("is_mismatch").cast("bigint").alias("mismatch"),
-        F.count_if("is_virtual").cast("bigint").alias("virtual"),
-    )
+    return departments.select("department", "rows", "missing", "ghost", "mismatch", "virtual")

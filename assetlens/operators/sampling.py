@@ -377,6 +377,19 @@ def allocate_quota(df: DataFrame, profiles, columns, seed: int, n: int | None =
     return picked.select(*keep, *[F.col(f"_profile.{c}").alias(c) for c in columns])
 
 
+def observed_profiles(df: DataFrame, columns, max_profiles: int = 1000) -> list[tuple[Fraction, tuple]]:
+    """(share of the rows, values) of each distinct value tuple of ``columns``, most frequent first.
+
+    For columns with few values each; more than ``max_profiles`` tuples are an error.
+    """
+    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.orderBy(F.desc("_rows"), *columns).limit(max_profiles + 1).collect()
+    if len(found) > max_profiles:
+        raise ValueError(f"{list(columns)} hold more than {max_profiles} different profiles")
+    n = sum(row["_rows"] for row in found)
+    return [(Fraction(row["_rows"], n), tuple(row[c] for c in columns)) for row in found]
+
+
 def spread_evenly(df: DataFrame, columns, seed: int, salt: str = "spread") -> DataFrame:
     """Deal the distinct value tuples of ``columns`` evenly over the rows, in random order.
 

@@ -6,8 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import distribution, profile, reconcile, sampling
-from assetlens.schemas import FEED_PROFILES
+from assetlens.operators import distribution, finding_totals, profile, reconcile, sampling
 from assetlens.session import shared_dir
 
 
@@ -16,8 +15,8 @@ def data_quality_analysis(spark: SparkSession, frames: dict, source: str, echo=p
 
     ``frames`` holds trf_assets, stg_enrollment and trf_employees (from the
     catalog, or lower-cased raw CSV extracts; names resolve either way).
-    Small results are echoed; the merged frame is persisted because every
-    finding and the department breakdown read it. Returns the issue summary.
+    Small results are echoed; the department totals are kept, as two reports read
+    them. Returns the issue summary.
     """
     assets, enrollment, employees = frames["trf_assets"], frames["stg_enrollment"], frames["trf_employees"]
     echo(f"tables loaded from: {source}")
@@ -32,14 +31,13 @@ def data_quality_analysis(spark: SparkSession, frames: dict, source: str, echo=p
     echo(profile.top_priced(assets).collect())
     merged = reconcile.merge_with_presence(assets, enrollment)
     attached = reconcile.attach_owner(merged, employees, owner_source=assets)
-    flagged = reconcile.flag_findings(attached, employees, user_source=enrollment).persist(StorageLevel.MEMORY_AND_DISK)
+    echo(profile.issue_preview(reconcile.flag_findings(attached)).collect())
+    departments = finding_totals.totals_by_department(assets, enrollment, employees).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        echo(profile.issue_preview(flagged).collect())
-        echo(profile.department_investment(flagged).collect())
-        summary = profile.issue_summary(assets, enrollment, flagged)
-        rows = summary.collect()
+        echo(profile.department_investment(departments).collect())
+        rows = profile.issue_summary(assets, enrollment, departments).collect()
     finally:
-        flagged.unpersist()
+        departments.unpersist()
     echo(rows)
     return spark.createDataFrame(rows, "issue string, count bigint, pct double")
 
@@ -60,7 +58,7 @@ def planted_counts(assets_clean: DataFrame, feed_rows: int, active_frac=0.97, in
 
 
 def closed_loop_check(
-    spark: SparkSession, assets_clean: DataFrame, employees_clean: DataFrame, seed: int, profiles=None
+    spark: SparkSession, assets_clean: DataFrame, employees_clean: DataFrame, seed: int, profiles
 ) -> DataFrame:
     """Plant faults in a feed derived from the register, audit it, compare counts.
 
@@ -68,7 +66,6 @@ def closed_loop_check(
     found from the notebook findings on the built feed (missing, ghost,
     mismatch, virtual), which may exceed planted counts.
     """
-    profiles = profiles or FEED_PROFILES
     feed, planted = sampling.inject_faults(assets_clean, employees_clean, "Employee_ID", seed, profiles)
     shared_dir(spark)
     feed = feed.checkpoint()

@@ -193,7 +193,7 @@ UNION ALL SELECT 'Virtual Employee', CAST(v AS BIGINT), NULL FROM f"""
 
 DEPARTMENT_INVESTMENT_SQL = _with(CLEAN_TABLES, MERGED) + """
 SELECT department, CAST(count(serial_number) AS BIGINT) AS asset_count,
-    coalesce(sum(purchase_price_usd), 0.0) AS total_investment_usd
+    coalesce(CAST(sum(CAST(purchase_price_usd AS DECIMAL(18, 4))) AS DOUBLE), 0.0) AS total_investment_usd
 FROM attached WHERE department IS NOT NULL GROUP BY department"""
 
 OWNER_FINDINGS_SQL = _with(CLEAN_TABLES, MERGED) + """
@@ -288,7 +288,7 @@ CSV_ENROLLMENT_SQL = _csv_read("stg_enrollment", ENROLLMENT_COLUMNS, booleans=("
 MART_OVERVIEW_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM trf_assets) AS asset_count,
     (SELECT CAST(count(*) AS BIGINT) FROM trf_assets WHERE asset_status IN ('In_Use', 'Under_Maintenance')) AS active_count,
-    (SELECT coalesce(sum(purchase_price_usd), 0.0) FROM trf_assets) AS purchase_total,
+    (SELECT coalesce(CAST(sum(CAST(purchase_price_usd AS DECIMAL(18, 4))) AS DOUBLE), 0.0) FROM trf_assets) AS purchase_total,
     (SELECT CASE WHEN count(*) > 0 THEN count_if(starts_with(audit_status, 'Healthy')) / count(*) END
      FROM fct_assets_audit) AS healthy_share"""
 
@@ -300,7 +300,7 @@ FROM fct_assets_audit GROUP BY device_category, audit_status"""
 MART_LIFECYCLE_SQL = _with(CLEAN_TABLES) + """
 SELECT device_category, manufacturer,
     CAST(floor(date_diff('day', purchase_date, DATE '2027-01-01') / 365) AS INTEGER) AS age_years,
-    CAST(count(*) AS BIGINT) AS count, coalesce(sum(purchase_price_usd), 0.0) AS cost
+    CAST(count(*) AS BIGINT) AS count, coalesce(CAST(sum(CAST(purchase_price_usd AS DECIMAL(18, 4))) AS DOUBLE), 0.0) AS cost
 FROM trf_assets GROUP BY ALL"""
 
 MART_ENROLLMENT_SQL = _with(CLEAN_TABLES, AUDIT_FACT) + """
@@ -311,7 +311,7 @@ SELECT Entra_Join_Type, OS, CAST(count(*) AS BIGINT) AS devices,
 FROM fct_assets_audit WHERE enrolled GROUP BY ALL"""
 
 MART_ASSIGNMENT_SQL = _with(CLEAN_TABLES) + """
-SELECT e.department, e.Employee_ID, CAST(count(*) AS BIGINT) AS assets, coalesce(sum(a.purchase_price_usd), 0.0) AS cost
+SELECT e.department, e.Employee_ID, CAST(count(*) AS BIGINT) AS assets, coalesce(CAST(sum(CAST(a.purchase_price_usd AS DECIMAL(18, 4))) AS DOUBLE), 0.0) AS cost
 FROM trf_assets a JOIN trf_employees e ON a.Assigned_To_ID = e.Employee_ID GROUP BY ALL"""
 
 
@@ -430,7 +430,7 @@ SELECT device_category, Campus, CAST(count(*) AS BIGINT) AS active_assets,
     CAST(count(*) FILTER (WHERE warranty_end_date >= DATE '2027-01-01'
         AND warranty_end_date < DATE '2027-01-01' + INTERVAL 90 DAY) AS BIGINT) AS warranty_expiring,
     CAST(count(*) FILTER (WHERE eos_date < DATE '2027-01-01') AS BIGINT) AS support_ended,
-    coalesce(sum(CASE WHEN eos_date < DATE '2027-01-01' THEN replacement_cost END), 0.0) AS replacement_at_risk
+    coalesce(CAST(sum(CAST(CASE WHEN eos_date < DATE '2027-01-01' THEN replacement_cost END AS DECIMAL(18, 4))) AS DOUBLE), 0.0) AS replacement_at_risk
 FROM trf_assets WHERE asset_status IN ('In_Use', 'Under_Maintenance') GROUP BY ALL"""
 
 MULTI_DEVICE_OWNERS_SQL = _with(CLEAN_TABLES) + """,
@@ -447,7 +447,7 @@ due AS (SELECT DISTINCT asset_id, device_category, eol_date, replacement_cost FR
         WHERE asset_status IN ('In_Use', 'Under_Maintenance')
           AND eol_date >= DATE '2027-01-01' AND eol_date < DATE '2029-01-01')
 SELECT device_category, CAST(date_trunc('quarter', eol_date) AS DATE) AS quarter_start,
-    CAST(count(*) AS BIGINT) AS assets, coalesce(sum(replacement_cost), 0.0) AS replacement_cost
+    CAST(count(*) AS BIGINT) AS assets, coalesce(CAST(sum(CAST(replacement_cost AS DECIMAL(18, 4))) AS DOUBLE), 0.0) AS replacement_cost
 FROM due GROUP BY ALL"""
 
 DEPRECIATION_SCHEDULE_SQL = _with(CLEAN_TABLES) + """
@@ -459,8 +459,9 @@ yearly AS (
         price * greatest(0, 1 - rate * date_diff('day', bought_on, make_date(y, 12, 31)) / 365) AS book,
         price * greatest(0, 1 - rate * date_diff('day', bought_on, make_date(y - 1, 12, 31)) / 365) AS book_before
     FROM bought, range(1900, 2027) years(y) WHERE y >= year(bought_on))
-SELECT device_category, CAST(year AS INTEGER) AS year, count(*) AS assets, sum(price) AS purchase_value,
-    sum(CASE WHEN year(bought_on) = year THEN price ELSE book_before END - book) AS depreciation, sum(book) AS book_value
+SELECT device_category, CAST(year AS INTEGER) AS year, count(*) AS assets, CAST(sum(CAST(price AS DECIMAL(18, 4))) AS DOUBLE) AS purchase_value,
+    CAST(sum(CAST(CASE WHEN year(bought_on) = year THEN price ELSE book_before END - book AS DECIMAL(28, 10))) AS DOUBLE) AS depreciation,
+    CAST(sum(CAST(book AS DECIMAL(28, 10))) AS DOUBLE) AS book_value
 FROM yearly GROUP BY ALL"""
 
 DEVICE_CUSTODY_SQL = """

@@ -13,7 +13,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import checkins, clean, distribution, marts, profile, reconcile, sampling
+from assetlens.operators import checkins, clean, distribution, finding_totals, marts, profile, reconcile, sampling
 from assetlens.plans import analysis, refresh
 from assetlens.schemas import (
     ACTIVE_STATUSES,
@@ -22,7 +22,6 @@ from assetlens.schemas import (
     ENROLLMENT_PROFILE_COLUMNS,
     JOIN_DATE_RANGE,
     STG_ENROLLMENT_SCHEMA,
-    FEED_PROFILES,
 )
 from assetlens.session import scratch_path
 from assetlens.sources import csv as csvsrc
@@ -147,18 +146,21 @@ def virtual_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals and the four findings with percentages of all assets."""
-    t, assets, flagged = _flagged(spark, tables_dir)
-    return profile.issue_summary(assets, t.stg_enrollment, flagged)
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    departments = finding_totals.totals_by_department(assets, enrollment, employees)
+    return profile.issue_summary(assets, enrollment, departments)
 
 
 def department_investment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Asset count and purchase total per owner department."""
-    return profile.department_investment(_attached(spark, tables_dir)[3])
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    return profile.department_investment(finding_totals.totals_by_department(assets, enrollment, employees))
 
 
 def owner_findings_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four findings counted per owner department."""
-    return profile.owner_findings_by_department(_flagged(spark, tables_dir)[2])
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    return profile.owner_findings_by_department(finding_totals.totals_by_department(assets, enrollment, employees))
 
 
 def issue_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,12 +280,13 @@ def allocate_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An enrollment feed with planted faults derived from the asset register.
 
-    The record of which rows were planted with which fault is written as the
+    Device attributes are spread as the current enrollment export has them. The record of which rows were planted with which fault is written as the
     ``planted_faults`` table.
     """
     t = load_tables(spark, tables_dir)
+    profiles = sampling.observed_profiles(t.stg_enrollment, ENROLLMENT_PROFILE_COLUMNS)
     feed, planted = sampling.inject_faults(
-        clean.clean_assets(t.stg_assets), t.dim_employees, "Employee_ID", SEED, FEED_PROFILES
+        clean.clean_assets(t.stg_assets), t.dim_employees, "Employee_ID", SEED, profiles
     )
     replace_table(spark, "planted_faults", planted)
     return feed
@@ -291,10 +294,9 @@ def inject_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closed_loop_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planted against found fault counts on an injected feed."""
-    t = load_tables(spark, tables_dir)
-    return analysis.closed_loop_check(
-        spark, clean.clean_assets(t.stg_assets), clean.clean_employees(t.dim_employees), SEED
-    )
+    assets, employees, enrollment = _clean_three(spark, tables_dir)
+    profiles = sampling.observed_profiles(enrollment, ENROLLMENT_PROFILE_COLUMNS)
+    return analysis.closed_loop_check(spark, assets, employees, SEED, profiles)
 
 
 def audit_findings_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

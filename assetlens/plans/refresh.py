@@ -14,7 +14,6 @@ from assetlens.operators import clean, marts, profile, reconcile
 from assetlens.schemas import RAW_SCHEMAS
 from assetlens.sources.catalog import publish_lasting_view, publish_sql_view, qualified, replace_table, staging_refresh
 
-REPORT_TABLES = ("trf_assets", "stg_enrollment", "trf_employees")
 AUDIT_VIEW = "fct_assets_audit"
 
 
@@ -100,29 +99,19 @@ def inventory_report(tables: list[tuple[str, DataFrame]], audit: DataFrame, audi
     return reduce(DataFrame.unionByName, [schema, rows, nulls, audit_rows])
 
 
-def format_inventory_report(report: DataFrame, table_order=REPORT_TABLES) -> str:
-    """The report as text in table order, audit last. The report has a bounded
-    number of rows (columns and labels), so it is fetched whole."""
-    rows = report.collect()
-    out = ["DATABASE INVENTORY REPORT"]
-    for table in table_order:
-        out.append(f"\n[TABLE: {table.upper()}]")
-        mine = [r for r in rows if r["table_name"] == table]
-        out.append("Schema:")
-        for r in sorted((r for r in mine if r["section"] == "schema"), key=lambda r: r["position"]):
-            out.append(f"  {r['position']:>3} {r['item']:<28} {r['data_type']}")
-        total = [r["value"] for r in mine if r["section"] == "rows"]
-        out.append(f"Total records: {total[0] if total else 0}")
-        nulls = [r for r in mine if r["section"] == "nulls"]
-        if nulls:
-            out.append("Columns with NULLs:")
-            out.extend(f"  {r['item']:<28} {r['value']}" for r in sorted(nulls, key=lambda r: r["item"]))
-        else:
-            out.append("No NULLs.")
-    out.append("\nAUDIT STATUS SUMMARY")
-    for r in sorted((r for r in rows if r["section"] == "audit"), key=lambda r: r["item"]):
-        out.append(f"  {r['item']:<36} {r['value']}")
-    return "\n".join(out)
+def format_inventory_report(report: DataFrame) -> str:
+    """The report as text: a line for each table, column and audit status. It has few rows and is fetched whole."""
+    found = {(r["section"], r["table_name"], r["item"]): r for r in report.collect()}
+    lines = []
+    for (section, table, _), row in found.items():
+        if section == "rows":
+            columns = sorted((r for (s, t, _), r in found.items() if s == "schema" and t == table), key=lambda r: r["position"])
+            lines.append(f"{table}: {row['value']:,} rows, {len(columns)} columns")
+            for column in columns:
+                missing = found.get(("nulls", table, column["item"]))
+                lines.append(f"    {column['item']} ({column['data_type']})" + (f", {missing['value']:,} missing" if missing else ""))
+    outcomes = sorted((r for (section, _, _), r in found.items() if section == "audit"), key=lambda r: -r["value"])
+    return "\n".join([*lines, *[f"{r['value']:>12,}  {r['item']}" for r in outcomes]])
 
 
 def catalog_report_tables(spark: SparkSession, enrollment_table: str = "stg_enrollment") -> list[tuple[str, DataFrame]]:

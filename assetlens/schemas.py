@@ -115,16 +115,6 @@ JOIN_DATE_RANGE = ("2020-01-01", "2025-01-01")
 # Id planted for an enrolled user that is on no roster.
 UNKNOWN_USER_SENTINEL = "NV-UNKNOWN"
 
-# A small mix of device profiles for test feeds: share of the rows, then the values of
-# ENROLLMENT_PROFILE_COLUMNS in order.
-FEED_PROFILES = (
-    (0.4, ("Azure AD Join", True, "Assigned", "Not Registered", "Windows 11")),
-    (0.25, ("Hybrid Azure AD Join", False, "Assigned", "Not Registered", "Windows 10")),
-    (0.2, ("Azure AD Join", False, "Not Registered", "Assigned", "MacOS")),
-    (0.145, ("Azure AD Register", False, "Not Assigned", "Not Registered", "Windows 11")),
-    (0.005, ("Azure AD Register", False, "Not Registered", "Not Registered", "MacOS")),
-)
-
 
 def engine_type_name(data_type: T.DataType) -> str:
     """Engine-neutral type name used by the schema report."""

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assetlens.sources.quoted_lines import csv_fields
+
 # Field texts read as missing values.
 NA_TOKENS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -21,13 +23,7 @@ NA_TOKENS = (
 )
 
 
-def _reader(spark: SparkSession, multiline: bool):
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "FAILFAST")
-    )
+PARSING = {"escape": '"', "mode": "FAILFAST"}
 
 
 def literal_path(path: str) -> str:
@@ -87,13 +83,17 @@ def typed_fields(raw: DataFrame, schema: T.StructType, na_tokens=NA_TOKENS) -> D
 def csv_text_scan(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """All fields of header CSV files as text.
 
-    ``multiline`` allows quoted line breaks, for which each file must be read by
-    one task. By default the files are searched for such fields first, and files
-    without any are split over many tasks.
+    ``multiline`` allows quoted line breaks. By default the files are searched for such
+    fields first. Large files are split over many tasks either way; finding the records
+    between quoted line breaks takes two more passes.
     """
     if multiline is None:
         multiline = has_line_breaks_in_fields(spark, path)
-    return _reader(spark, multiline).csv(path)
+    reader = spark.read.options(header=True, multiLine=multiline, **PARSING)
+    if not multiline:
+        return reader.csv(path)
+    names = [name.removesuffix("\r") for name in reader.csv(path).columns]
+    return csv_fields(spark, path, names, PARSING | {"multiLine": True})
 
 
 def csv_scan(

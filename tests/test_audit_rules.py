@@ -5,11 +5,13 @@ The rows are invented for the test: serials S01..S15 and employee ids NV-1..NV-4
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from assetlens.operators import clean, distribution, profile, reconcile
+from assetlens.operators import clean, distribution, finding_totals, profile, reconcile
 from assetlens.schemas import DIM_EMPLOYEES_SCHEMA, STG_ASSETS_SCHEMA, STG_ENROLLMENT_SCHEMA
 
 # asset_id, serial, category, status, owner, price
@@ -101,15 +103,15 @@ def _flagged(assets, enrollment, employees, **opts):
 
 def test_issue_summary_and_departments(frames):
     assets, enrollment, employees = frames
-    flagged = _flagged(assets, enrollment, employees)
-    summary = {r["issue"]: (r["count"], r["pct"]) for r in profile.issue_summary(assets, enrollment, flagged).collect()}
+    departments = finding_totals.totals_by_department(assets, enrollment, employees)
+    summary = {r["issue"]: (r["count"], r["pct"]) for r in profile.issue_summary(assets, enrollment, departments).collect()}
     assert summary["Missing Enrollment"] == (4, 26.7)
     assert summary["Ghost Devices"] == (2, 13.3)
     assert summary["Mismatch User"] == (7, None)
     assert summary["Virtual Employee"] == (5, None)
     assert summary["Total Assets Evaluated"] == (15, None)
     assert summary["Total Enrollment Records"] == (10, None)
-    depts = {r["department"]: (r["asset_count"], r["total_investment_usd"]) for r in profile.department_investment(flagged).collect()}
+    depts = {r["department"]: (r["asset_count"], r["total_investment_usd"]) for r in profile.department_investment(departments).collect()}
     assert depts == {"IT": (4, 4200.0), "HR": (3, 14900.0)}
 
 
@@ -143,7 +145,7 @@ def test_duplicate_enrollment_multiplies_pairs(spark, frames):
     extra = spark.createDataFrame([("S01", "NV-1", "Azure AD Join", False, "Assigned", "Assigned", "MacOS")], STG_ENROLLMENT_SCHEMA)
     more = enrollment.unionByName(extra)
     assert reconcile.reconcile_outer(assets, more).count() == 17
-    depts = {r["department"]: (r["asset_count"], r["total_investment_usd"]) for r in profile.department_investment(_flagged(assets, more, employees)).collect()}
+    depts = {r["department"]: (r["asset_count"], r["total_investment_usd"]) for r in profile.department_investment(finding_totals.totals_by_department(assets, more, employees)).collect()}
     assert depts["IT"] == (5, 5200.0)
 
 
@@ -158,6 +160,29 @@ def test_hot_key_paths_give_the_same_rows(frames):
     assert a == b
 
 
+def test_totals_equal_counting_the_merged_rows(spark, frames):
+    """Repeated rows, NULL serials on both sides, people listed twice or without id."""
+    rng = random.Random(6)
+    serials, people = [None, "DEFAULT", *[f"T{i}" for i in range(12)]], [None, "", *[f"NV-{i}" for i in range(6)]]
+    statuses = ["In_Use", "Under_Maintenance", "Retired", "Lost", None, "in use"]
+    assets = [(f"X{i}", rng.choice(serials), rng.choice(statuses), rng.choice(people), rng.choice([None, 10.25, 99.99])) for i in range(120)]
+    assets = spark.createDataFrame(assets, "asset_id string, serial_number string, asset_status string, Assigned_To_ID string, purchase_price_usd double")
+    assets = assets.withColumn("device_category", F.lit("Laptop"))
+    enrollment = spark.createDataFrame(
+        [(rng.choice([*serials, "only here"]), rng.choice([*people, "NV-99"])) for _ in range(90)], "serial_number string, Primary_User string"
+    )
+    roster = [(p, rng.choice(["IT", "HR", None]), "name", "Working") for p in [None, *people[2:6], "NV-0", "NV-0", "NV-1"]]
+    employees = spark.createDataFrame(roster, "Employee_ID string, department string, full_name string, status string")
+    flagged = _flagged(assets, enrollment, employees)
+    expected = flagged.groupBy("department").agg(
+        F.count("*"), F.count("serial_number"), F.round(F.coalesce(F.sum("purchase_price_usd"), F.lit(0.0)), 2),
+        *[F.count_if(f) for f in ("is_missing", "is_ghost", "is_mismatch", "is_virtual")],
+    )
+    for options in ({}, {"min_hot_rows": 1, "sample_fraction": 1.0, "rows_per_task": 2}):
+        got = finding_totals.totals_by_department(assets, enrollment, employees, **options)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_dates_are_strict(spark):
     from assetlens.functions.dates import iso_date_sql
 

@@ -17,12 +17,17 @@ from assetlens.schemas import (
     DEFAULT_DEPRECIATION_RATE,
     DEPRECIATION_BANDS,
     STG_ASSETS_SCHEMA,
-    FEED_PROFILES,
 )
 from assetlens.sources.tables import load_tables
 from tests.conftest import tables_dir
 
 SEED = 11
+# Made-up shares of device profiles.
+PROFILES = [
+    (0.5, ("Azure AD Join", True, "Assigned", "Assigned", "Windows 11")),
+    (0.375, ("Azure AD Join", False, "Assigned", "Assigned", "MacOS")),
+    (0.125, ("Azure AD Register", None, "Not Assigned", "Assigned", "MacOS")),
+]
 
 
 def multiset(df):
@@ -132,7 +137,7 @@ def test_corrupt_key_plants_other_and_unknown_ids(spark):
 
 @pytest.mark.parametrize("n,topups", [(1000, 0), (100, 1)])
 def test_allocate_quota_counts(spark, n, topups):
-    profiles = FEED_PROFILES
+    profiles = PROFILES
     cols = ["Entra_Join_Type", "Windows_Device_Autopilot", "Windows_Autopilot_Profile", "ASM_State", "OS"]
     df = spark.range(n).select(F.col("id").cast("string").alias("serial_number"))
     out = sampling.allocate_quota(df, profiles, cols, SEED).collect()
@@ -152,7 +157,7 @@ def test_inject_faults_plants_exact_counts(spark):
     full = base.select(*[F.col(c) if c in base.columns else F.lit(None).cast(t).alias(c) for c, t in
                          ((f.name, f.dataType) for f in STG_ASSETS_SCHEMA.fields)])
     domain = spark.createDataFrame([(f"NV-{i}",) for i in range(50)], "Employee_ID string")
-    feed, planted = sampling.inject_faults(clean.clean_assets(full), domain, "Employee_ID", SEED, FEED_PROFILES)
+    feed, planted = sampling.inject_faults(clean.clean_assets(full), domain, "Employee_ID", SEED, PROFILES)
     assert feed.count() == 980
     assert Counter(r["fault"] for r in planted.collect()) == {"missing": 30, "ghost": 10, "swapped_user": 98, "unknown_user": 20}
     users = Counter(r["Primary_User"] for r in feed.collect())
@@ -163,7 +168,7 @@ def test_closed_loop_planted_match_the_rates(spark):
     t = load_tables(spark, tables_dir("odd"))
     assets = clean.clean_assets(t.stg_assets)
     employees = clean.clean_employees(t.dim_employees)
-    result = {r["fault"]: (r["planted"], r["found"]) for r in analysis.closed_loop_check(spark, assets, employees, SEED).collect()}
+    result = {r["fault"]: (r["planted"], r["found"]) for r in analysis.closed_loop_check(spark, assets, employees, SEED, PROFILES).collect()}
     pools = {r["pool"]: r["count"] for r in sampling.enrollment_pools(assets).groupBy("pool").count().collect()}
     m = pools["active"] - (pools["active"] - round(0.97 * pools["active"])) + round(0.05 * pools["not_active"])
     expected = analysis.planted_counts(assets, m)

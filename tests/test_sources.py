@@ -6,7 +6,9 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,31 @@ def test_csv_round_trip_keeps_values(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == expected_after_csv(AWKWARD)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_read_by_many_tasks(spark, line_end):
+    """Pieces of a few hundred bytes, some wholly inside one long field."""
+    rng = random.Random(2)
+    pick = lambda: rng.choice(["plain", "a,b", 'say ""x""', "two\nlines", "\n", '""', " pad ", "long\nnote\n" * rng.choice([1, 1, 200])])
+    folder = tempfile.mkdtemp(prefix="csv-")
+    expected = Counter()
+    for name in ("one.csv", "two.csv"):
+        rows = [[str(i), f"{pick()}{i}", pick()] for i in range(300)]
+        expected.update((a, b.replace('""', '"'), c.replace('""', '"')) for a, b, c in rows)
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write(line_end.join([f'id,"first\nname",other', *[f'{a},"{b}","{c}"' for a, b, c in rows], ""]))
+    settings = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = csvsrc.csv_text_scan(spark, folder)
+        assert found.columns == ["id", "first\nname", "other"]
+        assert Counter(map(tuple, found.collect())) == expected
+        assert found.rdd.getNumPartitions() > 20
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def test_csv_binds_columns_by_header_name(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "e.csv")
