@@ -17,7 +17,7 @@ NULL texts are empty and encode to no ids. Repeated rows are encoded each.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from math import inf
 
@@ -62,6 +62,7 @@ class PieceTransducer:
         if any(MARK in text.lstrip(MARK) for text in self.ids):
             raise ValueError("pieces that hold a space after another character are not supported")
         self.ranks = {text: -scores[number] for text, number in self.ids.items()}
+        self.unknown = max(self.ranks.values(), default=0.0) + 10  # as in the reference library
         self.prefixes = {text[:i] for text in self.ids for i in range(1, len(text))}
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.open: dict[tuple[str, str], float] = {}
@@ -83,53 +84,72 @@ class PieceTransducer:
     def _weight(self, last: str, piece: str) -> float:
         """Cost of the arc for ``piece`` from a state where ``last`` ends."""
         if not self.merges:
-            return self.ranks.get(piece, 0.0)
+            return self.ranks.get(piece, self.unknown)
         return 0.0 if self._merged(last + piece) == ([last, piece] if last else [piece]) else inf
 
-    def encode_unit(self, unit: str) -> bytes:
-        """Ids, as 32-bit integers, of one word with the space before it.
-
-        Cheapest arcs go first and, among equals, the one that leads furthest. An arc is
-        weighed only when its turn comes, which most never have.
-        """
-        text = MARK + unit.replace(" ", MARK)
+    def _open_path(self, text: str) -> tuple | None:
+        """The path whose arcs are all open, longest pieces first; every arc costs nothing or everything."""
         known, prefixes, weights, length = self.ids, self.prefixes, self.open, len(text)
-        queue, reached, cheapest = [(0.0, 0, "", "", None)], set(), {}
+        waiting, reached = [(0, "", "", None)], set()
         while True:
-            cost, at, last, piece, path = heappop(queue)
+            at, last, piece, path = waiting.pop()
             if piece:
                 weight = weights.get((last, piece))
                 if weight is None:
                     weight = weights[last, piece] = self._weight(last, piece)
                 if weight:
-                    if cost + weight < cheapest.get((at, piece), inf):
-                        cheapest[at, piece] = cost + weight
-                        heappush(queue, (cost + weight, at, piece, "", (piece, path)))
                     continue
-                last, path = piece, (piece, path)
+                at, last, path = at + len(piece), piece, (piece, path)
+            if at == length:
+                return path
+            if (at, last) not in reached:
+                reached.add((at, last))
+                for end in range(at + 1, length + 1):
+                    piece = text[at:end]
+                    if piece in known or end == at + 1:
+                        waiting.append((at, last, piece, path))
+                    if piece not in prefixes:
+                        break
+
+    def _cheapest_path(self, text: str) -> tuple | None:
+        """The path of least cost; among equals the one that leads furthest goes first."""
+        known, prefixes, length = self.ids, self.prefixes, len(text)
+        queue, reached = [(0.0, 0, None)], set()
+        while True:
+            cost, at, path = heappop(queue)
             if -at == length:
-                break
-            if (at, last) in reached:
+                return path
+            if at in reached:
                 continue
-            reached.add((at, last))
+            reached.add(at)
             for end in range(1 - at, length + 1):
                 piece = text[-at:end]
                 if piece in known or end == 1 - at:
-                    heappush(queue, (cost, -end, last, piece, path))
+                    heappush(queue, (cost + self._weight("", piece), -end, (piece, path)))
                 if piece not in prefixes:
                     break
-        if len(weights) > MAX_PAIRS:
-            weights.clear()
+
+    def encode_unit(self, unit: str) -> bytes:
+        """Ids, as 32-bit integers, of one word with the space before it."""
+        text = MARK + unit.replace(" ", MARK)
+        path = self._open_path(text) if self.merges else self._cheapest_path(text)
+        if len(self.open) > MAX_PAIRS:
+            self.open.clear()
         ids = []
         while path:
             piece, path = path
-            if piece in known:
-                ids.append(known[piece])
+            if piece in self.ids:
+                ids.append(self.ids[piece])
             else:
                 ids += [self.spelled[b] for b in reversed(piece.encode())]
         return array("i", reversed(ids)).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
+    def encode_and_check(self, unit: str) -> tuple[bytes, bool]:
+        """The unit's ids and whether decoding them gives it back; texts are restored if all their units are."""
+        ids = self.encode_unit(unit)
+        return ids, self.decode(array("i", ids)) == unit.replace(MARK, " ")
+
+    def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids))
         return text.removeprefix(b" ").decode(errors="replace")
 
@@ -138,22 +158,20 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
     """All columns, then ``token_ids`` and ``restored``: whether decoding the ids gives the text back."""
     columns = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
 
-    def make_machine() -> tuple[PieceTransducer, UnitStore]:
+    def make_store() -> UnitStore:
         machine = PieceTransducer(model)
-        return machine, UnitStore(lambda units: list(map(machine.encode_unit, units)))
+        return UnitStore(lambda units: [machine.encode_and_check(unit) for unit in units], lambda found: 60 + len(found[0]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, known = kept_by_worker(("pieces", model), make_machine)
+        known = kept_by_worker(("pieces", model), make_store)
         for batch in batches:
             at = 0
             for texts in grouped_by_size(batch.column(1)):
-                rows = list(map(b"".join, known.encoded([piece_units(text) if text else [] for text in texts])))
+                found = known.encoded([piece_units(text) if text else [] for text in texts])
+                rows = [b"".join([ids for ids, _ in units]) for units in found]
+                restored = [all([kept for _, kept in units]) for units in found]
                 offsets = np.concatenate([[0], np.cumsum([len(row) // 4 for row in rows])])
                 ids = np.frombuffer(b"".join(rows), "<i4")
-                restored = [
-                    machine.decode(ids[a:b].tolist()) == text.replace(MARK, " ")
-                    for text, a, b in zip(texts, offsets[:-1], offsets[1:])
-                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(rows)),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assetlens.llm import hard_negatives, token_alignment
+from assetlens.llm import hard_negatives, piece_transducer, token_alignment
 from assetlens.llm.units import UnitStore
 from tests.llm import brute_force
 from tests.llm.test_corpus_operators import collected, sample_rows, tokenizer
@@ -91,3 +91,27 @@ def test_tree_bounds_rule_out_rows_but_lose_none():
     full, known = vectors @ rows.T, np.isfinite(scores)
     assert (scores[known] == full[known]).all() and not ((full >= 100_000) & (full <= 200_000) & ~known).any()
     assert known.mean() < 0.6
+
+
+def test_unigram_pieces_take_the_cheapest_path(tmp_path):
+    """A small unigram model written by hand, against the library of its format."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    model = pb.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = pb.TrainerSpec.UNIGRAM, True
+    rules = model.normalizer_spec
+    rules.name, rules.add_dummy_prefix, rules.escape_whitespaces, rules.remove_extra_whitespaces = "identity", True, True, False
+    kinds = pb.ModelProto.SentencePiece
+    for piece, kind in (("<unk>", kinds.UNKNOWN), ("<s>", kinds.CONTROL), ("</s>", kinds.CONTROL)):
+        model.pieces.add(piece=piece, score=0, type=kind)
+    for byte in range(256):
+        model.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=kinds.BYTE)
+    rng = random.Random(1)
+    for piece in ["▁", *"abcd", "▁a", "ab", "abc", "bcd", "cd", "▁ab", "da", "abcd"]:
+        model.pieces.add(piece=piece, score=-rng.uniform(2, 9), type=kinds.NORMAL)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    machine, library = piece_transducer.PieceTransducer(str(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
+    words = ["".join(rng.choices("aabbccdd" + "é", k=rng.randint(1, 14))) for _ in range(400)]
+    assert [np.frombuffer(machine.encode_unit(w), "<i4").tolist() for w in words] == library.encode(words)
