@@ -3,13 +3,14 @@ box-plot quartiles and whiskers, outliers, and approximate variants.
 
 Every statistic is an aggregate over the cluster. Only scalars (count, min,
 max, standard deviation, quartiles) and bounded bin summaries reach the driver:
-exact quartiles come from repeated histogram refinement, never from holding
+exact quartiles come from a sketch and the counts around it, never from holding
 all values in one task.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,35 +74,52 @@ def _bandwidth(stats: dict) -> float:
     return stats["s"] * stats["n"] ** (-1.0 / 5.0)
 
 
+# Width of a cell in bandwidths, terms of its series, and how many bandwidths away it still counts:
+# beyond that a Gaussian is zero in double precision. The series is then right to twelve digits.
+CELL_WIDTH = 0.125
+SERIES_TERMS = 22
+REACH = 39.0
+
+
 def density_curve(values: DataFrame, points: int = DENSITY_POINTS, bins: int = HIST_BINS, stats: dict | None = None) -> DataFrame:
-    """Exact Gaussian kernel density on ``points`` grid points from min to max.
+    """Gaussian kernel density on ``points`` grid points from min to max, right to nine digits or more.
 
     Bandwidth h = s * n^(-1/5) (Scott). density(x) = 1/(n h) * sum phi((x - v)/h);
-    scaled = density * n * w with w the histogram bin width. Each value is
-    expanded to the grid inside one stage and summed with partial aggregation,
-    so only points-many rows per partition are shuffled. No rows when n < 2 or s = 0.
+    scaled = density * n * w with w the histogram bin width. No rows when n < 2 or s = 0.
+
+    The values of a narrow cell act on any point through a few sums (a fast Gauss
+    transform): with t and u the distances of value and point from the cell's centre in
+    bandwidths, exp(-(u - t)^2 / 2) = exp(-u^2 / 2) * sum over k of u^k / k! * t^k * exp(-t^2 / 2).
+    One aggregate collects these sums for all cells; the curve then costs cells, not values.
     """
     spark = values.sparkSession
-    schema = "point int, x double, density double, scaled double"
     stats = stats or value_stats(values)
     n, s = stats["n"], stats["s"]
     if n < 2 or not s:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "point int, x double, density double, scaled double")
     h = _bandwidth(stats)
     start, step = _grid(stats, points)
     hm, hM = _hist_range(stats)
     w = (hM - hm) / bins
-    x = F.lit(start) + F.col("point") * F.lit(step)
-    expanded = values.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "v")
-    sums = expanded.groupBy("point").agg(
-        F.sum(F.exp(F.lit(-0.5) * F.pow((x - F.col("v")) / F.lit(h), F.lit(2.0)))).alias("k")
+
+    centre = F.lit(start) + (F.col("cell") + 0.5) * F.lit(h * CELL_WIDTH)
+    in_cells = values.select("v", F.floor((F.col("v") - F.lit(start)) / F.lit(h * CELL_WIDTH)).alias("cell"))
+    placed = in_cells.select("cell", ((F.col("v") - centre) / F.lit(h)).alias("t")).select("cell", "t", F.exp(-0.5 * F.col("t") * F.col("t")).alias("e"))
+    moments = placed.groupBy("cell").agg(
+        *[F.sum(F.col("e") * F.pow("t", F.lit(float(k))) / F.lit(float(math.factorial(k)))).alias(f"m{k}") for k in range(SERIES_TERMS)]
     )
-    density = F.col("k") * F.lit(_INV_SQRT_2PI / (n * h))
-    return sums.select(
-        F.col("point").cast("int").alias("point"),
-        x.alias("x"),
-        density.alias("density"),
-        (density * F.lit(n * w)).alias("scaled"),
+    first = F.greatest(F.ceil((centre - F.lit(REACH * h + start)) / F.lit(step)), F.lit(0))
+    last = F.least(F.floor((centre + F.lit(REACH * h - start)) / F.lit(step)), F.lit(points - 1))
+    x = F.lit(start) + F.col("point") * F.lit(step)
+    reached = moments.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("point")).withColumn("u", (x - centre) / F.lit(h))
+    series = F.col(f"m{SERIES_TERMS - 1}")
+    for k in reversed(range(SERIES_TERMS - 1)):
+        series = series * F.col("u") + F.col(f"m{k}")
+    sums = reached.groupBy("point").agg(F.sum(F.exp(-0.5 * F.col("u") * F.col("u")) * series).alias("k"))
+    density = F.coalesce("k", F.lit(0.0)) * F.lit(_INV_SQRT_2PI / (n * h))
+    grid = spark.range(points).select(F.col("id").alias("point"))
+    return grid.join(F.broadcast(sums), "point", "left").select(
+        F.col("point").cast("int").alias("point"), x.alias("x"), density.alias("density"), (density * F.lit(n * w)).alias("scaled")
     )
 
 
@@ -240,50 +258,73 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int, m: float, M: f
     return result
 
 
-def exact_quantiles(values: DataFrame, probs, stats: dict | None = None) -> dict:
-    """Linearly interpolated quantiles at zero-based position (n - 1) * p."""
-    stats = stats or value_stats(values)
-    n = stats["n"]
+SKETCH_ACCURACY = 10_000
+FETCH_LIMIT = 100_000
+
+
+def _values_at(ranks: set[int], values: DataFrame, brackets: list[tuple[float, float]]) -> dict[int, float] | None:
+    """Values at 0-based ranks that lie within ``brackets``, from one pass; None if these hold too many different ones.
+
+    Values in a bracket are counted one by one, those between two brackets together.
+    """
+    v = F.col("v")
+    inside = reduce(Column.__or__, [v.between(low, high) for low, high in brackets])
+    above = reduce(Column.__add__, [(v > high).cast("int") for _, high in brackets])
+    counts = values.groupBy(above.alias("above"), F.when(inside, v).alias("v")).count().limit(FETCH_LIMIT + 1).collect()
+    if len(counts) > FETCH_LIMIT:
+        return None
+    found, below, wanted = {}, 0, sorted(ranks)
+    for _, _, value, count in sorted((r["above"], r["v"] is not None, r["v"] or 0.0, r["count"]) for r in counts):
+        below += count
+        while wanted and wanted[0] < below:
+            found[wanted.pop(0)] = value
+    return found
+
+
+def exact_quantiles(values: DataFrame, probs) -> dict:
+    """Linearly interpolated quantiles at zero-based position (n - 1) * p, from two passes.
+
+    A mergeable sketch gives two values that enclose each quantile for certain; the second
+    pass counts what lies between them. Should that be too many different values, repeated
+    histograms narrow the brackets further.
+    """
+    # A value from the sketch is off by n / SKETCH_ACCURACY ranks at most.
+    margin = 3 / SKETCH_ACCURACY
+    edges = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    r = values.agg(
+        F.count("v").alias("n"), F.min("v").alias("m"), F.max("v").alias("M"), F.percentile_approx("v", edges, SKETCH_ACCURACY).alias("q")
+    ).first()
+    n = r["n"]
     if n == 0:
         return {p: None for p in probs}
-    needed = set()
-    positions = {}
-    for p in probs:
-        pos = (n - 1) * p
-        lo = int(math.floor(pos))
-        positions[p] = (pos, lo)
-        needed.add(lo)
-        if lo + 1 < n:
-            needed.add(lo + 1)
-    vals = order_statistics(values, sorted(needed), n, stats["m"], stats["M"])
-    out = {}
-    for p, (pos, lo) in positions.items():
-        frac = pos - lo
-        v_lo = vals[lo]
-        if frac == 0 or lo + 1 >= n:
-            out[p] = v_lo
-        else:
-            out[p] = v_lo + (vals[lo + 1] - v_lo) * frac
-    return out
-
-
-def box_stats(values: DataFrame, stats: dict | None = None) -> dict:
-    """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier count."""
-    stats = stats or value_stats(values)
-    n = stats["n"]
-    if n == 0:
+    places = {p: ((n - 1) * p, math.floor((n - 1) * p)) for p in probs}
+    ranks = {min(low + i, n - 1) for _, low in places.values() for i in (0, 1)}
+    brackets = [(r["m"], r["M"])]
+    if n > FETCH_LIMIT:
+        brackets = []
+        for low, high in sorted(zip(r["q"][::2], r["q"][1::2])):
+            if brackets and low <= brackets[-1][1]:
+                before = brackets.pop()
+                low, high = before[0], max(high, before[1])
+            brackets.append((low, high))
+    found = _values_at(ranks, values, brackets) or order_statistics(values, sorted(ranks), n, r["m"], r["M"])
+    at = {p: (found[low], found[min(low + 1, n - 1)], place - low) for p, (place, low) in places.items()}
+    return {p: low + (high - low) * part if part else low for p, (low, high, part) in at.items()}
+
+
+def box_stats(values: DataFrame) -> dict:
+    """Quartiles, whiskers (furthest values within 1.5 IQR of the box) and outlier count, from three passes."""
+    q1, median, q3 = exact_quantiles(values, [0.25, 0.5, 0.75]).values()
+    if q1 is None:
         return {"n": 0, "q1": None, "median": None, "q3": None, "whisker_lo": None, "whisker_hi": None, "outliers": 0}
-    q = exact_quantiles(values, [0.25, 0.5, 0.75], stats)
-    q1, med, q3 = q[0.25], q[0.5], q[0.75]
-    iqr = q3 - q1
-    lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+    v, low, high = F.col("v"), F.lit(q1 - 1.5 * (q3 - q1)), F.lit(q3 + 1.5 * (q3 - q1))
     r = values.agg(
-        F.min(F.when(F.col("v") >= F.lit(lo_fence), F.col("v"))).alias("wl"),
-        F.max(F.when(F.col("v") <= F.lit(hi_fence), F.col("v"))).alias("wh"),
+        F.count("v").alias("n"),
+        F.min(F.when(v >= low, v)).alias("whisker_lo"),
+        F.max(F.when(v <= high, v)).alias("whisker_hi"),
+        F.count_if((v < low) | (v > high)).alias("outliers"),
     ).first()
-    wl, wh = r["wl"], r["wh"]
-    outliers = values.where((F.col("v") < F.lit(wl)) | (F.col("v") > F.lit(wh))).count()
-    return {"n": n, "q1": q1, "median": med, "q3": q3, "whisker_lo": wl, "whisker_hi": wh, "outliers": int(outliers)}
+    return {"q1": q1, "median": median, "q3": q3, **r.asDict()}
 
 
 def box_stats_frame(spark, stats: dict) -> DataFrame:

@@ -100,7 +100,10 @@ def audit_label_sql(asset_serial: str, status: str, category: str, owner: str, u
 
 
 def audit_view_sql(assets_view: str = "trf_assets", enrollment_table: str = "stg_enrollment") -> str:
-    """The audit fact as SQL text over a cleaned asset view and the enrollment table."""
+    """The audit fact as SQL text over a cleaned asset view and the enrollment table.
+
+    Rows without a serial match nothing; a number drawn from their other values spreads them over the tasks.
+    """
     label = audit_label_sql(
         "a.serial_number", "a.asset_status", "a.device_category", "a.Assigned_To_ID", "e.Primary_User",
         "coalesce(e._present, FALSE)",
@@ -108,9 +111,9 @@ def audit_view_sql(assets_view: str = "trf_assets", enrollment_table: str = "stg
     return f"""SELECT coalesce(a.serial_number, e.serial_number) AS serial_number,
         a.asset_status, a.device_category, a.Assigned_To_ID AS asset_owner, e.Primary_User AS enrolled_user,
         {label} AS audit_status
-    FROM {assets_view} a
-    FULL OUTER JOIN (SELECT *, TRUE AS _present FROM {enrollment_table}) e
-        ON a.serial_number = e.serial_number"""
+    FROM (SELECT *, IF(serial_number IS NULL, xxhash64(asset_id, Assigned_To_ID), 0) AS _spread FROM {assets_view}) a
+    FULL OUTER JOIN (SELECT *, TRUE AS _present, IF(serial_number IS NULL, xxhash64(Primary_User, OS), 0) AS _spread FROM {enrollment_table}) e
+        ON a.serial_number = e.serial_number AND a._spread = e._spread"""
 
 
 def audited_pairs(assets_clean: DataFrame, enrollment: DataFrame, enrollment_columns=(), **join_opts) -> DataFrame:

@@ -27,7 +27,7 @@ def data_quality_analysis(spark: SparkSession, frames: dict, source: str, echo=p
     stats = distribution.value_stats(values)
     echo(distribution.histogram(values, stats=stats).collect())
     echo(distribution.density_curve(values, stats=stats).agg(F.max("density")).collect())
-    echo(distribution.box_stats(values, stats))
+    echo(distribution.box_stats(values))
     echo(profile.top_priced(assets).collect())
     merged = reconcile.merge_with_presence(assets, enrollment)
     attached = reconcile.attach_owner(merged, employees, owner_source=assets)

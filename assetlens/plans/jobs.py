@@ -335,14 +335,14 @@ def binned_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of prices."""
-    _, values, stats = _prices(spark, tables_dir)
-    return distribution.box_stats_frame(spark, distribution.box_stats(values, stats))
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    return distribution.box_stats_frame(spark, distribution.box_stats(distribution.numeric_values(assets, "purchase_price_usd")))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Asset rows priced outside the box-plot whiskers."""
-    assets, values, stats = _prices(spark, tables_dir)
-    box = distribution.box_stats(values, stats)
+    assets = clean.clean_assets(load_tables(spark, tables_dir).stg_assets)
+    box = distribution.box_stats(distribution.numeric_values(assets, "purchase_price_usd"))
     rows = distribution.outlier_rows(assets, "purchase_price_usd", box["whisker_lo"], box["whisker_hi"])
     return rows.select("asset_id", "serial_number", "device_category", "purchase_price_usd")
 

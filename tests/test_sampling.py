@@ -244,3 +244,18 @@ def test_spread_evenly_gives_each_tuple_its_share(spark, n, k):
     counts = Counter((r["a"], r["b"]) for r in out)
     if n >= k:
         assert len(counts) == k and all(n // tuples <= c <= n // tuples + n % tuples for c in counts.values())
+
+
+@pytest.mark.parametrize("limit", [40, 400])
+def test_quartiles_from_a_sketch_equal_sorting(spark, monkeypatch, limit):
+    """Few values may be fetched, so the sketch and, for the smaller limit, the histograms decide."""
+    monkeypatch.setattr(distribution, "FETCH_LIMIT", limit)
+    values = spark.range(60_000).select(F.round(F.exp(F.randn(3) * 2), 2).alias("v"))
+    rows = [r.v for r in values.collect()]
+    stored = spark.createDataFrame([(v,) for v in rows], "v double")
+    rows.sort()
+    found = distribution.exact_quantiles(stored, [0.25, 0.5, 0.75])
+    for p, got in found.items():
+        place = (len(rows) - 1) * p
+        low, high = rows[math.floor(place)], rows[math.floor(place) + 1]
+        assert got == pytest.approx(low + (high - low) * (place % 1), rel=1e-12)
