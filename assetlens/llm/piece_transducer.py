@@ -30,7 +30,7 @@ from assetlens.llm.units import UnitStore, grouped_by_size, kept_by_worker, piec
 
 MARK = "▁"
 # Pairs of pieces whose arc weight is remembered.
-MAX_PAIRS = 600_000
+MAX_PAIRS = 900_000
 
 
 class PieceTransducer:

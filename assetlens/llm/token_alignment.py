@@ -32,6 +32,8 @@ from assetlens.llm.units import UnitStore, common_units, grouped_by_size, kept_b
 
 # Pairs of ids whose counts are sent to all executors; each takes about 30 bytes there.
 MAX_BROADCAST_PAIRS = 4_000_000
+# Known words of a worker; less than elsewhere, as two tokenizers are loaded.
+STORE_BYTES = 96 << 20
 # Lists of linked pairs repeat few values; a large dictionary keeps them small on disk.
 WRITE_OPTIONS = {"parquet.dictionary.page.size": str(16 << 20), "compression": "zstd"}
 
@@ -151,7 +153,7 @@ def _aligned(docs: DataFrame, byte_bpe: str, piece_model: str, id_col: str, text
     """Numbers and digest of each text's groups, and its ``links`` as first id * 2^32 + second id."""
 
     def make_store() -> UnitStore:
-        return UnitStore(Aligner(byte_bpe, piece_model).align, lambda found: 200 + sum(map(len, found)))
+        return UnitStore(Aligner(byte_bpe, piece_model).align, lambda found: 200 + sum(map(len, found)), STORE_BYTES)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept_by_worker(("alignment", byte_bpe, piece_model), make_store)

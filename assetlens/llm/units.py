@@ -16,7 +16,7 @@ from typing import Any
 
 import pyarrow as pa
 
-STORE_BYTES = 96 << 20
+STORE_BYTES = 224 << 20
 MAX_KEPT_CHARS = 100
 BATCH_BYTES = 1 << 20
 GROUP_CHARS = 1 << 20
