@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from assetlens.llm.byte_bpe import encode_texts, encode_words
 from assetlens.llm.units import UnitStore, byte_bpe_units, grouped_by_size, kept_by_worker
 
+# Known words of a worker. A larger store costs more in slow lookups than it saves in encoding.
+STORE_BYTES = 96 << 20
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": str(32 << 20),
@@ -45,7 +47,7 @@ def write_token_files(
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_file(tokenizer)
-        return UnitStore(lambda units: encode_texts(library, units)), UnitStore(lambda units: encode_words(library, units))
+        return UnitStore(lambda units: encode_texts(library, units)), UnitStore(lambda units: encode_words(library, units), max_bytes=STORE_BYTES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, later = kept_by_worker(("token files", tokenizer), make_stores)
