@@ -29,6 +29,11 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def columns_besides(df: DataFrame, *names: str) -> list[str]:
+    """The columns of ``df`` other than ``names``, in any spelling of upper and lower case."""
+    return [c for c in df.columns if c.lower() not in names]
+
+
 def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 

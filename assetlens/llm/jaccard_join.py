@@ -183,11 +183,12 @@ def frequent_shingles(docs: DataFrame, n_words: int, n_docs: int, text_col: str
 def jaccard_groups(
     docs: DataFrame, n_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) for every row.
+    """(doc_id, text_key, n_shingles, component_id, leads) for every row.
 
     Two documents link when their sets of ``n_words``-word shingles have at least
     ``percent`` per cent of their union in common; ``component_id`` is the smallest id
-    that links reach.
+    that links reach. ``leads`` marks the document that stands for its group: the one with
+    the smallest id, a NULL id only where there is no other. Verbatim copies of it lead too.
     """
     frequent = frequent_shingles(docs, n_words, docs.count(), text_col)
 
@@ -234,7 +235,7 @@ def jaccard_groups(
         .groupBy(*same_set)
         .agg(
             F.min("doc_id").alias("smallest"),
-            F.min(F.struct("doc_id", "text_key")).alias("shown_by"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("shown_by"),
             F.first("boxes").alias("boxes"),
             F.first("point").alias("point"),
         )
@@ -269,9 +270,20 @@ def jaccard_groups(
         _compare_in_tasks(_in_blocks(with_text.select("node", "grp", "members", "text"), "members"), by_sets)
     )
 
-    grouped = classes.select(*same_set, "node", "smallest").join(verified, "node", "left")
-    smallest = grouped.where("root is not null").groupBy("root").agg(F.min("smallest").alias("component"))
-    named = grouped.join(smallest, "root", "left").select(*same_set, F.coalesce("component", "smallest").alias("component_id"))
+    grouped = classes.select(*same_set, "node", "smallest", "shown_by").join(verified, "node", "left")
+    smallest = (
+        grouped.where("root is not null")
+        .groupBy("root")
+        .agg(F.min("smallest").alias("component"), F.min("shown_by").alias("leader"))
+    )
+    named = grouped.join(smallest, "root", "left").select(
+        *same_set, F.coalesce("component", "smallest").alias("component_id"), F.coalesce("leader", "shown_by").alias("leader")
+    )
+    leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_key") == F.col("leader.text_key"))
     return described.select("doc_id", "text_key", *same_set).join(named, same_set, "left").select(
-        "doc_id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "text_key",
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.col("leader").isNull() | leads).alias("leads"),
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlens.llm.common import HAS_WORD, text_key, text_of
+from assetlens.llm.common import HAS_WORD, columns_besides, text_key, text_of
 
 
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,7 +57,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with repeated passages taken out of the text, and ``n_removed_lines``.
 
-    All other columns stay as they are.
+    All other columns stay as they are; one of that name is replaced.
     """
     spans = repeated_stretches(docs, id_col, text_col)
     packed = docs.select(
@@ -77,5 +77,5 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     kept = joined.select("row", "text", "lines", F.expr(f"if(stretches is null, null, {gaps})").alias("kept"))
     text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n"))
     removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
-    columns = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in columns_besides(docs, "n_removed_lines")]
     return kept.select(*columns, removed.cast("long").alias("n_removed_lines"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assetlens.llm.common import columns_besides
 from assetlens.llm.units import UnitStore, grouped_by_size, kept_by_worker, piece_units
 
 MARK = "▁"
@@ -155,8 +156,12 @@ class PieceTransducer:
 
 
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
-    """All columns, then ``token_ids`` and ``restored``: whether decoding the ids gives the text back."""
-    columns = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    """All columns, then ``token_ids`` and ``restored``: whether decoding the ids gives the text back.
+
+    Input columns of these names are replaced.
+    """
+    others = columns_besides(docs, "token_ids", "restored")
+    columns = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text_col).alias("text"))
 
     def make_store() -> UnitStore:
         machine = PieceTransducer(model)

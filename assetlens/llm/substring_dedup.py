@@ -36,7 +36,8 @@ MAX_GROUP = 20_000
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(key, text, copied, stands): whether the text occurs again and whether this row stands for its copies."""
+    """(key, text, copied, stands, rows): whether the text occurs again, whether this document stands for
+    its copies, and how many rows the document has."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     # The fields may be NULL in the type, as in rows that come back from Python; else joins with
     # those would cast the key and shuffle the texts once more.
@@ -50,12 +51,17 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
     members = texts.select("doc_id", F.xxhash64("text").alias("check"), F.xxhash64(F.lit(1), "text").alias("h"), F.octet_length("text").alias("n"))
     flags = (
-        members.distinct()
+        members.groupBy(*members.columns)
+        .agg(F.count("*").alias("own_rows"))
         .join(copies, ["check", "h", "n"])
-        .select(F.struct("doc_id", "check").cast(key_type).alias("key"), (F.struct("doc_id").eqNullSafe(F.col("first"))).alias("stands"))
+        .select(F.struct("doc_id", "check").cast(key_type).alias("key"), (F.struct("doc_id").eqNullSafe(F.col("first"))).alias("stands"), "own_rows")
     )
     return marked.join(flags, "key", "left").select(
-        "key", "text", F.col("stands").isNotNull().alias("copied"), F.coalesce("stands", F.lit(True)).alias("stands")
+        "key",
+        "text",
+        F.col("stands").isNotNull().alias("copied"),
+        F.coalesce("stands", F.lit(True)).alias("stands"),
+        F.coalesce("own_rows", F.lit(1)).alias("rows"),
     )
 
 
@@ -187,7 +193,10 @@ def _repeated(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 def repeated_runs(keyed: DataFrame, length: int) -> DataFrame:
     """(key, runs): first and last start of repeated stretches, for texts without a full copy and those that stand for one."""
     id_type = keyed.schema["key"].dataType.simpleString()
-    sources = keyed.where("stands")
+    # Of verbatim copies of a row only one goes on; each would bring the anchors of all.
+    sources = keyed.where("stands and rows = 1").select("key", "text").union(
+        keyed.where("stands and rows > 1").groupBy("key").agg(F.first("text").alias("text"))
+    )
     found = sources.select("key", "text").mapInArrow(
         _find_anchors(length), f"key {id_type}, gram long, cover long, first int, n_starts short, shift short"
     )

@@ -2,6 +2,9 @@
 
 ``run`` applies all stages to the documents of a folder. Each stage reads what the one
 before wrote. All but the last return the columns of the documents table.
+
+Rows with a NULL id are documents like others. Of rows that repeat both id and text one
+stays, unless they have no words. A table without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -23,21 +26,35 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of three or more lines that an earlier document has."""
+    """Cut passages of three or more lines that an earlier document has.
+
+    A document that consists of such passages stays, with an empty text.
+    """
     cleaned = line_dedup.dedup_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id.
+    """Of each group of near copies keep one row, that with the smallest id.
 
     Documents without words are not copies of each other and all stay.
     """
-    groups = jaccard_join.jaccard_groups(docs)
-    others = groups.where("n_shingles > 0 and doc_id > component_id").select("doc_id", "text_key").distinct()
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_key(text_of("text")).alias("key"))
-    kept = packed.join(others, (packed["id"] == others["doc_id"]) & (packed["key"] == others["text_key"]), "left_anti")
-    return kept.select("row.*")
+    groups = jaccard_join.jaccard_groups(docs).where("n_shingles > 0")
+    found = groups.groupBy("doc_id", "text_key").agg(F.min("leads").alias("leads"), F.count("*").alias("rows"))
+    marked = stored(found.where("not leads or rows > 1"), "marked")
+    packed = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col("doc_id").alias("id"),
+        text_key(text_of("text")).alias("key"),
+    )
+
+    def same_document(rows: DataFrame):
+        return packed["id"].eqNullSafe(rows["doc_id"]) & (packed["key"] == rows["text_key"])
+
+    alone = packed.join(marked, same_document(marked), "left_anti").select("row")
+    repeated = marked.where("leads")
+    one_of_each = packed.join(repeated, same_document(repeated)).groupBy("id", "key").agg(F.first("row").alias("row"))
+    return alone.union(one_of_each.select("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -134,3 +135,20 @@ def hard_negatives(rows: list[tuple], is_anchor, keep: tuple[int, int] = (5, 3))
             fits = [s for s in scored if not s[2] and 50 * -score <= 100 * -s[0] <= 95 * -score]
             out += [(anchor, positive, k + 1, i, -score, -s) for k, (s, i, _) in enumerate(fits[: keep[1]])]
     return out
+
+
+def rule_verdicts(rows: list[tuple], cutoffs, rate: float = 0.05, confidence: float = 0.95) -> dict:
+    """Which rows (id, stratum, junk, base_failed, quality) stay when each stratum takes its best admissible cutoff."""
+    labelled = [r for r in rows if not r[3] and r[4] is not None]
+    strata = {r[1] for r in labelled}
+    best = {}
+    for stratum in strata:
+        good = [r[2] for r in labelled if r[1] == stratum and r[4] == 1]
+        bad = [r[2] for r in labelled if r[1] == stratum and r[4] == 0]
+        for cutoff in cutoffs:
+            lost = sum(x > cutoff for x in good)
+            tail = sum(math.comb(len(good), k) * rate**k * (1 - rate) ** (len(good) - k) for k in range(lost + 1))
+            if good and tail <= (1 - confidence) / len(strata):
+                gain = sum(x > cutoff for x in bad) / max(1, len(bad)) - lost / len(good)
+                best[stratum] = max(best.get(stratum, (-math.inf, 0)), (gain, cutoff))
+    return {i: not failed and (s not in best or junk <= best[s][1]) for i, s, junk, failed, _ in rows}
