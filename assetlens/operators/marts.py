@@ -34,8 +34,18 @@ def mart_overview(assets_clean: DataFrame, audit: DataFrame) -> DataFrame:
 def mart_audit(audit: DataFrame) -> DataFrame:
     """(device_category, audit_status, count, share) with shares summing to 1 per category."""
     counts = audit.groupBy("device_category", "audit_status").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    per_category = Window.partitionBy("device_category")
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(per_category))
+    return with_category_share(counts)
+
+
+def with_category_share(counts: DataFrame) -> DataFrame:
+    """Add each count's ``share`` of its device category."""
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("device_category")))
+
+
+def healthy_share(audit_counts: DataFrame) -> DataFrame:
+    """One row: the share of audit rows with a healthy label, from their counts by label; NULL without rows."""
+    healthy = F.when(F.col("audit_status").startswith("Healthy"), F.col("count")).otherwise(0)
+    return audit_counts.agg(F.try_divide(F.sum(healthy).cast("double"), F.sum("count").cast("double")).alias("healthy_share"))
 
 
 def mart_lifecycle(assets_clean: DataFrame, as_of: str) -> DataFrame:

@@ -165,14 +165,14 @@ def mart_builders(
     }
 
 
-def write_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace dashboard table ``name`` whole and return it as stored."""
-    replace_table(spark, name, df)
+def write_mart(spark: SparkSession, name: str, df: DataFrame, of: str = "") -> DataFrame:
+    """Replace dashboard table ``name`` whole and return it as stored; ``of`` names the versions it reflects."""
+    replace_table(spark, name, df, of=of)
     return spark.table(qualified(spark, name))
 
 
 def dashboard_refresh(
-    spark: SparkSession, assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str
+    spark: SparkSession, assets_clean: DataFrame, employees_clean: DataFrame, enrollment: DataFrame, as_of: str, of: str = ""
 ) -> DataFrame:
     """Rebuild the five dashboard tables; returns (mart_name, rows) as stored.
 
@@ -185,7 +185,7 @@ def dashboard_refresh(
     try:
         builders = mart_builders(assets_clean, employees_clean, enrollment, as_of, audited)
         built = {name: build() for name, build in builders.items()}
-        counts = [(name, write_mart(spark, name, built[name]).count()) for name in MART_NAMES]
+        counts = [(name, write_mart(spark, name, built[name], of).count()) for name in MART_NAMES]
     finally:
         audited.unpersist()
     return spark.createDataFrame(counts, "mart_name string, rows bigint")

@@ -48,13 +48,22 @@ def validate_extract(df: DataFrame, schema: T.StructType, name: str) -> DataFram
     return df.select(*schema.fieldNames())
 
 
-def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> str:
+def table_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder that table ``name`` of the current database reads, None if there is no such table."""
+    if not spark.catalog.tableExists(f"{spark.catalog.currentDatabase()}.{name}"):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, name)}").where("col_name = 'Location'")
+    return described.collect()[-1]["data_type"].rstrip("/")
+
+
+def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str | None = None, of: str = "") -> str:
     """Write ``df`` to a new version folder and switch table ``name`` to it.
 
-    Creates the table on first use. Returns the version folder.
+    Creates the table on first use. ``of`` names what the rows were made from and becomes
+    part of the folder's name. Returns the version folder.
     """
     root = root or warehouse_root(spark)
-    version = f"{root}/assetlens_tables/{name}/v-{uuid.uuid4().hex}"
+    version = f"{root}/assetlens_tables/{name}/v-{uuid.uuid4().hex}{of and f'-of-{of}'}"
     df.write.mode("errorifexists").parquet(version)
     target = qualified(spark, name)
     if spark.catalog.tableExists(f"{spark.catalog.currentDatabase()}.{name}"):
