@@ -65,6 +65,8 @@ class PieceTransducer:
         self.ranks = {text: -scores[number] for text, number in self.ids.items()}
         self.unknown = max(self.ranks.values(), default=0.0) + 10  # as in the reference library
         self.prefixes = {text[:i] for text in self.ids for i in range(1, len(text))}
+        # 1 for a piece, 2 for the beginning of a longer one, 3 for both.
+        self.uses = {text: (text in self.ids) + 2 * (text in self.prefixes) for text in self.ids.keys() | self.prefixes}
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.open: dict[tuple[str, str], float] = {}
 
@@ -88,29 +90,38 @@ class PieceTransducer:
             return self.ranks.get(piece, self.unknown)
         return 0.0 if self._merged(last + piece) == ([last, piece] if last else [piece]) else inf
 
+    def _pieces_at(self, text: str, at: int) -> list[str]:
+        """Pieces that begin at a place of the text, shortest first; a single character always counts."""
+        uses, found = self.uses.get, [text[at]]
+        use, end = uses(found[0], 0), at + 2
+        while use > 1 and end <= len(text):
+            piece = text[at:end]
+            use = uses(piece, 0)
+            if use & 1:
+                found.append(piece)
+            end += 1
+        return found
+
     def _open_path(self, text: str) -> tuple | None:
         """The path whose arcs are all open, longest pieces first; every arc costs nothing or everything."""
-        known, prefixes, weights, length = self.ids, self.prefixes, self.open, len(text)
-        waiting, reached = [(0, "", "", None)], set()
+        weights, length = self.open, len(text)
+        at, last, path, pieces = 0, "", None, self._pieces_at(text, 0)
+        behind, closed = [], set()
         while True:
-            at, last, piece, path = waiting.pop()
-            if piece:
-                weight = weights.get((last, piece))
-                if weight is None:
-                    weight = weights[last, piece] = self._weight(last, piece)
-                if weight:
-                    continue
-                at, last, path = at + len(piece), piece, (piece, path)
-            if at == length:
-                return path
-            if (at, last) not in reached:
-                reached.add((at, last))
-                for end in range(at + 1, length + 1):
-                    piece = text[at:end]
-                    if piece in known or end == at + 1:
-                        waiting.append((at, last, piece, path))
-                    if piece not in prefixes:
-                        break
+            while not pieces:
+                closed.add((at, last))
+                at, last, path, pieces = behind.pop()
+            piece = pieces.pop()
+            weight = weights.get((last, piece))
+            if weight is None:
+                weight = weights[last, piece] = self._weight(last, piece)
+            end = at + len(piece)
+            if weight or (closed and (end, piece) in closed):
+                continue
+            if end == length:
+                return piece, path
+            behind.append((at, last, path, pieces))
+            at, last, path, pieces = end, piece, (piece, path), self._pieces_at(text, end)
 
     def _cheapest_path(self, text: str) -> tuple | None:
         """The path of least cost; among equals the one that leads furthest goes first."""
@@ -136,11 +147,12 @@ class PieceTransducer:
         path = self._open_path(text) if self.merges else self._cheapest_path(text)
         if len(self.open) > MAX_PAIRS:
             self.open.clear()
-        ids = []
+        ids, known = [], self.ids.get
         while path:
             piece, path = path
-            if piece in self.ids:
-                ids.append(self.ids[piece])
+            number = known(piece)
+            if number is not None:
+                ids.append(number)
             else:
                 ids += [self.spelled[b] for b in reversed(piece.encode())]
         return array("i", reversed(ids)).tobytes()
