@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetlens.operators.joins import skew_safe_join
 from assetlens.schemas import ACTIVE_STATUSES, INACTIVE_STATUSES, MANAGED_CATEGORIES
 
 # A check-in that arrives later than this, or before it happened, has a wrong device clock.
@@ -84,3 +85,74 @@ def last_seen_audit(assets: DataFrame, checkins: DataFrame, silent_since: str) -
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
+
+
+def owner_corrections(assets: DataFrame, employees_clean: DataFrame, checkins: DataFrame, since: str, **join_opts) -> DataFrame:
+    """Active assets that somebody other than the recorded owner signs in on most.
+
+    Counts check-ins since ``since`` with a plausible clock by working employees; repeated
+    deliveries count once. A tie goes to the latest check-in. Serials that several assets carry
+    are left out, as their check-ins cannot be told apart. Check-ins shrink to one row per
+    serial and user before any join.
+    """
+    latest = F.max(F.struct("checked_in_at", "checkin_id")).alias("_latest")
+    by_user = (
+        checkins.where(plausible_clock() & (F.col("checked_in_at") >= F.lit(since).cast("timestamp_ntz")))
+        .where(F.col("serial_number").isNotNull() & F.col("signed_in_user").isNotNull())
+        .select("checkin_id", "serial_number", "signed_in_user", "checked_in_at")
+        .dropDuplicates(["checkin_id"])
+        .groupBy("serial_number", "signed_in_user")
+        .agg(F.count(F.lit(1)).alias("_checkins"), latest)
+    )
+    working = employees_clean.where(F.col("status") == "Working").select(F.col("Employee_ID").alias("_working")).distinct()
+    by_device = (
+        skew_safe_join(by_user, working, "signed_in_user", "_working", "inner", **join_opts)
+        .groupBy("serial_number")
+        .agg(F.sum("_checkins").alias("all_checkins"), F.max(F.struct("_checkins", "_latest", "signed_in_user")).alias("_most"))
+    )
+    devices = (
+        assets.where(F.col("serial_number").isNotNull())
+        .groupBy("serial_number")
+        .agg(F.min("asset_id").alias("asset_id"), F.max("asset_id").alias("_last_id"), F.first(F.struct("asset_status", "Assigned_To_ID")).alias("_asset"))
+        .where((F.col("asset_id") == F.col("_last_id")) & F.col("_asset.asset_status").isin(*ACTIVE_STATUSES))
+    )
+    return (
+        devices.join(by_device, "serial_number")
+        .where(~F.col("_asset.Assigned_To_ID").eqNullSafe(F.col("_most.signed_in_user")))
+        .select(
+            "asset_id",
+            "serial_number",
+            F.col("_asset.Assigned_To_ID").alias("recorded_owner"),
+            F.col("_most.signed_in_user").alias("actual_user"),
+            F.col("_most._checkins").alias("user_checkins"),
+            "all_checkins",
+        )
+    )
+
+
+def department_device_usage(checkins: DataFrame, departments: DataFrame, **join_opts) -> DataFrame:
+    """Check-ins and different devices per month and department the user belonged to at that moment.
+
+    ``departments`` has (Employee_ID, department, valid_from, valid_to), with periods of one
+    employee that do not overlap. Users without a department then count under NULL.
+    """
+    used = (
+        checkins.where(plausible_clock())
+        .select("checkin_id", "serial_number", "signed_in_user", F.to_date("checked_in_at").alias("_day"))
+        .dropDuplicates(["checkin_id"])
+    )
+    careers = departments.groupBy(F.col("Employee_ID").alias("_employee")).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "department")).alias("_periods")
+    )
+
+    def covers(period):
+        return (period["valid_from"] <= F.col("_day")) & (period["valid_to"].isNull() | (period["valid_to"] > F.col("_day")))
+
+    booked = skew_safe_join(used, careers, "signed_in_user", "_employee", "left", **join_opts).select(
+        F.trunc("_day", "month").alias("month"),
+        F.get(F.filter("_periods", covers), F.lit(0))["department"].alias("department"),
+        "serial_number",
+    )
+    return booked.groupBy("month", "department").agg(
+        F.count(F.lit(1)).alias("checkins"), F.count_distinct("serial_number").alias("devices")
+    )

@@ -500,3 +500,63 @@ ACTIVE_BY_DEPARTMENT_SQL = _with(CLEAN_TABLES) + """
 SELECT a.Campus, e.department, count(DISTINCT a.asset_id) AS devices, min(a.purchase_date) AS oldest_purchase
 FROM trf_assets a JOIN trf_employees e ON e.Employee_ID = a.Assigned_To_ID
 WHERE a.asset_status IN ('In_Use', 'Under_Maintenance') GROUP BY ALL"""
+
+OWNER_CORRECTIONS_SQL = _with(CLEAN_TABLES) + """,
+used AS (
+    SELECT DISTINCT checkin_id, serial_number, signed_in_user, checked_in_at FROM mdm_checkins
+    WHERE checked_in_at >= TIMESTAMP '2026-12-02' AND received_at BETWEEN checked_in_at AND checked_in_at + INTERVAL 30 DAY
+        AND signed_in_user IN (SELECT Employee_ID FROM trf_employees WHERE status = 'Working')),
+users AS (
+    SELECT serial_number, signed_in_user, count(*) AS user_checkins, max((checked_in_at, checkin_id)) AS latest
+    FROM used GROUP BY ALL),
+ranked AS (
+    SELECT *, CAST(sum(user_checkins) OVER (PARTITION BY serial_number) AS BIGINT) AS all_checkins,
+        row_number() OVER (PARTITION BY serial_number ORDER BY user_checkins DESC, latest DESC) AS place
+    FROM users)
+SELECT DISTINCT a.asset_id, a.serial_number, a.Assigned_To_ID AS recorded_owner, r.signed_in_user AS actual_user,
+    r.user_checkins, r.all_checkins
+FROM trf_assets a JOIN ranked r ON r.serial_number = a.serial_number AND r.place = 1
+WHERE a.asset_status IN ('In_Use', 'Under_Maintenance') AND a.Assigned_To_ID IS DISTINCT FROM r.signed_in_user
+    AND a.serial_number IN (SELECT serial_number FROM trf_assets GROUP BY serial_number HAVING count(DISTINCT asset_id) = 1)"""
+
+EOL_REPLACEMENT_SQL = _with(CLEAN_TABLES) + """,
+assets AS (SELECT DISTINCT asset_id, device_category, asset_status, Assigned_To_ID, eol_date FROM trf_assets
+    WHERE device_category IS NOT NULL),
+due AS (
+    SELECT *, row_number() OVER (PARTITION BY device_category ORDER BY eol_date, asset_id) AS place
+    FROM assets WHERE asset_status IN ('In_Use', 'Under_Maintenance') AND eol_date < DATE '2027-01-01'),
+stock AS (
+    SELECT *, row_number() OVER (PARTITION BY device_category ORDER BY eol_date DESC, asset_id) AS place
+    FROM assets WHERE asset_status = 'In_Storage' AND eol_date >= DATE '2027-01-01')
+SELECT due.asset_id, due.device_category, due.Assigned_To_ID, due.eol_date, stock.asset_id AS replacement_id
+FROM due LEFT JOIN stock USING (device_category, place)"""
+
+
+def _repaired_key(column: str) -> str:
+    return f"nullif(upper(trim({column}, ' ' || chr(9))), '') AS {column}"
+
+
+def _repaired_code(column: str, known: str) -> str:
+    trimmed = f"trim({column}, ' ' || chr(9))"
+    match = f"list_filter({known}, lambda k: lower(k) = replace(lower({trimmed}), ' ', '_'))"
+    return f"coalesce({match}[1], {trimmed}) AS {column}"
+
+
+_FACT_WITH_ID = AUDIT_FACT.replace("SELECT coalesce", "SELECT a.asset_id, coalesce", 1)
+SPELLING_REPAIR_SQL = _with(
+    CLEAN_TABLES,
+    _FACT_WITH_ID,
+    f"""
+repaired_assets AS (SELECT * REPLACE ({_repaired_key('serial_number')}, {_repaired_key('Assigned_To_ID')},
+    {_repaired_code('device_category', "['Laptop', 'Desktop', 'Server', 'Network_Device', 'IoT']")},
+    {_repaired_code('asset_status', "['In_Use', 'Under_Maintenance', 'In_Storage', 'Retired', 'Lost']")}) FROM trf_assets),
+repaired_enrollment AS (SELECT * REPLACE ({_repaired_key('serial_number')}, {_repaired_key('Primary_User')}) FROM stg_enrollment)""",
+    _FACT_WITH_ID.replace("fct_assets_audit", "repaired_audit")
+    .replace("trf_assets", "repaired_assets")
+    .replace("stg_enrollment", "repaired_enrollment"),
+    """
+before AS (SELECT DISTINCT asset_id, audit_status FROM fct_assets_audit WHERE asset_id IS NOT NULL),
+after AS (SELECT DISTINCT asset_id, audit_status FROM repaired_audit WHERE asset_id IS NOT NULL)""",
+) + """
+SELECT *, 'gone' AS change FROM (FROM before EXCEPT FROM after)
+UNION ALL SELECT *, 'new' FROM (FROM after EXCEPT FROM before)"""

@@ -13,7 +13,19 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.operators import checkins, clean, distribution, finding_totals, marts, profile, reconcile, sampling
+from assetlens.operators import (
+    checkins,
+    clean,
+    distribution,
+    finding_totals,
+    marts,
+    profile,
+    pseudonyms,
+    reconcile,
+    replacement,
+    sampling,
+    spelling,
+)
 from assetlens.plans import analysis, refresh
 from assetlens.schemas import (
     ACTIVE_STATUSES,
@@ -504,3 +516,27 @@ def second_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.active_devices_by_department(
         *[reader.table(catalog.qualified(spark, view)) for view in ("trf_assets", "trf_employees")]
     )
+
+
+def owner_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners the register should name, judged by who signed in on each device in the last 30 days."""
+    assets, employees, _ = _clean_three(spark, tables_dir)
+    return checkins.owner_corrections(assets, employees, _checkins(spark, tables_dir), SILENT_SINCE)
+
+
+def eol_replacement_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices in stock assigned to the users of devices past their end of life."""
+    return replacement.eol_replacement_plan(clean.clean_assets(load_tables(spark, tables_dir).stg_assets), AS_OF)
+
+
+def audit_after_spelling_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets whose audit outcome changes once misspelled serials, ids and codes are repaired."""
+    assets, _, enrollment = _clean_three(spark, tables_dir)
+    return spelling.audit_after_spelling_repair(assets, enrollment)
+
+
+def pseudonymized_audit_export(spark: SparkSession, tables_dir: str, secret: str) -> DataFrame:
+    """The audit without original serials and employee ids, written as table ``audit_export`` and read back."""
+    assets, _, enrollment = _clean_three(spark, tables_dir)
+    replace_table(spark, "audit_export", pseudonyms.pseudonymized_audit(reconcile.asset_audit(assets, enrollment), secret))
+    return spark.table(catalog.qualified(spark, "audit_export"))

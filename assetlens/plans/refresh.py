@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from assetlens.operators import clean, marts, profile, reconcile
 from assetlens.schemas import RAW_SCHEMAS
-from assetlens.sources.catalog import publish_lasting_view, publish_sql_view, qualified, replace_table, staging_refresh
+from assetlens.sources.catalog import (
+    follow_table,
+    publish_lasting_view,
+    publish_sql_view,
+    qualified,
+    replace_table,
+    staging_refresh,
+)
 
 AUDIT_VIEW = "fct_assets_audit"
 
@@ -69,6 +76,17 @@ def publish_views(
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
 
+def publish_live_audit(spark: SparkSession, assets_table: str = "stg_assets", enrollment_table: str = "stg_enrollment") -> None:
+    """Publish trf_assets and fct_assets_audit as lasting views that show every session the newest staging rows.
+
+    A catalog name stands for one thing only: where :func:`publish_views` has saved the audit as
+    a table, use another database.
+    """
+    assets, enrollment = follow_table(spark, assets_table), follow_table(spark, enrollment_table)
+    publish_lasting_view(spark, "trf_assets", f"SELECT {', '.join(clean.clean_assets_columns())} FROM {assets}")
+    publish_lasting_view(spark, AUDIT_VIEW, reconcile.audit_view_sql(qualified(spark, "trf_assets"), enrollment))
+
+
 def inventory_report(tables: list[tuple[str, DataFrame]], audit: DataFrame, audit_name: str = AUDIT_VIEW) -> DataFrame:
     """(section, table_name, item, position, data_type, value) for the report tables.
 

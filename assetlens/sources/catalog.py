@@ -71,6 +71,8 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, root: str | Non
         spark.sql(f"REFRESH TABLE {target}")
     else:
         spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{version}'")
+    if spark.catalog.tableExists(f"{spark.catalog.currentDatabase()}.{name}_current"):
+        _point_current_view(spark, name, version)
     return version
 
 
@@ -102,3 +104,22 @@ def publish_sql_view(spark: SparkSession, name: str, sql: str) -> None:
 def publish_lasting_view(spark: SparkSession, name: str, sql: str) -> None:
     """Define or replace a catalog view by SQL text; every session on the catalog can read it."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(spark, name)} AS {sql}")
+
+
+def _point_current_view(spark: SparkSession, name: str, version: str) -> None:
+    publish_lasting_view(spark, f"{name}_current", f"SELECT * FROM parquet.`{version}`")
+
+
+def follow_table(spark: SparkSession, name: str) -> str:
+    """Publish the view ``{name}_current``, which every session sees at its newest version; returns its full name.
+
+    A session remembers the files of each table it has read, also after another session
+    switched the table to a new folder. The text of a view is looked up at every query, so
+    :func:`replace_table` points this view to each new version. A load that stops between the
+    two switches leaves the view at the earlier rows, and the next load mends it.
+    """
+    version = table_folder(spark, name)
+    if version is None:
+        raise ValueError(f"there is no table {name} to follow")
+    _point_current_view(spark, name, version)
+    return qualified(spark, f"{name}_current")

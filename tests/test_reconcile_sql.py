@@ -34,6 +34,9 @@ CASES = [
     ("device_custody_history", audit_sql.DEVICE_CUSTODY_SQL),
     ("last_seen_audit", audit_sql.LAST_SEEN_SQL),
     ("second_session_report", audit_sql.ACTIVE_BY_DEPARTMENT_SQL),
+    ("owner_corrections", audit_sql.OWNER_CORRECTIONS_SQL),
+    ("eol_replacement_plan", audit_sql.EOL_REPLACEMENT_SQL),
+    ("audit_after_spelling_repair", audit_sql.SPELLING_REPAIR_SQL),
 ]
 
 MORE_CASES = [
