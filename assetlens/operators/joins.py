@@ -23,6 +23,8 @@ DEFAULT_SAMPLE_FRACTION = 0.01
 # Keys dealt out singly. Any other key causes at most this fraction of all work.
 MAX_HOT_KEYS = 10_000
 NULL_SPREAD = 1 << 20
+# A smaller right side may be broadcast, as Spark decides.
+HASHED_ROWS = 500_000
 _IN_LEFT = "_in_left"
 _IN_RIGHT = "_in_right"
 
@@ -107,6 +109,7 @@ def skew_safe_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     left_profile: DataFrame | None = None,
+    hash_right: bool = False,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left[lkey] == right[rkey]``.
 
@@ -119,6 +122,10 @@ def skew_safe_join(
     ``left_profile`` may stand in for it when finding heavy keys: any frame with
     a column ``lkey`` distributed about like the left keys (the base table the
     keys come from). Only the layout depends on it.
+
+    ``hash_right`` suits a right side of few rows per key, such as a roster: once it
+    holds over ``HASHED_ROWS`` rows, each task keeps its part in a hash table and lets
+    the left rows pass by instead of sorting them, so its memory hangs on the right side alone.
     """
     if how not in ("full", "left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -143,6 +150,8 @@ def skew_safe_join(
         places = ["_at"]
     l_side = l_side.withColumn(_IN_LEFT, F.lit(True))
     r_side = r_side.withColumn(_IN_RIGHT, F.lit(True))
+    if hash_right and right.select(rkey).count() > HASHED_ROWS:
+        r_side = r_side.hint("shuffle_hash")
     same = l_side[lkey].eqNullSafe(r_side[rkey]) if null_equal else l_side[lkey] == r_side[rkey]
     for place in places:
         same = same & (l_side[place] == r_side[place])

@@ -213,7 +213,7 @@ def attach_owner(merged: DataFrame, employees_clean: DataFrame, owner_source: Da
         F.col("status").alias("employee_status"),
     )
     joined = skew_safe_join(
-        merged, emp, "Assigned_To_ID", "_owner_id", "left", null_equal=True, left_profile=owner_source, **join_opts
+        merged, emp, "Assigned_To_ID", "_owner_id", "left", null_equal=True, left_profile=owner_source, hash_right=True, **join_opts
     )
     return joined.select(*ATTACHED_COLUMNS)
 
@@ -245,7 +245,7 @@ def flag_findings(
         return flagged
     roster = employees_clean.select(F.col("Employee_ID").alias("_roster_id")).distinct()
     with_roster = skew_safe_join(
-        flagged, roster, "Primary_User", "_roster_id", "left", null_equal=False, left_profile=user_source, **join_opts
+        flagged, roster, "Primary_User", "_roster_id", "left", null_equal=False, left_profile=user_source, hash_right=True, **join_opts
     )
     return with_roster.select(*flagged.columns, (both & ~F.col("_in_right")).alias("is_virtual"))
 

@@ -57,3 +57,16 @@ def test_rows_keep_their_place_when_their_order_changes(spark):
     )
     assert first == again
     assert len({at for i, at, _ in first if i < 30}) == 5
+
+
+@pytest.mark.parametrize("options", [{}, DEALT], ids=["plain", "dealt"])
+@pytest.mark.parametrize("null_equal", [False, True])
+def test_large_roster_is_hashed_and_the_left_rows_not_sorted(spark, monkeypatch, null_equal, options):
+    from assetlens.operators import joins
+    from tests.test_plans import plan_of
+
+    monkeypatch.setattr(joins, "HASHED_ROWS", 1)
+    left, right = _sides(spark)
+    joined = skew_safe_join(left, right, "lk", "rk", "left", null_equal=null_equal, hash_right=True, **options)
+    assert Counter((r["lk"], r["li"], r["rk"], r["ri"]) for r in joined.collect()) == _expected("left", null_equal)
+    assert "ShuffledHashJoin" in plan_of(joined) and "SortMergeJoin" not in plan_of(joined)
