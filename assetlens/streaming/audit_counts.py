@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,36 @@ def initial_counts(assets_clean: DataFrame) -> DataFrame:
     )
 
 
-def pair_delta(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
+def dealt_by_serial(assets_clean: DataFrame) -> DataFrame:
+    """The register's rows with a serial, dealt over the tasks by it and kept on disk from first use on.
+
+    Batches too large to broadcast all join these rows, so the register is shuffled
+    once and not for every batch. The caller unpersists the frame.
+    """
+    parts = int(assets_clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
+    return rows.repartition(parts, "a_serial").persist(StorageLevel.DISK_ONLY)
+
+
+def _joinable(rows: DataFrame, assets_clean: DataFrame, dealt: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The register's rows with a serial, and ``rows`` ready to join them.
+
+    Few rows are broadcast to the register, which is then scanned once and not shuffled.
+    """
+    register = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
+    if small_batch(rows):
+        return register, F.broadcast(rows)
+    return register if dealt is None else dealt, rows
+
+
+def pair_delta(batch: DataFrame, assets_clean: DataFrame, dealt: DataFrame | None = None) -> DataFrame:
     """(audit_status, delta) added by the pairings of one batch of enrollment rows.
 
-    A small batch is broadcast to the register, so the register is scanned once
-    and not shuffled. Batch rows whose serial met no asset are unknown assets.
+    Batch rows whose serial met no asset are unknown assets. ``dealt`` is the register
+    as :func:`dealt_by_serial` gives it, for large batches.
     """
     e = batch.select(F.col("serial_number").alias("e_serial"), "Primary_User")
-    a = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
-    side = F.broadcast(e) if small_batch(e) else e
+    a, side = _joinable(e, assets_clean, dealt)
     label = F.expr(audit_label_sql("a_serial", "asset_status", "device_category", "Assigned_To_ID", "Primary_User", "TRUE"))
     paired = (
         a.join(side, a["a_serial"] == side["e_serial"])
@@ -81,10 +103,9 @@ def pair_delta(batch: DataFrame, assets_clean: DataFrame) -> DataFrame:
     )
 
 
-def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame) -> DataFrame:
+def first_sighting_delta(first_serials: DataFrame, assets_clean: DataFrame, dealt: DataFrame | None = None) -> DataFrame:
     """(audit_status, delta) removing the 'not enrolled' labels of serials seen for the first time."""
-    a = _asset_side(assets_clean).where(F.col("a_serial").isNotNull())
-    side = F.broadcast(first_serials) if small_batch(first_serials) else first_serials
+    a, side = _joinable(first_serials, assets_clean, dealt)
     was_unenrolled = a.join(side, a["a_serial"] == side["serial_number"])
     return (
         _labels(was_unenrolled, enrolled=False, user_col=None)
@@ -171,6 +192,7 @@ def start_audit_counts(
     # A row per audit status, computed once rather than at every publishing.
     starting = initial_counts(assets_clean)
     base = spark.createDataFrame(starting.collect(), starting.schema)
+    dealt = dealt_by_serial(assets_clean)
     latest = {pairs_path: latest_batch(spark, pairs_path), firsts_path: latest_batch(spark, firsts_path)}
 
     def publish() -> None:
@@ -179,34 +201,41 @@ def start_audit_counts(
     def on_pairs(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_running_totals(spark, pair_delta(batch, assets_clean), pairs_path, batch_id)
+            write_running_totals(spark, pair_delta(batch, assets_clean, dealt), pairs_path, batch_id)
         finally:
             batch.unpersist()
         latest[pairs_path] = batch_id
         publish()
 
     def on_firsts(batch: DataFrame, batch_id: int) -> None:
-        write_running_totals(spark, first_sighting_delta(batch, assets_clean), firsts_path, batch_id)
+        batch.persist()  # counted, then joined
+        try:
+            write_running_totals(spark, first_sighting_delta(batch, assets_clean, dealt), firsts_path, batch_id)
+        finally:
+            batch.unpersist()
         latest[firsts_path] = batch_id
         publish()
 
-    pairs_query = (
-        stream_factory()
-        .writeStream.foreachBatch(on_pairs)
-        .option("checkpointLocation", f"{checkpoint_path}/pairs")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(pairs_query)
-    firsts = stream_factory().select("serial_number").where(F.col("serial_number").isNotNull()).dropDuplicates(["serial_number"])
-    firsts_query = (
-        firsts.writeStream.foreachBatch(on_firsts)
-        .option("checkpointLocation", f"{checkpoint_path}/first_sightings")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(firsts_query)
+    try:
+        pairs_query = (
+            stream_factory()
+            .writeStream.foreachBatch(on_pairs)
+            .option("checkpointLocation", f"{checkpoint_path}/pairs")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_until_done(pairs_query)
+        firsts = stream_factory().select("serial_number").where(F.col("serial_number").isNotNull()).dropDuplicates(["serial_number"])
+        firsts_query = (
+            firsts.writeStream.foreachBatch(on_firsts)
+            .option("checkpointLocation", f"{checkpoint_path}/first_sightings")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_until_done(firsts_query)
+    finally:
+        dealt.unpersist()
 
 
 def audit_counts_now(spark: SparkSession, assets_clean: DataFrame, state_path: str) -> DataFrame:

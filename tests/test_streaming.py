@@ -147,3 +147,24 @@ def test_small_batch_does_not_shuffle_the_register(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     tree = plan.split("\n\n")[0]
     assert "BroadcastHashJoin Inner" in tree and "SortMergeJoin Inner" not in tree
+
+
+def test_large_batches_do_not_shuffle_the_register_again(spark, monkeypatch):
+    from tests.test_plans import plan_of
+
+    monkeypatch.setattr(audit_counts, "small_batch", lambda rows: False)
+    t = load_tables(spark, tables_dir("sf0.001"))
+    assets = clean.clean_assets(t.stg_assets)
+    dealt = audit_counts.dealt_by_serial(assets)
+    assert dealt.count() == assets.where("serial_number is not null").count()
+    serials = t.stg_enrollment.select("serial_number").where("serial_number is not null").distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for delta, rows in ((audit_counts.pair_delta, t.stg_enrollment), (audit_counts.first_sighting_delta, serials)):
+            counted = delta(rows, assets, dealt)
+            assert Counter(map(tuple, counted.collect())) == Counter(map(tuple, delta(rows, assets).collect()))
+            plan = plan_of(counted).splitlines()
+            assert not [line for line in plan if "hashpartitioning(a_serial" in line and "ENSURE_REQUIREMENTS" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        dealt.unpersist()
