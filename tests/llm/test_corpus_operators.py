@@ -115,6 +115,15 @@ def test_decontamination_tolerates_replaced_words(spark):
     assert collected(decontaminate.without_benchmark(docs, items), "doc_id") == [(2,), (3,), (4,), (5,)]
 
 
+def test_a_large_benchmark_is_sent_block_by_block(spark):
+    passages = [" ".join(f"word{i}" for i in range(start, start + 30)) for start in (0, 100)]
+    docs = spark.createDataFrame([(1, "so " + passages[0]), (2, " ".join(passages))], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    in_blocks = decontaminate.benchmark_overlaps(docs, items, block_seeds=30)
+    assert "Broadcast" not in in_blocks._jdf.queryExecution().executedPlan().toString()
+    assert collected(in_blocks, "*") == collected(decontaminate.benchmark_overlaps(docs, items), "*")
+
+
 def test_token_counts_match_library(docs, rows):
     import sentencepiece
 
