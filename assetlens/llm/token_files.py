@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assetlens.llm.byte_bpe import encode_texts, encode_words
-from assetlens.llm.units import UnitStore, byte_bpe_units, grouped_by_size, kept_by_worker
+from assetlens.llm.units import TokenTable, UnitStore, byte_bpe_unit_lists, grouped_by_size, id_lists, kept_by_worker
 
-# Known words of a worker. A larger store costs more in slow lookups than it saves in encoding.
-STORE_BYTES = 96 << 20
+# Known words of a worker, and texts whose words are looked up together.
+STORE_BYTES = 16 << 20
+GROUP_CHARS = 8 << 20
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": str(32 << 20),
@@ -43,36 +44,49 @@ def write_token_files(
 ) -> None:
     """Encode every text with the tokenizer file ``tokenizer``, add ``end_id`` and write to ``path``."""
 
-    def make_stores() -> tuple[UnitStore, UnitStore]:
+    def make_stores() -> tuple[UnitStore, TokenTable]:
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_file(tokenizer)
-        return UnitStore(lambda units: encode_texts(library, units)), UnitStore(lambda units: encode_words(library, units), max_bytes=STORE_BYTES)
+        first = UnitStore(lambda units: encode_texts(library, units), max_bytes=STORE_BYTES)
+        return first, TokenTable(lambda units: encode_words(library, units), STORE_BYTES)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(texts: list[str]) -> pa.ListArray:
+        """The ids of each text with the end token."""
         first, later = kept_by_worker(("token files", tokenizer), make_stores)
-        end, position = np.array([end_id], "<i4").tobytes(), 0
+        split = byte_bpe_unit_lists(texts)
+        begins = split.offsets.to_numpy().astype(np.int64)
+        is_first = np.zeros(begins[-1], bool)
+        is_first[begins[:-1]] = True
+        starts = [ids for (ids,) in first.encoded([[unit] for unit in split.values.filter(pa.array(is_first)).to_pylist()])]
+        words = split.values.filter(pa.array(~is_first)).dictionary_encode()
+        known = pa.concat_arrays([later.ids_of(words.dictionary), id_lists([*starts, np.array([end_id], "<i4").tobytes()])])
+        # Where the ids of each unit stand in ``known``; the end token, its last entry, follows each text.
+        places = np.empty(len(is_first), np.int64)
+        places[~is_first] = words.indices.to_numpy()
+        places[is_first] = len(words.dictionary) + np.arange(len(texts))
+        ids = known.take(pa.array(np.insert(places, begins[1:], len(known) - 1)))
+        edges = ids.offsets.to_numpy()[begins + np.arange(len(begins))]
+        return pa.ListArray.from_arrays(pa.array(edges), ids.values)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        position = 0
         for batch in batches:
             at = 0
-            for texts in grouped_by_size(batch.column(2)):
-                split = [byte_bpe_units(text) for text in texts]
-                starts = first.encoded([units[:1] for units in split])
-                onward = later.encoded([units[1:] for units in split])
-                rows = [b"".join([*a, *b, end]) for a, b in zip(starts, onward)]
-                lengths = np.array([len(row) // 4 for row in rows], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(lengths)])
-                ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))
+            for texts in grouped_by_size(batch.column(2), GROUP_CHARS):
+                tokens = encoded(texts)
+                offsets = tokens.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(at, len(rows)),
-                        batch.column(1).slice(at, len(rows)),
+                        batch.column(0).slice(at, len(texts)),
+                        batch.column(1).slice(at, len(texts)),
                         pa.array(offsets[:-1] + position),
-                        pa.array(lengths),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids),
+                        pa.array(np.diff(offsets)),
+                        tokens,
                     ],
                     ["doc_id", "part", "start_in_part", "n_tokens", "tokens"],
                 )
-                at += len(rows)
+                at += len(texts)
                 position += int(offsets[-1])
 
     ordered = (

@@ -14,7 +14,9 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STORE_BYTES = 224 << 20
 MAX_KEPT_CHARS = 100
@@ -47,6 +49,13 @@ def byte_bpe_units(text: str) -> list[str]:
     return _BEFORE_WORD.split(text) if _TWO_SPACES.search(text) else text.split(" ")
 
 
+def byte_bpe_unit_lists(texts: list[str]) -> pa.ListArray:
+    """:func:`byte_bpe_units` of each text. Texts with single spaces only are split without Python strings for each word."""
+    if any(map(_TWO_SPACES.search, texts)):
+        return pa.array(map(byte_bpe_units, texts), pa.list_(pa.string()))
+    return pc.split_pattern(pa.array(texts, pa.string()), " ")
+
+
 def piece_units(text: str) -> list[str]:
     """Split at the first of any spaces after a word; the tokenizer puts that space back itself.
 
@@ -115,6 +124,50 @@ class UnitStore:
             self.old, self.recent, self.held = self.recent, {}, 0
 
 
+class TokenTable:
+    """Token ids of the units met lately, as Arrow arrays.
+
+    An entry takes some ten bytes besides its unit and ids, where Python objects take 200. The
+    units used last come first; those beyond ``max_bytes`` are dropped.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int):
+        self.encode, self.max_bytes = encode, max_bytes
+        self.units, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, units: pa.StringArray) -> pa.ListArray:
+        """Ids of each of ``units``, which must differ from each other."""
+        found = pc.index_in(units, value_set=self.units)
+        is_new = found.is_null().to_numpy(zero_copy_only=False)
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        unused = np.ones(len(self.units), bool)
+        unused[places[~is_new]] = False
+        places[is_new] = len(self.units) + np.arange(is_new.sum())
+        ids = pa.concat_arrays([self.ids, *self._encoded(units.filter(pa.array(is_new)))]).take(pa.array(places))
+        self._keep(pa.concat_arrays([units, self.units.filter(pa.array(unused))]), pa.concat_arrays([ids, self.ids.filter(pa.array(unused))]))
+        return ids
+
+    def _encoded(self, units: pa.StringArray) -> Iterator[pa.ListArray]:
+        """Ids of new units, encoded in batches of limited size."""
+        batch_of = np.cumsum(pc.binary_length(units).to_numpy()) // BATCH_BYTES
+        edges = [0, *np.flatnonzero(np.diff(batch_of)) + 1, len(units)]
+        for start, end in zip(edges, edges[1:]):
+            yield id_lists(self.encode(units[start:end].to_numpy(zero_copy_only=False).tolist()))
+
+    def _keep(self, units: pa.StringArray, ids: pa.ListArray) -> None:
+        lengths = pc.binary_length(units).to_numpy()
+        short = lengths <= MAX_KEPT_CHARS
+        sizes = np.where(short, 8 + lengths + 4 * pc.list_value_length(ids).to_numpy(), 0)
+        kept = pa.array(short & (np.cumsum(sizes, dtype=np.int64) <= self.max_bytes))
+        self.units, self.ids = units.filter(kept), ids.filter(kept)
+
+
+def id_lists(encodings: list[bytes]) -> pa.ListArray:
+    """Ids given as 32-bit integers, as one list for each encoding."""
+    ends = np.cumsum(np.fromiter(map(len, encodings), np.int64, len(encodings)) // 4)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.frombuffer(b"".join(encodings), "<i4")))
+
+
 def grouped_by_size(texts: pa.Array, group_chars: int = GROUP_CHARS) -> Iterator[list[str]]:
     """Consecutive texts in lists of about equal size; NULL becomes empty."""
     group, held = [], 0
